@@ -38,6 +38,13 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def _free_name(base: str, taken: Sequence[str]) -> str:
+    name = base
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def apply_null_policy(cells: DataFrame, policy: str) -> DataFrame:
     """``empty`` writes a null as an empty cell; ``skip`` writes no cell for it."""
     if policy == "empty":
@@ -79,20 +86,22 @@ def rows_to_cells(
         ts_value = F.lit(None).cast("timestamp_ntz")
     else:
         ts_value = to_column(load_ts).cast("timestamp_ntz")
+    # The unpivoted columns keep their own names, so the Expand emits each
+    # qualifier as a literal; the key, time and output columns take temporary
+    # names that no source column uses.
+    key_id, ts_id, q_id, v_id = (_free_name(base, names) for base in ("__rowkey", "__ts", "__qualifier", "__value"))
     texts = df.select(
-        as_text(_q(key), types[key]).alias("__rowkey"),
-        ts_value.alias("__ts"),
-        *[as_text(_q(c), types[c]).alias(f"__c{i}") for i, c in enumerate(names)],
+        as_text(_q(key), types[key]).alias(key_id),
+        ts_value.alias(ts_id),
+        *[as_text(_q(c), types[c]).alias(c) for c in names],
     )
-    labels = {f"__c{i}": c for i, c in enumerate(names)}
-    long = texts.unpivot(["__rowkey", "__ts"], list(labels), "__slot", "__value")
-    qualifier = F.coalesce(*[F.when(F.col("__slot") == s, F.lit(c)) for s, c in labels.items()])
+    long = texts.unpivot([key_id, ts_id], [_q(c) for c in names], q_id, v_id)
     cells = long.select(
-        F.col("__rowkey").alias(ROWKEY),
+        F.col(key_id).alias(ROWKEY),
         F.lit(family).alias(FAMILY),
-        qualifier.alias(QUALIFIER),
-        F.col("__value").alias(VALUE),
-        F.col("__ts").alias(TS),
+        F.col(q_id).alias(QUALIFIER),
+        F.col(v_id).alias(VALUE),
+        F.col(ts_id).alias(TS),
     )
     return apply_null_policy(cells, null_policy)
 

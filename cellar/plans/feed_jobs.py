@@ -131,6 +131,17 @@ def dedup_by_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deduped_rows(spark, tables_dir)
 
 
+DUPLICATE_KEY_REPORT_SQL = f"""
+WITH x AS ({SEGMENT_EXTRACT_SQL})
+SELECT rowkey, count(*) AS rows,
+       count(DISTINCT (cellPhone, codCluster, codDefault, contractNumber, datReferenc, descCluster, descClusterCompl,
+                       dscDefault, numCpf, operatorCode, origin)) AS distinct_rows,
+       list_filter([{", ".join(f"CASE WHEN count(DISTINCT {q}) + max(CASE WHEN {q} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{q}' END" for q in ["cellPhone", "codCluster", "codDefault", "contractNumber", "datReferenc", "descCluster", "descClusterCompl", "dscDefault", "numCpf", "operatorCode", "origin"])}],
+                   lambda x: x IS NOT NULL) AS differing_columns
+FROM x WHERE rowkey IS NOT NULL GROUP BY rowkey HAVING count(*) > 1
+"""
+
+
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of the extract that arrive more than once, and which columns disagree."""
     return key_ops.duplicate_key_report(extract_rows(spark, tables_dir))
@@ -262,6 +273,14 @@ def repartition_sorted(spark: SparkSession, tables_dir: str, n: int = 2) -> Data
     return spread_sorted(deduped_rows(spark, tables_dir), ROWKEY, n)
 
 
+BULK_WRITE_CELLS_SQL = f"""
+SELECT c.*, CAST((SELECT count(*) FROM key_splits s WHERE s.split_key <= c.rowkey) AS INTEGER) AS range_id
+FROM ({ROWS_TO_CELLS_BULK_SQL}) c
+"""
+
+REPARTITION_SORTED_SQL = DEDUP_BY_ROW_KEY_SQL
+
+
 def bulk_write_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the bulk cells as a fresh sorted, range-partitioned export; read it back."""
     splits = collect_splits(read_table(spark, tables_dir, "key_splits"))

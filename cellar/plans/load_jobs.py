@@ -27,6 +27,52 @@ from cellar.sources.tables import read_table
 LOAD_TS = feed_jobs.LOAD_TS
 
 
+def _current_of(versions_sql: str) -> str:
+    """DuckDB: current cells of a set of versions."""
+    return f"""
+SELECT rowkey, family, qualifier, arg_max(value, (ts, value)) AS value, max(ts) AS ts
+FROM ({versions_sql}) GROUP BY rowkey, family, qualifier
+"""
+
+
+LOAD_BULK_APPEND_SQL = _current_of(f"SELECT * FROM cell_store UNION ALL ({feed_jobs.ROWS_TO_CELLS_BULK_SQL})")
+LOAD_ROWS_APPEND_SQL = _current_of(f"SELECT * FROM cell_store UNION ALL ({feed_jobs.ROWS_TO_CELLS_ROWMETHOD_SQL})")
+LOAD_BULK_TRUNCATE_SQL = _current_of(feed_jobs.ROWS_TO_CELLS_BULK_SQL)
+LOAD_ROWS_TRUNCATE_SQL = _current_of(feed_jobs.ROWS_TO_CELLS_ROWMETHOD_SQL)
+LOAD_PURGE_THEN_BULK_SQL = _current_of(
+    f"SELECT * FROM ({store_jobs.PURGE_EXPIRED_ROWS_SQL}) UNION ALL ({feed_jobs.ROWS_TO_CELLS_BULK_SQL})"
+)
+LOAD_PURGE_THEN_ROWS_SQL = _current_of(
+    f"SELECT * FROM ({store_jobs.PURGE_EXPIRED_ROWS_SQL}) UNION ALL ({feed_jobs.ROWS_TO_CELLS_ROWMETHOD_SQL})"
+)
+STRICT_LOAD_REJECTS_BAD_KEYS_SQL = store_jobs.CURRENT_CELLS_SQL
+
+LOAD_AUDIT_COUNTS_SQL = f"""
+WITH x AS ({feed_jobs.SEGMENT_EXTRACT_SQL}),
+k AS (SELECT count(*) AS source_rows, count(*) FILTER (WHERE rowkey IS NULL) AS null_keys,
+             count(*) FILTER (WHERE rowkey = '') AS empty_keys, count(*) FILTER (WHERE rowkey <> '') AS usable,
+             count(DISTINCT rowkey) FILTER (WHERE rowkey <> '') AS loaded_rows FROM x),
+t AS (SELECT count(DISTINCT rowkey) AS table_keys, count(*) AS table_cells FROM ({LOAD_BULK_APPEND_SQL}))
+SELECT source_rows, null_keys, empty_keys, usable - loaded_rows AS dropped_duplicates, loaded_rows,
+       12 * loaded_rows AS cells_written, table_keys, table_cells FROM k, t
+"""
+
+LOAD_CHANGE_SET_SQL = f"""
+WITH i AS ({feed_jobs.ROWS_TO_CELLS_BULK_SQL}), c AS ({store_jobs.CURRENT_CELLS_SQL})
+SELECT i.rowkey, i.qualifier, c.value AS old_value, i.value AS new_value,
+       CASE WHEN c.value IS NULL THEN 'insert' WHEN c.value = i.value THEN 'same' ELSE 'update' END AS change
+FROM i LEFT JOIN c ON c.family = 'd' AND c.rowkey = i.rowkey AND c.qualifier = i.qualifier
+"""
+
+VERIFY_LOAD_ROUNDTRIP_SQL = f"""
+WITH src AS (UNPIVOT ({feed_jobs.DEDUP_BY_ROW_KEY_SQL}) ON COLUMNS(* EXCLUDE (rowkey)) INTO NAME qualifier VALUE source_value),
+stored AS (SELECT rowkey, qualifier, value AS stored_value FROM ({LOAD_BULK_TRUNCATE_SQL}) WHERE family = 'd' AND qualifier <> 'rowkey')
+SELECT s.rowkey, s.qualifier, coalesce(s.source_value, '') AS source_value, t.stored_value
+FROM src s LEFT JOIN stored t ON s.rowkey = t.rowkey AND s.qualifier = t.qualifier
+WHERE t.stored_value IS DISTINCT FROM coalesce(s.source_value, '')
+"""
+
+
 def load_extract(spark: SparkSession, tables_dir: str, name: str, source: DataFrame | None = None, **options) -> tuple[CellTable, object]:
     """Load the segment-2 extract (or ``source``) into the adopted stored table."""
     table = store_jobs.adopt_store(spark, tables_dir, name)

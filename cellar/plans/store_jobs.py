@@ -193,6 +193,20 @@ def purge_expired_rows(spark: SparkSession, tables_dir: str, as_of=PURGE_AS_OF,
     return table.versions().select(*CELL_COLUMNS)
 
 
+PURGE_DRY_RUN_SQL = f"""
+WITH k AS (SELECT rowkey, min(ts) AS oldest, count(*) AS cells FROM ({CURRENT_CELLS_SQL}) GROUP BY rowkey),
+d AS (SELECT CAST(days AS INTEGER) AS days,
+             CAST(DATE '2024-06-30' - CAST(days AS INTEGER) AS TIMESTAMP) + INTERVAL '23:59:59' AS cutoff
+      FROM (VALUES (0), (7), (30), (90)) v(days))
+SELECT d.days, d.cutoff,
+       count(*) FILTER (WHERE k.oldest < d.cutoff) AS expired_keys,
+       coalesce(sum(k.cells) FILTER (WHERE k.oldest < d.cutoff), 0) AS purged_cells,
+       count(*) FILTER (WHERE k.oldest >= d.cutoff) AS kept_keys,
+       coalesce(sum(k.cells) FILTER (WHERE k.oldest >= d.cutoff), 0) AS kept_cells
+FROM d, k GROUP BY d.days, d.cutoff
+"""
+
+
 def purge_dry_run(spark: SparkSession, tables_dir: str, as_of=PURGE_AS_OF, days=DRY_RUN_DAYS) -> DataFrame:
     """What purges of 0, 7, 30 and 90 days would remove."""
     return retention.purge_dry_run(store(spark, tables_dir), as_of, list(days))
@@ -245,11 +259,28 @@ def assign_key_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return range_ops.assign_key_ranges(keys, store_splits(spark, tables_dir))
 
 
+ROWS_PER_KEY_RANGE_SQL = f"""
+WITH c AS (SELECT *, CAST((SELECT count(*) FROM key_splits s WHERE s.split_key <= rowkey) AS INTEGER) AS range_id
+           FROM ({CURRENT_CELLS_SQL})),
+r AS (SELECT CAST(range AS INTEGER) AS range_id FROM range((SELECT count(*) + 1 FROM key_splits)))
+SELECT r.range_id, count(DISTINCT c.rowkey) AS keys, count(c.rowkey) AS cells, min(c.rowkey) AS min_key, max(c.rowkey) AS max_key
+FROM r LEFT JOIN c USING (range_id) GROUP BY r.range_id
+"""
+
+
 def rows_per_key_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys, current cells and key bounds per key range."""
     return range_ops.rows_per_key_range(cell_ops.current_cells(store(spark, tables_dir)), store_splits(spark, tables_dir))
 
 
+CHOOSE_SPLIT_POINTS_SQL = """
+WITH k AS (SELECT rowkey, row_number() OVER (ORDER BY rowkey) - 1 AS pos FROM (SELECT DISTINCT rowkey FROM cell_store)),
+n AS (SELECT count(*) AS n FROM k),
+t AS (SELECT CAST(i AS INTEGER) AS split_no, (i * n) // 5 AS pos FROM n, range(1, 5) r(i))
+SELECT t.split_no, k.rowkey AS split_key FROM t JOIN k USING (pos)
+"""
+
+
 def choose_split_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four split keys that cut the stored keys into five nearly equal ranges."""
     return range_ops.choose_split_points(store(spark, tables_dir), 5)
