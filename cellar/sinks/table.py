@@ -2,10 +2,10 @@
 
 Layout under the table folder::
 
-    _table.json                  split keys, and an adopted base dataset if any
-    _staging/<attempt>/          a load being written (ignored by readers)
-    v00000001-base/range_id=N/   a generation that replaces everything before it
-    v00000002-append/range_id=N/ cells added on top of it
+    _table.json                                  split keys, and an adopted base dataset if any
+    _staging/<attempt>/                          a load being written (ignored by readers)
+    generation=00000001-base/range_id=N/         a generation that replaces everything before it
+    generation=00000002-append/range_id=N/       cells added on top of it
 
 Every load is first written completely into its own staging folder by one
 Spark job (sorted by ``rowkey, family, qualifier`` and split into the key
@@ -26,13 +26,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellar.operators.cells import cells_to_rows, current_cells
 from cellar.operators.ranges import MAX_SPLITS, range_bounds, range_id_column, sorted_splits
 from cellar.schema import CELL_COLUMNS, CELL_SCHEMA, DEFAULT_FAMILY, FAMILY, QUALIFIER, RANGE_ID, ROWKEY, STORED_SCHEMA
 from cellar.sinks import files
 
-_GENERATION = re.compile(r"^v(\d{8})-(base|append)(?:-([A-Za-z0-9_.]+))?$")
+GENERATION = "generation"
+_GENERATION = re.compile(r"^generation=((\d{8})-(base|append)(?:-([A-Za-z0-9_.]+))?)$")
 META = "_table.json"
 STAGING = "_staging"
 
@@ -113,7 +115,7 @@ class CellTable:
         for name in files.list_dirs(self.spark, self.path):
             m = _GENERATION.match(name)
             if m:
-                out.append((int(m.group(1)), m.group(2), m.group(3), name))
+                out.append((int(m.group(2)), m.group(3), m.group(4), name))
         return sorted(out)
 
     def visible(self) -> list[str]:
@@ -142,7 +144,11 @@ class CellTable:
             )
         paths = self.visible()
         if paths:
-            parts.append(self.spark.read.schema(STORED_SCHEMA).parquet(*paths))
+            # The generation folders are partitions of the table folder, so all
+            # of them are read by one scan.
+            schema = T.StructType(CELL_SCHEMA.fields + [T.StructField(GENERATION, T.StringType()), T.StructField(RANGE_ID, T.IntegerType())])
+            scan = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+            parts.append(scan.select(*STORED_SCHEMA.fieldNames()))
         if not parts:
             return self.spark.createDataFrame([], STORED_SCHEMA)
         out = parts[0]
@@ -182,7 +188,7 @@ class CellTable:
         if tag is not None and not re.fullmatch(r"[A-Za-z0-9_.]+", tag):
             raise ValueError(f"bad generation tag {tag!r}")
         seq = max((g[0] for g in self.generations()), default=0) + 1
-        name = f"v{seq:08d}-{kind}" + (f"-{tag}" if tag else "")
+        name = f"{GENERATION}={seq:08d}-{kind}" + (f"-{tag}" if tag else "")
         files.rename(self.spark, staging, f"{self.path}/{name}")
         return name
 
