@@ -31,7 +31,7 @@ from cellar.operators.ranges import (
     repartition_sorted,
     rows_per_key_range,
 )
-from cellar.operators.reports import blank_rows, date_stamps, hot_row_keys, hot_values, qualifier_coverage
+from cellar.operators.reports import blank_rows, date_stamps, hot_row_keys, hot_values, load_churn, qualifier_coverage
 from cellar.operators.retention import expired_row_keys, purge_dry_run, purge_expired_rows
 
 __all__ = [
@@ -54,6 +54,7 @@ __all__ = [
     "hot_values",
     "key_prefix",
     "key_range",
+    "load_churn",
     "new_keys",
     "preview_rows",
     "profile_columns",

@@ -58,6 +58,31 @@ def date_stamps(versions: DataFrame) -> DataFrame:
     return per_ts.select(TS, day_stamp(F.col(TS)).alias("day_stamp"), month_stamp(F.col(TS)).alias("month_stamp"), "cells")
 
 
+def load_churn(versions: DataFrame) -> DataFrame:
+    """Per load time: how many of its versions created, changed or merely rewrote a cell.
+
+    Exact repeats count once.  Each version is compared with the version
+    before it of the same cell (ordered by ``ts``, then value): none before
+    means a new cell, an equal value an unchanged rewrite, otherwise a change.
+    The window is partitioned by cell, so it holds that cell's versions only.
+    """
+    w = Window.partitionBy(*CELL_KEY).orderBy(TS, VALUE)
+    prior = F.lag(VALUE).over(w)
+    first = F.row_number().over(w) == 1
+    kinds = versions.select(*CELL_KEY, VALUE, TS).distinct().select(
+        ROWKEY,
+        TS,
+        F.when(first, F.lit("new")).when(prior == F.col(VALUE), F.lit("same")).otherwise(F.lit("changed")).alias("_kind"),
+    )
+    return kinds.groupBy(TS).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if(F.col("_kind") == "new").alias("new_cells"),
+        F.count_if(F.col("_kind") == "changed").alias("changed_cells"),
+        F.count_if(F.col("_kind") == "same").alias("unchanged_cells"),
+        F.count_distinct(ROWKEY).alias("keys"),
+    )
+
+
 def hot_values(df: DataFrame, column: str, key: str = ROWKEY, n: int = 10) -> DataFrame:
     """The ``n`` values of ``column`` holding the most rows, their share and distinct keys.
 

@@ -223,6 +223,23 @@ def date_stamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.date_stamps(store(spark, tables_dir))
 
 
+LOAD_CHURN_SQL = """
+WITH v AS (SELECT DISTINCT * FROM cell_store),
+k AS (SELECT rowkey, ts,
+             CASE WHEN row_number() OVER w = 1 THEN 'new' WHEN lag(value) OVER w = value THEN 'same' ELSE 'changed' END AS kind
+      FROM v WINDOW w AS (PARTITION BY rowkey, family, qualifier ORDER BY ts, value))
+SELECT ts, count(*) AS versions, count(*) FILTER (WHERE kind = 'new') AS new_cells,
+       count(*) FILTER (WHERE kind = 'changed') AS changed_cells, count(*) FILTER (WHERE kind = 'same') AS unchanged_cells,
+       count(DISTINCT rowkey) AS keys
+FROM k GROUP BY ts
+"""
+
+
+def load_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load time: versions that created, changed or only rewrote a cell."""
+    return reports.load_churn(store(spark, tables_dir))
+
+
 COMPACT_STORE_SQL = CURRENT_CELLS_SQL
 
 
