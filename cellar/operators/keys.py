@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellar.functions.keys import first_null_name, separator_count
 from cellar.functions.text import as_text
@@ -62,16 +63,26 @@ def dedup_by_row_key(df: DataFrame, key: str = ROWKEY, order_by: Sequence[str] =
     ordering = list(order_by) + [c for c in utf8_sorted(others) if c not in order_by]
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     fields: list[Column] = []
+    slot: dict[str, str] = {}
     for i, c in enumerate(ordering):
         fields.append(_q(c).isNull().alias(f"n{i}"))
         fields.append(as_text(_q(c), types[c]).alias(f"v{i}"))
-    fields.append(F.struct(*[_q(c) for c in others]).alias("row"))
+        if isinstance(types[c], T.StringType):
+            slot[c] = f"v{i}"
+    # A string column's ordering field is its value, so only the other
+    # columns travel a second time, in their own type.
+    carried = [c for c in others if c not in slot]
+    if carried:
+        fields.append(F.struct(*[_q(c) for c in carried]).alias("row"))
     best = (
         df.where(_q(key).isNotNull())
         .groupBy(_q(key).alias(key))
         .agg(F.min(F.struct(*fields)).alias("_best"))
     )
-    return best.select(_q(key), *[F.col("_best.row")[c].alias(c) for c in others])
+    values = [
+        (F.col("_best").getField(slot[c]) if c in slot else F.col("_best.row").getField(c)).alias(c) for c in others
+    ]
+    return best.select(_q(key), *values)
 
 
 def duplicate_key_report(df: DataFrame, key: str = ROWKEY) -> DataFrame:

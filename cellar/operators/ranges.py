@@ -97,9 +97,11 @@ def choose_split_points(keys: DataFrame, ranges: int = 5, key: str = ROWKEY, par
     targets = sorted({(i * total) // ranges for i in range(1, ranges)} - {0}) if total else []
     if not targets:
         return spark.createDataFrame([], "split_no int, split_key string")
-    offset = F.coalesce(*[F.when(F.col("part") == p, F.lit(o)) for p, o in offsets.items()], F.lit(0))
-    position = F.row_number().over(Window.partitionBy("part").orderBy("k")) - 1 + offset
-    ranked = placed.select("k", position.alias("pos")).where(F.col("pos").isin(targets))
+    # One offset per partition: a table bounded by the partition count, so it
+    # is broadcast.
+    offset_df = spark.createDataFrame(sorted(offsets.items()), "part int, offset long")
+    position = F.row_number().over(Window.partitionBy("part").orderBy("k")) - 1 + F.col("offset")
+    ranked = placed.join(F.broadcast(offset_df), "part").select("k", position.alias("pos")).where(F.col("pos").isin(targets))
     return ranked.select(
         (F.array_position(F.array(*[F.lit(t) for t in targets]), F.col("pos"))).cast("int").alias("split_no"),
         F.col("k").alias("split_key"),

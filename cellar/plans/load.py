@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from cellar.functions.text import as_text
 from cellar.functions.time import retention_cutoff
-from cellar.operators.cells import current_cells, rows_to_cells
-from cellar.operators.keys import dedup_by_row_key, preview_rows
+from cellar.operators.cells import rows_to_cells
+from cellar.operators.keys import dedup_by_row_key
 from cellar.operators.retention import purge_expired_rows, validate_days
 from cellar.schema import CELL_COLUMNS, DEFAULT_FAMILY, ROWKEY
 from cellar.sinks.table import CellTable, read_sorted_cells
@@ -162,7 +162,9 @@ def run_load(source: DataFrame, table: CellTable, options: LoadOptions | None =
     report.valid_rows, report.loaded_rows = usable, distinct
     log.info("source rows: %d (null keys %d, empty keys %d)", rows, nulls, empties)
     if opts.preview:
-        report.preview = [r.asDict() for r in preview_rows(source, opts.key, opts.preview).collect()]
+        # Any ten rows: a limit stops reading once they are found, where an
+        # ordered preview would scan and sort the whole source.
+        report.preview = [r.asDict() for r in source.limit(opts.preview).collect()]
         for r in report.preview:
             log.info("preview: %s", r)
     report.seconds["check"] = time.monotonic() - t0
@@ -182,11 +184,14 @@ def run_load(source: DataFrame, table: CellTable, options: LoadOptions | None =
         kind = "append"
     elif opts.mode == "truncate":
         staged = table.stage(cells, opts.num_partitions)
-        kind = "base"
+        kind = "snapshot"
     else:
+        # The kept rows' current cells and the incoming cells form the new
+        # base together; a cell in both is resolved when the table is read,
+        # which spares a second resolution shuffle here.
         cutoff = retention_cutoff(opts.as_of, F.lit(opts.days))
         kept = purge_expired_rows(table.versions(), cutoff)
-        staged = table.stage(current_cells(kept.unionByName(cells.select(*CELL_COLUMNS))), opts.num_partitions)
+        staged = table.stage(kept.unionByName(cells.select(*CELL_COLUMNS)), opts.num_partitions)
         kind = "base"
     report.seconds["write"] = time.monotonic() - t1
     written = read_sorted_cells(table.spark, staged)

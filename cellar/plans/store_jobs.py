@@ -189,7 +189,7 @@ def purge_expired_rows(spark: SparkSession, tables_dir: str, as_of=PURGE_AS_OF,
     """Rewrite the table without the expired rows; returns the rewritten table."""
     table = adopt_store(spark, tables_dir, "purged")
     cutoff = retention_cutoff(as_of, F.lit(retention.validate_days(days)))
-    table.replace(retention.purge_expired_rows(table.versions(), cutoff))
+    table.replace(retention.purge_expired_rows(table.versions(), cutoff), unique=True)
     return table.versions().select(*CELL_COLUMNS)
 
 

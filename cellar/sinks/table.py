@@ -4,8 +4,10 @@ Layout under the table folder::
 
     _table.json                                  split keys, and an adopted base dataset if any
     _staging/<attempt>/                          a load being written (ignored by readers)
-    generation=00000001-base/range_id=N/         a generation that replaces everything before it
+    generation=00000001-snapshot/range_id=N/     replaces everything before it; one version per cell
     generation=00000002-append/range_id=N/       cells added on top of it
+    generation=00000003-base/range_id=N/         replaces everything before it; may hold several
+                                                 versions of a cell
 
 Every load is first written completely into its own staging folder by one
 Spark job (sorted by ``rowkey, family, qualifier`` and split into the key
@@ -13,9 +15,10 @@ ranges), and only then published with a single folder rename.  A load that
 fails or is stopped therefore never shows: readers see the latest base and the
 appends after it.  Appends add cell versions; reads resolve them into current
 cells, which is what makes an append an upsert.  Truncate, purge and compaction
-publish a new base; older generations stay on disk untouched (they are the
-previous table, readable until the new one is complete) and are ignored by
-readers.  One writer at a time.
+publish a new base or snapshot; older generations stay on disk untouched (they
+are the previous table, readable until the new one is complete) and are
+ignored by readers.  A table that is a single snapshot is read without any
+version resolution (no shuffle).  One writer at a time.
 """
 
 from __future__ import annotations
@@ -34,7 +37,8 @@ from cellar.schema import CELL_COLUMNS, CELL_SCHEMA, DEFAULT_FAMILY, FAMILY, QUA
 from cellar.sinks import files
 
 GENERATION = "generation"
-_GENERATION = re.compile(r"^generation=((\d{8})-(base|append)(?:-([A-Za-z0-9_.]+))?)$")
+REPLACING = ("base", "snapshot")
+_GENERATION = re.compile(r"^generation=((\d{8})-(base|snapshot|append)(?:-([A-Za-z0-9_.]+))?)$")
 META = "_table.json"
 STAGING = "_staging"
 
@@ -45,15 +49,16 @@ def write_sorted_cells(cells: DataFrame, path: str, splits: Sequence[str], n: in
     Range partitioning on ``(rowkey, family, qualifier)`` gives each task a
     contiguous key interval (no task holds a whole hot key's history, and files
     of one range never overlap); the sort inside each task starts with
-    ``range_id`` so Spark's partitioned writer needs no extra sort.
+    ``range_id`` so Spark's partitioned writer needs no extra sort.  Without
+    ``n`` the number of write tasks is left to adaptive execution, which sizes
+    them from the data.
     """
-    spark = cells.sparkSession
-    parts = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = cells.select(*CELL_COLUMNS).withColumn(RANGE_ID, range_id_column(F.col(ROWKEY), splits))
+    spread = (
+        keyed.repartitionByRange(n, ROWKEY, FAMILY, QUALIFIER) if n else keyed.repartitionByRange(ROWKEY, FAMILY, QUALIFIER)
+    )
     (
-        cells.select(*CELL_COLUMNS)
-        .withColumn(RANGE_ID, range_id_column(F.col(ROWKEY), splits))
-        .repartitionByRange(parts, ROWKEY, FAMILY, QUALIFIER)
-        .sortWithinPartitions(RANGE_ID, ROWKEY, FAMILY, QUALIFIER)
+        spread.sortWithinPartitions(RANGE_ID, ROWKEY, FAMILY, QUALIFIER)
         .write.mode(mode)
         .partitionBy(RANGE_ID)
         .parquet(path)
@@ -119,11 +124,14 @@ class CellTable:
         return sorted(out)
 
     def visible(self) -> list[str]:
-        """Folders that make up the table now: the latest base and later appends."""
+        """Folders that make up the table now: the latest base or snapshot and later appends."""
+        return [f"{self.path}/{g[3]}" for g in self._visible_generations()]
+
+    def _visible_generations(self) -> list[tuple[int, str, str | None, str]]:
         gens = self.generations()
-        bases = [i for i, g in enumerate(gens) if g[1] == "base"]
+        bases = [i for i, g in enumerate(gens) if g[1] in REPLACING]
         start = bases[-1] if bases else 0
-        return [f"{self.path}/{g[3]}" for g in gens[start:]]
+        return gens[start:]
 
     def has_tag(self, tag: str) -> bool:
         """Whether a published generation carries ``tag`` (used for idempotent reruns)."""
@@ -133,7 +141,7 @@ class CellTable:
     def versions(self) -> DataFrame:
         """Every visible cell version, with its ``range_id``."""
         gens = self.generations()
-        has_base = any(g[1] == "base" for g in gens)
+        has_base = any(g[1] in REPLACING for g in gens)
         parts: list[DataFrame] = []
         adopted = self.meta().get("base")
         if adopted and not has_base:
@@ -157,7 +165,14 @@ class CellTable:
         return out
 
     def current(self) -> DataFrame:
-        """The table's contents: the newest version of each cell."""
+        """The table's contents: the newest version of each cell.
+
+        A table that is one snapshot already holds one version per cell and is
+        returned as read; otherwise versions are resolved per cell.
+        """
+        visible = self._visible_generations()
+        if len(visible) == 1 and visible[0][1] == "snapshot":
+            return self.versions().select(*CELL_COLUMNS)
         return current_cells(self.versions())
 
     def scan(self, start: str | None = None, stop: str | None = None) -> DataFrame:
@@ -183,7 +198,7 @@ class CellTable:
 
     def publish(self, staging: str, kind: str, tag: str | None = None) -> str:
         """Make a fully written staging folder the next generation (one rename)."""
-        if kind not in ("base", "append"):
+        if kind not in REPLACING + ("append",):
             raise ValueError(kind)
         if tag is not None and not re.fullmatch(r"[A-Za-z0-9_.]+", tag):
             raise ValueError(f"bad generation tag {tag!r}")
@@ -196,13 +211,17 @@ class CellTable:
         """Add cell versions on top of the table."""
         return self.publish(self.stage(cells, n), "append", tag)
 
-    def replace(self, cells: DataFrame, n: int | None = None, tag: str | None = None) -> str:
-        """Replace the whole table with ``cells``, keeping its key ranges."""
-        return self.publish(self.stage(cells, n), "base", tag)
+    def replace(self, cells: DataFrame, n: int | None = None, tag: str | None = None, unique: bool = False) -> str:
+        """Replace the whole table with ``cells``, keeping its key ranges.
+
+        ``unique`` declares that ``cells`` hold one version per cell, so the
+        new generation is a snapshot that readers need not resolve.
+        """
+        return self.publish(self.stage(cells, n), "snapshot" if unique else "base", tag)
 
     def compact(self, n: int | None = None) -> str:
-        """Rewrite the table with its current cells only."""
-        return self.replace(self.current(), n)
+        """Rewrite the table with its current cells only, as a snapshot."""
+        return self.replace(self.current(), n, unique=True)
 
     def qualifiers(self, family: str = DEFAULT_FAMILY) -> list[str]:
         """Qualifier names present in ``family`` (a small distinct list)."""

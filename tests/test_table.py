@@ -172,3 +172,22 @@ def test_adopted_base_and_shadowing(spark, workdir):
     run_load(spark.createDataFrame([("k2", "new")], "rowkey string, a string"), table, LoadOptions(load_ts=T2, mode="truncate", method="rows"))
     assert contents(table) == {"k2": {"a": "new"}}
     assert spark.read.parquet(base).count() == 1
+
+
+def test_snapshot_is_read_without_resolution(spark, workdir):
+    table = seeded(spark, workdir)
+    run_load(later(spark), table, LoadOptions(load_ts=T2, method="rows", mode="truncate"))
+    plan = table.current()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+    run_load(later(spark), table, LoadOptions(load_ts=T2, method="rows"))
+    assert "Aggregate" in table.current()._jdf.queryExecution().executedPlan().toString()
+    assert contents(table) == {"k1": {"a": "9"}, "k3": {"a": "5", "b": "6"}}
+
+
+def test_compaction_keeps_contents(spark, workdir):
+    table = seeded(spark, workdir)
+    run_load(later(spark), table, LoadOptions(load_ts=T2, method="rows"))
+    before = sorted(tuple(r) for r in table.current().collect())
+    table.compact()
+    assert table.generations()[-1][1] == "snapshot"
+    assert sorted(tuple(r) for r in table.current().collect()) == before
