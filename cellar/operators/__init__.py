@@ -31,8 +31,10 @@ from cellar.operators.ranges import (
     repartition_sorted,
     rows_per_key_range,
 )
+from cellar.operators.modes import load_append, load_purge, load_truncate
 from cellar.operators.reports import blank_rows, date_stamps, hot_row_keys, hot_values, load_churn, qualifier_coverage
 from cellar.operators.retention import expired_row_keys, purge_dry_run, purge_expired_rows
+from cellar.operators.rows import filter_rows, map_columns, project_rename
 
 __all__ = [
     "ambiguous_row_keys",
@@ -54,8 +56,14 @@ __all__ = [
     "hot_values",
     "key_prefix",
     "key_range",
+    "filter_rows",
+    "load_append",
     "load_churn",
+    "load_purge",
+    "load_truncate",
+    "map_columns",
     "new_keys",
+    "project_rename",
     "preview_rows",
     "profile_columns",
     "purge_dry_run",
