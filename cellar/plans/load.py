@@ -2,10 +2,11 @@
 
 The route, for every mode and method:
 
-1. check the key in one aggregation (null, empty, usable and distinct keys),
-   log the source row count and a ten-row preview;
-2. set aside rows whose key is null or empty (or refuse the load, when strict),
-   before anything is written;
+1. count rows and null and empty keys in one pass over the source, which also
+   writes the rows with a null or empty key to the quarantine folder; log the
+   count and a ten-row preview;
+2. when strict, refuse a source with any null or empty key before anything is
+   written; otherwise load only the rows with a usable key;
 3. keep one row per key, deterministically;
 4. render values as text and unpivot rows into cells: the *bulk* method stores
    every column, the key too, and writes a null as an empty cell; the *row*
@@ -26,7 +27,7 @@ import logging
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cellar.functions.text import as_text
@@ -125,18 +126,49 @@ def _keyed_source(source: DataFrame, key: str) -> DataFrame:
     return source.withColumn(key, as_text(F.col(f"`{key}`"), dtype))
 
 
-def check_keys(source: DataFrame, key: str) -> tuple[int, int, int, int, int]:
-    """(rows, null keys, empty keys, usable rows, distinct usable keys) in one pass."""
+def _key_counts(key: str) -> list:
     k = F.col(f"`{key}`")
-    usable = k.isNotNull() & (k != "")
-    row = source.agg(
-        F.count(F.lit(1)),
-        F.count_if(k.isNull()),
-        F.count_if(k == ""),
-        F.count_if(usable),
-        F.count_distinct(F.when(usable, k)),
-    ).first()
-    return tuple(int(x or 0) for x in row)
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(k.isNull()).alias("null_keys"),
+        F.count_if(k == "").alias("empty_keys"),
+    ]
+
+
+def _usable(key: str) -> Column:
+    k = F.col(f"`{key}`")
+    return k.isNotNull() & (k != "")
+
+
+def check_keys(source: DataFrame, key: str, quarantine_path: str | None = None) -> tuple[int, int, int]:
+    """(rows, null keys, empty keys) of ``source`` in one pass.
+
+    With ``quarantine_path`` the same pass writes the rows with a null or empty
+    key there: the counts are observed on every row before the filter, so the
+    source is read once for both.
+    """
+    if quarantine_path is None:
+        row = source.agg(*_key_counts(key)).first()
+        return int(row["rows"]), int(row["null_keys"]), int(row["empty_keys"])
+    seen = Observation("key_check")
+    source.observe(seen, *_key_counts(key)).where(~_usable(key)).write.mode("errorifexists").parquet(quarantine_path)
+    row = seen.get
+    return int(row["rows"]), int(row["null_keys"]), int(row["empty_keys"])
+
+
+def _written_counts(spark, staged: str, opts: LoadOptions) -> tuple[int, int]:
+    """(cells, keys) this load wrote, read back from its staged files.
+
+    A load's cells carry its ``load_ts``; a bulk load writes one key cell per
+    loaded row, a row-method load at least one cell per row it stores.
+    """
+    written = read_sorted_cells(spark, staged).where(F.col("ts") == F.lit(opts.load_ts).cast("timestamp_ntz"))
+    if opts.key_as_cell:
+        keys = F.count_if(F.col("qualifier") == opts.key)
+    else:
+        keys = F.count_distinct("rowkey")
+    row = written.agg(F.count(F.lit(1)).alias("cells"), keys.alias("keys")).first()
+    return int(row["cells"]), int(row["keys"] or 0)
 
 
 def source_cells(source: DataFrame, opts: LoadOptions) -> DataFrame:
@@ -157,9 +189,10 @@ def run_load(source: DataFrame, table: CellTable, options: LoadOptions | None =
     t0 = time.monotonic()
     source = _keyed_source(source, opts.key)
 
-    rows, nulls, empties, usable, distinct = check_keys(source, opts.key)
+    quarantine = None if opts.strict_keys else opts.quarantine_path
+    rows, nulls, empties = check_keys(source, opts.key, quarantine)
     report.source_rows, report.null_keys, report.empty_keys = rows, nulls, empties
-    report.valid_rows, report.loaded_rows = usable, distinct
+    report.valid_rows = rows - nulls - empties
     log.info("source rows: %d (null keys %d, empty keys %d)", rows, nulls, empties)
     if opts.preview:
         # Any ten rows: a limit stops reading once they are found, where an
@@ -172,9 +205,6 @@ def run_load(source: DataFrame, table: CellTable, options: LoadOptions | None =
     if nulls or empties:
         if opts.strict_keys:
             raise LoadRejected(nulls, empties)
-        if opts.quarantine_path:
-            k = F.col(f"`{opts.key}`")
-            source.where(k.isNull() | (k == "")).write.mode("errorifexists").parquet(opts.quarantine_path)
         log.warning("set aside %d rows with a null key and %d with an empty key", nulls, empties)
 
     t1 = time.monotonic()
@@ -194,10 +224,7 @@ def run_load(source: DataFrame, table: CellTable, options: LoadOptions | None =
         staged = table.stage(kept.unionByName(cells.select(*CELL_COLUMNS)), opts.num_partitions)
         kind = "base"
     report.seconds["write"] = time.monotonic() - t1
-    written = read_sorted_cells(table.spark, staged)
-    if opts.mode == "purge":
-        written = written.where(F.col("ts") == F.lit(opts.load_ts).cast("timestamp_ntz"))
-    report.cells_written = written.count()
+    report.cells_written, report.loaded_rows = _written_counts(table.spark, staged, opts)
     report.generation = table.publish(staged, kind)
     report.seconds["total"] = time.monotonic() - t0
     log.info(
