@@ -13,9 +13,13 @@ def to_column(value) -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz") if value.tzinfo is None else F.lit(value)
-    if isinstance(value, dt.date):
+        if value.tzinfo is None:
+            # A wall-clock time: built from its text so that no time zone
+            # (the Python process's or the session's) shifts it.
+            return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
         return F.lit(value)
+    if isinstance(value, dt.date):
+        return F.lit(value.isoformat()).cast("date")
     return F.lit(value)
 
 

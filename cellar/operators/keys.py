@@ -132,6 +132,19 @@ def ambiguous_row_keys(keyed: DataFrame, key: str = ROWKEY, parts: Sequence[str]
     )
 
 
+def superseded_rows(df: DataFrame, time_col: str, key: str = ROWKEY) -> DataFrame:
+    """Rows whose ``time_col`` is older than the newest ``time_col`` of their key.
+
+    The newest time per key is an aggregation with a partial phase, joined back
+    to the rows; a key holding a large share of the rows makes that join
+    skewed, which adaptive execution splits (or broadcasts the per-key side
+    when it is measured small).  Rows with a null key or time are not judged.
+    """
+    judged = df.where(_q(key).isNotNull() & _q(time_col).isNotNull())
+    newest = judged.groupBy(_q(key).alias(key)).agg(F.max(_q(time_col)).alias("newest"))
+    return judged.join(newest, key).where(_q(time_col) < F.col("newest"))
+
+
 def source_row_count(df: DataFrame) -> DataFrame:
     """One row with ``source_rows``, every row counted."""
     return df.agg(F.count(F.lit(1)).alias("source_rows"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.text import stringify_columns as stringify
+from cellar.functions.time import reference_day
 from cellar.operators import cells as cell_ops
 from cellar.operators import keys as key_ops
 from cellar.operators.ranges import collect_splits
@@ -211,6 +212,26 @@ def feed_hot_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_values(with_composite_key(feed(spark, tables_dir)), "num_cpf_cnpj_contrato", ROWKEY, 10)
 
 
+SUPERSEDED_FEED_ROWS_SQL = f"""
+WITH x AS (SELECT *, CAST(CASE WHEN regexp_full_match(datReferenc, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(datReferenc, '%Y-%m-%d')
+                          WHEN regexp_full_match(datReferenc, '[0-9]{{8}}') THEN try_strptime(datReferenc, '%Y%m%d') END AS TIMESTAMP) AS reference_day
+           FROM ({SEGMENT_EXTRACT_SQL})),
+j AS (SELECT *, max(reference_day) OVER (PARTITION BY rowkey) AS newest_day FROM x WHERE rowkey IS NOT NULL AND reference_day IS NOT NULL)
+SELECT rowkey, datReferenc, reference_day, newest_day FROM j WHERE reference_day < newest_day
+"""
+
+
+def superseded_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract rows whose reference month is older than the newest one of their key.
+
+    These are the late rows a month-ordered upsert must not apply: the table
+    already holds a newer month for the key.  Repeats are kept.
+    """
+    rows = extract_rows(spark, tables_dir).withColumn("reference_day", reference_day(F.col("datReferenc")))
+    late = key_ops.superseded_rows(rows, "reference_day")
+    return late.select(ROWKEY, "datReferenc", "reference_day", F.col("newest").alias("newest_day"))
+
+
 def approx_distinct_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An estimate of the distinct non-null keys of the whole feed (HyperLogLog++).
 

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cellar.functions.text import as_text
-from cellar.functions.time import retention_cutoff
+from cellar.functions.time import retention_cutoff, to_column
 from cellar.operators.cells import rows_to_cells
 from cellar.operators.keys import dedup_by_row_key
 from cellar.operators.retention import purge_expired_rows, validate_days
@@ -162,7 +162,7 @@ def _written_counts(spark, staged: str, opts: LoadOptions) -> tuple[int, int]:
     A load's cells carry its ``load_ts``; a bulk load writes one key cell per
     loaded row, a row-method load at least one cell per row it stores.
     """
-    written = read_sorted_cells(spark, staged).where(F.col("ts") == F.lit(opts.load_ts).cast("timestamp_ntz"))
+    written = read_sorted_cells(spark, staged).where(F.col("ts") == to_column(opts.load_ts).cast("timestamp_ntz"))
     if opts.key_as_cell:
         keys = F.count_if(F.col("qualifier") == opts.key)
     else:

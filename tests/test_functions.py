@@ -74,3 +74,16 @@ def test_reference_day_forms(spark):
 def test_decimal_keeps_scale(spark):
     df = spark.createDataFrame([(Decimal("3.10"),)], "x decimal(12,2)")
     assert stringify_columns(df).first()[0] == "3.10"
+
+
+def test_wall_clock_literals_ignore_session_zone(spark):
+    from cellar.functions.time import to_column
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        t = dt.datetime(2024, 7, 1, 0, 0, 0, 120000)
+        row = spark.range(1).select(to_column(t).alias("t"), retention_cutoff(dt.date(2024, 6, 30), F.lit(30)).alias("c")).first()
+        assert (row["t"], row["c"]) == (t, dt.datetime(2024, 5, 31, 23, 59, 59))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
