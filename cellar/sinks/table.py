@@ -219,9 +219,9 @@ class CellTable:
         """
         return self.publish(self.stage(cells, n), "snapshot" if unique else "base", tag)
 
-    def compact(self, n: int | None = None) -> str:
+    def compact(self, n: int | None = None, tag: str | None = None) -> str:
         """Rewrite the table with its current cells only, as a snapshot."""
-        return self.replace(self.current(), n, unique=True)
+        return self.replace(self.current(), n, tag=tag, unique=True)
 
     def qualifiers(self, family: str = DEFAULT_FAMILY) -> list[str]:
         """Qualifier names present in ``family`` (a small distinct list)."""

@@ -36,12 +36,31 @@ def feed_rows_with_day(feed: DataFrame, segment: str = "2") -> DataFrame:
     return segment_extract(feed, segment).withColumn("_day", reference_day(F.col("datReferenc")))
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table: CellTable, quarantine_path: str | None, segment: str = "2", family: str = DEFAULT_FAMILY) -> None:
-    """Merge one micro-batch into ``table``; skipped if it was already published."""
+def upsert_batch(
+    batch: DataFrame,
+    batch_id: int,
+    table: CellTable,
+    quarantine_path: str | None,
+    segment: str = "2",
+    family: str = DEFAULT_FAMILY,
+    compact_after: int | None = None,
+) -> None:
+    """Merge one micro-batch into ``table``; skipped if it was already published.
+
+    With ``compact_after``, once more than that many generations make up the
+    table it is rewritten as one snapshot, so reads do not slow down as
+    batches pile up.
+    """
     tag = f"batch{batch_id}"
     if table.has_tag(tag):
         log.info("batch %d already published; skipped", batch_id)
         return
+    _append_batch(batch, batch_id, table, quarantine_path, segment, family, tag)
+    if compact_after is not None and len(table.visible()) > compact_after:
+        table.compact(tag=f"compact{batch_id}")
+
+
+def _append_batch(batch, batch_id, table, quarantine_path, segment, family, tag) -> None:
     rows = feed_rows_with_day(batch, segment)
     bad = F.col(ROWKEY).isNull() | F.col("_day").isNull()
     if quarantine_path:
@@ -60,10 +79,11 @@ def start_upsert_stream(
     quarantine_path: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_after: int | None = None,
 ) -> StreamingQuery:
     """Start the upsert; ``available_now`` drains what is there and stops."""
     writer = feed_stream.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(
-        lambda df, batch_id: upsert_batch(df, batch_id, table, quarantine_path)
+        lambda df, batch_id: upsert_batch(df, batch_id, table, quarantine_path, compact_after=compact_after)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

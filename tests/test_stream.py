@@ -71,3 +71,17 @@ def test_replayed_batch_is_skipped(spark, workdir):
     upsert_batch(batch, 0, table, None)
     upsert_batch(batch, 0, table, None)
     assert len(table.generations()) == 1
+
+
+def test_stream_compacts_as_batches_pile_up(spark, workdir):
+    want = expected(spark)
+    src = os.path.join(workdir, "many_src")
+    for i, idx in enumerate([[0], [1], [2], [3, 4], [5, 6, 7]]):
+        spark.createDataFrame([ROWS[j] for j in idx], FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    table = CellTable.create(spark, os.path.join(workdir, "many_table"), [])
+    start_upsert_stream(stream, table, os.path.join(workdir, "many_ckpt"), compact_after=2).awaitTermination()
+    assert any(g[1] == "snapshot" for g in table.generations())
+    assert len(table.visible()) <= 3
+    assert sorted(tuple(r) for r in table.current().collect()) == want
