@@ -20,7 +20,7 @@ from cellar.operators import keys as key_ops
 from cellar.operators.ranges import collect_splits
 from cellar.operators.ranges import repartition_sorted as spread_sorted
 from cellar.operators.reports import hot_values
-from cellar.schema import FEED_COLUMNS, KEY_PARTS, ROWKEY
+from cellar.schema import FEED_COLUMNS, KEY_PARTS, QUALIFIERS, ROWKEY
 from cellar.session import new_work_path
 from cellar.sinks.table import read_sorted_cells, write_sorted_cells
 from cellar.sources.csv import parse_csv_lines
@@ -46,16 +46,21 @@ def deduped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- the example load query ---------------------------------------------------
 
-SEGMENT_EXTRACT_SQL = """
+def extract_sql(source: str) -> str:
+    """DuckDB: the segment-2 extract of a relation with the feed's columns."""
+    return f"""
 SELECT cod_sistema_origem || '|' || num_cpf_cnpj_contrato || '|' || cod_operadora || '|' || cod_conta_contrato_dl AS rowkey,
        num_ntc AS cellPhone, cod_cluster_im AS codCluster, cod_segmentacao_im AS codDefault,
        cod_conta_contrato_dl AS contractNumber, dat_reference AS datReferenc, dsc_cluster_im AS descCluster,
        dsc_cluster_complementar_im AS descClusterCompl, dsc_nome_segmentacao_im AS dscDefault,
        num_cpf_cnpj_contrato AS numCpf, cod_operadora AS operatorCode, cod_sistema_origem AS origin
-FROM segment_feed WHERE cod_segmentacao_im = '2'
+FROM {source} WHERE cod_segmentacao_im = '2'
 """
 
 
+SEGMENT_EXTRACT_SQL = extract_sql("segment_feed")
+
+
 def segment_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows of segment code '2', keyed by the composite key, renamed to qualifiers."""
     return extract_rows(spark, tables_dir)
@@ -101,25 +106,13 @@ def quarantine_bad_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_ops.quarantine_bad_keys(feed(spark, tables_dir))
 
 
-_QUALIFIER_ORDER = ", ".join(
-    f"{q} ASC NULLS LAST"
-    for q in [
-        "cellPhone",
-        "codCluster",
-        "codDefault",
-        "contractNumber",
-        "datReferenc",
-        "descCluster",
-        "descClusterCompl",
-        "dscDefault",
-        "numCpf",
-        "operatorCode",
-        "origin",
-    ]
-)
+_QUALIFIER_ORDER = ", ".join(f"{q} ASC NULLS LAST" for q in QUALIFIERS)
 
-DEDUP_BY_ROW_KEY_SQL = f"""
-WITH x AS ({SEGMENT_EXTRACT_SQL})
+
+def dedup_sql(source: str) -> str:
+    """DuckDB: one extract row per key, the first by qualifier values."""
+    return f"""
+WITH x AS ({extract_sql(source)})
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY rowkey ORDER BY {_QUALIFIER_ORDER}) AS rn
   FROM x WHERE rowkey IS NOT NULL)
@@ -127,6 +120,9 @@ WHERE rn = 1
 """
 
 
+DEDUP_BY_ROW_KEY_SQL = dedup_sql("segment_feed")
+
+
 def dedup_by_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One extract row per key; the survivor is the first by qualifier values."""
     return deduped_rows(spark, tables_dir)
@@ -244,27 +240,21 @@ def approx_distinct_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- rows to cells ------------------------------------------------------------
 
-_BULK_QUALIFIERS = [
-    "cellPhone",
-    "codCluster",
-    "codDefault",
-    "contractNumber",
-    "datReferenc",
-    "descCluster",
-    "descClusterCompl",
-    "dscDefault",
-    "numCpf",
-    "operatorCode",
-    "origin",
-]
-
-ROWS_TO_CELLS_BULK_SQL = f"""
-WITH r AS ({DEDUP_BY_ROW_KEY_SQL})
+_BULK_QUALIFIERS = QUALIFIERS
+
+
+def bulk_cells_sql(source: str) -> str:
+    """DuckDB: the bulk cells of the deduplicated extract of ``source``."""
+    return f"""
+WITH r AS ({dedup_sql(source)})
 SELECT rowkey, 'd' AS family, 'rowkey' AS qualifier, rowkey AS value, TIMESTAMP '2024-07-01 00:00:00' AS ts FROM r
 """ + "".join(
-    f"UNION ALL SELECT rowkey, 'd', '{q}', coalesce({q}, ''), TIMESTAMP '2024-07-01 00:00:00' FROM r\n"
-    for q in _BULK_QUALIFIERS
-)
+        f"UNION ALL SELECT rowkey, 'd', '{q}', coalesce({q}, ''), TIMESTAMP '2024-07-01 00:00:00' FROM r\n"
+        for q in _BULK_QUALIFIERS
+    )
+
+
+ROWS_TO_CELLS_BULK_SQL = bulk_cells_sql("segment_feed")
 
 ROWS_TO_CELLS_ROWMETHOD_SQL = (
     f"WITH r AS ({DEDUP_BY_ROW_KEY_SQL})\n"
@@ -330,6 +320,39 @@ def typed_source_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- CSV exports --------------------------------------------------------------
 
 
+# DuckDB's parse of the export lines with the same field pattern (RE2 needs
+# no possessive quantifiers): a quoted field with "" inside, or a run without
+# commas and quotes.
+_CSV_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+_CSV_UNQUOTE = "lambda x: CASE WHEN x = '' THEN NULL WHEN starts_with(x, '\"') THEN replace(x[2:-2], '\"\"', '\"') ELSE x END"
+_CSV_PARSED_SQL = f"""
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM feed_csv_lines),
+h AS (SELECT file_name, list_transform(regexp_extract_all(',' || regexp_replace(t, '^\\x{{FEFF}}', ''), ',({_CSV_FIELD})', 1), {_CSV_UNQUOTE}) AS header
+      FROM l WHERE line_no = 1),
+p AS (SELECT l.file_name, l.line_no, h.header,
+             regexp_full_match(t, '(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*') AS wellformed,
+             (length(t) - length(replace(t, '"', ''))) % 2 = 1 AS unclosed,
+             len(string_split(regexp_replace(t, '"[^"]*"', '', 'g'), ',')) AS nfields,
+             list_transform(regexp_extract_all(',' || t, ',({_CSV_FIELD})', 1), {_CSV_UNQUOTE}) AS vals
+      FROM l JOIN h USING (file_name) WHERE l.line_no > 1 AND t <> '')
+"""
+
+CSV_SOURCE_SQL = (
+    _CSV_PARSED_SQL
+    + "SELECT file_name, line_no, "
+    + ", ".join(f"vals[list_position(header, '{c}')] AS {c}" for c in FEED_COLUMNS)
+    + " FROM p WHERE wellformed AND NOT unclosed AND nfields = len(header)"
+)
+
+CSV_BAD_LINES_SQL = (
+    _CSV_PARSED_SQL
+    + """SELECT file_name, line_no,
+       CASE WHEN unclosed THEN 'unclosed_quote' WHEN nfields <> len(header) THEN 'field_count' ELSE 'stray_quote' END AS reason,
+       CAST(CASE WHEN NOT unclosed THEN nfields END AS INTEGER) AS fields
+FROM p WHERE NOT (wellformed AND NOT unclosed AND nfields = len(header))"""
+)
+
+
 def parsed_exports(spark: SparkSession, tables_dir: str):
     return parse_csv_lines(read_table(spark, tables_dir, "feed_csv_lines"), FEED_COLUMNS)
 

@@ -20,7 +20,7 @@ from cellar.plans.load import LoadOptions, LoadRejected, run_load
 from cellar.schema import FEED_COLUMNS, QUALIFIERS, ROWKEY
 from cellar.session import new_work_path
 from cellar.sinks.table import CellTable
-from cellar.sources.csv import parse_csv_lines
+from cellar.sources.csv import land_csv_lines
 from cellar.sources.feed import segment_extract
 from cellar.sources.tables import read_table
 
@@ -46,6 +46,9 @@ LOAD_PURGE_THEN_ROWS_SQL = _current_of(
     f"SELECT * FROM ({store_jobs.PURGE_EXPIRED_ROWS_SQL}) UNION ALL ({feed_jobs.ROWS_TO_CELLS_ROWMETHOD_SQL})"
 )
 STRICT_LOAD_REJECTS_BAD_KEYS_SQL = store_jobs.CURRENT_CELLS_SQL
+LOAD_CSV_EXPORT_SQL = _current_of(
+    f"SELECT * FROM cell_store UNION ALL ({feed_jobs.bulk_cells_sql(f'({feed_jobs.CSV_SOURCE_SQL})')})"
+)
 
 LOAD_AUDIT_COUNTS_SQL = f"""
 WITH x AS ({feed_jobs.SEGMENT_EXTRACT_SQL}),
@@ -125,12 +128,12 @@ def load_purge_then_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the feed's CSV exports and upsert their segment-2 rows by the bulk method.
 
-    Malformed lines are written to a quarantine folder beside the table, with
-    their file name and line number, before the load.
+    The exports are parsed once into a landing folder beside the table, good
+    rows and malformed lines (with file name, line number and reason) apart;
+    the load then reads the good rows from there.
     """
-    parsed = parse_csv_lines(read_table(spark, tables_dir, "feed_csv_lines"), FEED_COLUMNS)
     table = store_jobs.adopt_store(spark, tables_dir, "csv_append")
-    parsed.bad_lines.write.mode("errorifexists").parquet(f"{table.path}_bad_lines")
+    parsed = land_csv_lines(read_table(spark, tables_dir, "feed_csv_lines"), FEED_COLUMNS, f"{table.path}_landed")
     opts = LoadOptions(load_ts=LOAD_TS, quarantine_path=f"{table.path}_quarantine", mode="append", method="bulk")
     run_load(segment_extract(parsed.rows.select(*FEED_COLUMNS)), table, opts)
     return table.current()

@@ -71,7 +71,12 @@ class ParsedCsv:
 
 
 def parse_csv_lines(lines: DataFrame, columns: Sequence[str]) -> ParsedCsv:
-    """Parse CSV exports stored one line per row.
+    """Parse CSV exports stored one line per row; see :func:`parse_lines_table`."""
+    return split_parsed(parse_lines_table(lines, columns), columns)
+
+
+def parse_lines_table(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parse CSV exports stored one line per row, one output row per data line.
 
     ``lines`` has ``file_name``, ``line_no`` (from 1) and ``line``.  Line 1 of a
     file is its header; a leading byte-order mark is removed.  A trailing
@@ -79,10 +84,11 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[str]) -> ParsedCsv:
     commas outside double quotes; a quoted field loses its quotes and ``""``
     becomes ``"``; line breaks inside quotes stay.  An empty field is null.
 
-    ``rows`` has ``file_name``, ``line_no`` and one string column per name in
-    ``columns``, taken from the field under that header name.  ``bad_lines``
-    has ``file_name``, ``line_no``, ``reason`` (``unclosed_quote``,
-    ``field_count`` or ``stray_quote``) and ``fields``.
+    Columns: ``file_name``, ``line_no``, ``reason`` (null for a good line, else
+    ``unclosed_quote``, ``field_count`` or ``stray_quote``), ``fields`` (the
+    field count of a bad line, null for an unclosed quote) and one string
+    column per name in ``columns``, taken from the field under that header
+    name (null on bad lines).
     """
     text = _strip_cr(F.col("line"))
     headers = lines.where(F.col("line_no") == 1).select(
@@ -104,21 +110,47 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[str]) -> ParsedCsv:
         F.col("_text").rlike(_LINE).alias("_wellformed"),
     )
     good = F.col("_wellformed") & ~F.col("_unclosed") & (F.col("_fields") == F.size("_header"))
-    values = _field_values(F.col("_text"))
-    rows = joined.where(good).select(
-        "file_name",
-        "line_no",
-        *[F.get(values, (F.array_position("_header", name) - 1).cast("int")).alias(name) for name in columns],
-    )
+    values = F.when(good, _field_values(F.col("_text")))
     reason = (
-        F.when(F.col("_unclosed"), F.lit("unclosed_quote"))
+        F.when(good, F.lit(None).cast("string"))
+        .when(F.col("_unclosed"), F.lit("unclosed_quote"))
         .when(F.col("_fields") != F.size("_header"), F.lit("field_count"))
         .otherwise(F.lit("stray_quote"))
     )
-    bad = joined.where(~good).select(
+    parsed = joined.select(
         "file_name",
         "line_no",
         reason.alias("reason"),
-        F.when(~F.col("_unclosed"), F.col("_fields")).cast("int").alias("fields"),
+        F.when(~good & ~F.col("_unclosed"), F.col("_fields")).cast("int").alias("fields"),
+        *[F.get(values, (F.array_position("_header", name) - 1).cast("int")).alias(name) for name in columns],
+    )
+    return parsed
+
+
+def split_parsed(parsed: DataFrame, columns: Sequence[str]) -> ParsedCsv:
+    """Good rows and bad lines of a parse (``reason`` is null on good lines)."""
+    ok = F.col("reason").isNull()
+    return ParsedCsv(
+        rows=parsed.where(ok).select("file_name", "line_no", *columns),
+        bad_lines=parsed.where(~ok).select("file_name", "line_no", "reason", "fields"),
+    )
+
+
+def land_csv_lines(lines: DataFrame, columns: Sequence[str], path: str) -> ParsedCsv:
+    """Parse the exports once and land the result at ``path``.
+
+    Good rows and bad lines are written by one job into one dataset, split into
+    ``status=ok`` and ``status=bad`` folders, so the regular-expression work is
+    done once however often the two sides are read afterwards; each side is
+    then read back with partition pruning.
+    """
+    parsed = parse_lines_table(lines, columns)
+    parsed.withColumn("status", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("bad"))).write.mode(
+        "errorifexists"
+    ).partitionBy("status").parquet(path)
+    schema = parsed.schema.add("status", "string")
+    landed = lines.sparkSession.read.schema(schema).parquet(path)
+    return ParsedCsv(
+        rows=landed.where(F.col("status") == "ok").select("file_name", "line_no", *columns),
+        bad_lines=landed.where(F.col("status") == "bad").select("file_name", "line_no", "reason", "fields"),
     )
-    return ParsedCsv(rows=rows, bad_lines=bad)

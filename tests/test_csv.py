@@ -2,7 +2,7 @@ import csv
 import io
 import os
 
-from cellar.sources.csv import csv_file_source, parse_csv_lines
+from cellar.sources.csv import csv_file_source, land_csv_lines, parse_csv_lines
 from cellar.schema import FEED_COLUMNS
 
 LINES = "file_name string, line_no long, line string"
@@ -83,3 +83,11 @@ def test_csv_files_round_trip(spark, workdir):
         w.writerow(["2", "x\ny"])
     got = sorted(tuple(r) for r in csv_file_source(spark, path).collect())
     assert got == [("1", 'a "b", c'), ("2", "x\ny")]
+
+
+def test_landed_parse_equals_direct_parse(spark, small, workdir):
+    lines = spark.read.parquet(os.path.join(small, "feed_csv_lines.parquet"))
+    direct = parse_csv_lines(lines, FEED_COLUMNS)
+    landed = land_csv_lines(lines, FEED_COLUMNS, os.path.join(workdir, "landed"))
+    assert sorted(tuple(r) for r in landed.rows.collect()) == sorted(tuple(r) for r in direct.rows.collect())
+    assert sorted(tuple(r) for r in landed.bad_lines.collect()) == sorted(tuple(r) for r in direct.bad_lines.collect())
