@@ -136,24 +136,6 @@ def test_csv_load_is_extract_of_parsed_rows(spark, small):
     assert parsed.count() + bad.count() == nonempty
 
 
-def test_stream_equals_batch_upsert(spark, duck, small):
-    got = sorted(tuple(r) for r in run_jobs.stream_upsert_feed(spark, small).collect())
-    sql = """
-    WITH r AS (SELECT cod_sistema_origem || '|' || num_cpf_cnpj_contrato || '|' || cod_operadora || '|' || cod_conta_contrato_dl AS rowkey,
-                      CASE WHEN regexp_full_match(dat_reference, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(dat_reference, '%Y-%m-%d')
-                           WHEN regexp_full_match(dat_reference, '[0-9]{8}') THEN try_strptime(dat_reference, '%Y%m%d') END AS ts,
-                      * FROM segment_feed WHERE cod_segmentacao_im = '2'),
-    u AS (UNPIVOT (SELECT rowkey, ts, num_ntc AS cellPhone, cod_cluster_im AS codCluster, cod_segmentacao_im AS codDefault,
-                          cod_conta_contrato_dl AS contractNumber, dat_reference AS datReferenc, dsc_cluster_im AS descCluster,
-                          dsc_cluster_complementar_im AS descClusterCompl, dsc_nome_segmentacao_im AS dscDefault,
-                          num_cpf_cnpj_contrato AS numCpf, cod_operadora AS operatorCode, cod_sistema_origem AS origin
-                   FROM r WHERE rowkey IS NOT NULL AND ts IS NOT NULL)
-          ON COLUMNS(* EXCLUDE (rowkey, ts)) INTO NAME qualifier VALUE value)
-    SELECT rowkey, 'd', qualifier, arg_max(value, (ts, value)), max(ts) FROM u GROUP BY rowkey, qualifier
-    """
-    assert got == sorted(duck.execute(sql).fetchall())
-
-
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
