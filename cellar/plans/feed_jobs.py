@@ -133,7 +133,7 @@ WITH x AS ({SEGMENT_EXTRACT_SQL})
 SELECT rowkey, count(*) AS rows,
        count(DISTINCT (cellPhone, codCluster, codDefault, contractNumber, datReferenc, descCluster, descClusterCompl,
                        dscDefault, numCpf, operatorCode, origin)) AS distinct_rows,
-       list_filter([{", ".join(f"CASE WHEN count(DISTINCT {q}) + max(CASE WHEN {q} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{q}' END" for q in ["cellPhone", "codCluster", "codDefault", "contractNumber", "datReferenc", "descCluster", "descClusterCompl", "dscDefault", "numCpf", "operatorCode", "origin"])}],
+       list_filter([{", ".join(f"CASE WHEN count(DISTINCT {q}) + max(CASE WHEN {q} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{q}' END" for q in QUALIFIERS)}],
                    lambda x: x IS NOT NULL) AS differing_columns
 FROM x WHERE rowkey IS NOT NULL GROUP BY rowkey HAVING count(*) > 1
 """
@@ -240,7 +240,7 @@ def approx_distinct_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- rows to cells ------------------------------------------------------------
 
-_BULK_QUALIFIERS = QUALIFIERS
+
 
 
 def bulk_cells_sql(source: str) -> str:
@@ -250,7 +250,7 @@ WITH r AS ({dedup_sql(source)})
 SELECT rowkey, 'd' AS family, 'rowkey' AS qualifier, rowkey AS value, TIMESTAMP '2024-07-01 00:00:00' AS ts FROM r
 """ + "".join(
         f"UNION ALL SELECT rowkey, 'd', '{q}', coalesce({q}, ''), TIMESTAMP '2024-07-01 00:00:00' FROM r\n"
-        for q in _BULK_QUALIFIERS
+        for q in QUALIFIERS
     )
 
 
@@ -260,7 +260,7 @@ ROWS_TO_CELLS_ROWMETHOD_SQL = (
     f"WITH r AS ({DEDUP_BY_ROW_KEY_SQL})\n"
     + "UNION ALL\n".join(
         f"SELECT rowkey, 'd' AS family, '{q}' AS qualifier, {q} AS value, TIMESTAMP '2024-07-01 00:00:00' AS ts FROM r WHERE {q} IS NOT NULL\n"
-        for q in _BULK_QUALIFIERS
+        for q in QUALIFIERS
     )
 )
 

@@ -191,3 +191,13 @@ def test_compaction_keeps_contents(spark, workdir):
     table.compact()
     assert table.generations()[-1][1] == "snapshot"
     assert sorted(tuple(r) for r in table.current().collect()) == before
+
+
+def test_failed_purge_leaves_table_readable(spark, workdir):
+    table = seeded(spark, workdir)
+    before = (contents(table), table.generations())
+    # The value column fails while the purge's new base is being written.
+    broken = later(spark).withColumn("a", F.when(F.col("rowkey") == "k3", F.raise_error(F.lit("boom"))).otherwise(F.col("a")))
+    with pytest.raises(Exception):
+        run_load(broken, table, LoadOptions(load_ts=T2, mode="purge", as_of=dt.date(2024, 7, 31), days=1, preview=0))
+    assert (contents(table), table.generations()) == before
