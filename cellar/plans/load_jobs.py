@@ -57,7 +57,8 @@ k AS (SELECT count(*) AS source_rows, count(*) FILTER (WHERE rowkey IS NULL) AS
              count(DISTINCT rowkey) FILTER (WHERE rowkey <> '') AS loaded_rows FROM x),
 t AS (SELECT count(DISTINCT rowkey) AS table_keys, count(*) AS table_cells FROM ({LOAD_BULK_APPEND_SQL}))
 SELECT source_rows, null_keys, empty_keys, usable - loaded_rows AS dropped_duplicates, loaded_rows,
-       12 * loaded_rows AS cells_written, table_keys, table_cells FROM k, t
+       12 * loaded_rows AS cells_written, (SELECT table_keys FROM t) AS table_keys, (SELECT table_cells FROM t) AS table_cells
+FROM k
 """
 
 LOAD_CHANGE_SET_SQL = f"""

@@ -193,18 +193,20 @@ def purge_expired_rows(spark: SparkSession, tables_dir: str, as_of=PURGE_AS_OF,
     return table.versions().select(*CELL_COLUMNS)
 
 
-PURGE_DRY_RUN_SQL = f"""
-WITH k AS (SELECT rowkey, min(ts) AS oldest, count(*) AS cells FROM ({CURRENT_CELLS_SQL}) GROUP BY rowkey),
-d AS (SELECT CAST(days AS INTEGER) AS days,
-             CAST(DATE '2024-06-30' - CAST(days AS INTEGER) AS TIMESTAMP) + INTERVAL '23:59:59' AS cutoff
-      FROM (VALUES (0), (7), (30), (90)) v(days))
-SELECT d.days, d.cutoff,
-       count(*) FILTER (WHERE k.oldest < d.cutoff) AS expired_keys,
-       coalesce(sum(k.cells) FILTER (WHERE k.oldest < d.cutoff), 0) AS purged_cells,
-       count(*) FILTER (WHERE k.oldest >= d.cutoff) AS kept_keys,
-       coalesce(sum(k.cells) FILTER (WHERE k.oldest >= d.cutoff), 0) AS kept_cells
-FROM d, k GROUP BY d.days, d.cutoff
-"""
+def _dry_run_row(days: int) -> str:
+    cutoff = f"(CAST(DATE '2024-06-30' - {days} AS TIMESTAMP) + INTERVAL '23:59:59')"
+    return f"""SELECT CAST({days} AS INTEGER) AS days, {cutoff} AS cutoff,
+       count(*) FILTER (WHERE oldest < {cutoff}) AS expired_keys,
+       coalesce(sum(cells) FILTER (WHERE oldest < {cutoff}), 0) AS purged_cells,
+       count(*) FILTER (WHERE oldest >= {cutoff}) AS kept_keys,
+       coalesce(sum(cells) FILTER (WHERE oldest >= {cutoff}), 0) AS kept_cells
+FROM k"""
+
+
+PURGE_DRY_RUN_SQL = (
+    f"WITH k AS (SELECT rowkey, min(ts) AS oldest, count(*) AS cells FROM ({CURRENT_CELLS_SQL}) GROUP BY rowkey)\n"
+    + "\nUNION ALL\n".join(_dry_run_row(d) for d in DRY_RUN_DAYS)
+)
 
 
 def purge_dry_run(spark: SparkSession, tables_dir: str, as_of=PURGE_AS_OF, days=DRY_RUN_DAYS) -> DataFrame:
