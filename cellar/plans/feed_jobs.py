@@ -228,6 +228,38 @@ def superseded_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late.select(ROWKEY, "datReferenc", "reference_day", F.col("newest").alias("newest_day"))
 
 
+FEED_MONTH_SUMMARY_SQL = """
+WITH x AS (SELECT cod_segmentacao_im,
+                  cod_sistema_origem || '|' || num_cpf_cnpj_contrato || '|' || cod_operadora || '|' || cod_conta_contrato_dl AS rowkey,
+                  CAST(CASE WHEN regexp_full_match(dat_reference, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(dat_reference, '%Y-%m-%d')
+                            WHEN regexp_full_match(dat_reference, '[0-9]{8}') THEN try_strptime(dat_reference, '%Y%m%d') END AS TIMESTAMP) AS reference_day
+           FROM segment_feed)
+SELECT reference_day, cod_segmentacao_im, count(*) AS rows, count(*) FILTER (WHERE rowkey IS NULL) AS null_keys,
+       count(DISTINCT rowkey) AS distinct_keys
+FROM x GROUP BY reference_day, cod_segmentacao_im
+"""
+
+
+def feed_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reference day and segment code: rows, rows without a key, distinct keys.
+
+    A check of the monthly snapshot before a load: a missing or thin month, a
+    segment that vanished, or a jump in unusable keys shows here.  Reference
+    dates that are neither ``yyyy-MM-dd`` nor ``yyyyMMdd`` group under a null
+    day.  Distinct keys are counted in two aggregation steps with partial
+    phases, so one dominant key does not land whole on one task.
+    """
+    rows = with_composite_key(feed(spark, tables_dir)).select(
+        reference_day(F.col("dat_reference")).alias("reference_day"), "cod_segmentacao_im", ROWKEY
+    )
+    per_key = rows.groupBy("reference_day", "cod_segmentacao_im", ROWKEY).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.groupBy("reference_day", "cod_segmentacao_im").agg(
+        F.sum("_n").alias("rows"),
+        F.sum(F.when(F.col(ROWKEY).isNull(), F.col("_n")).otherwise(0)).alias("null_keys"),
+        F.count(ROWKEY).alias("distinct_keys"),
+    )
+
+
 def approx_distinct_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An estimate of the distinct non-null keys of the whole feed (HyperLogLog++).
 
