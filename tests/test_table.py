@@ -201,3 +201,14 @@ def test_failed_purge_leaves_table_readable(spark, workdir):
     with pytest.raises(Exception):
         run_load(broken, table, LoadOptions(load_ts=T2, mode="purge", as_of=dt.date(2024, 7, 31), days=1, preview=0))
     assert (contents(table), table.generations()) == before
+
+
+def test_scan_prunes_ranges_and_keeps_bounds(spark, workdir):
+    table = CellTable.create(spark, os.path.join(workdir, "t"), ["C", "F"])
+    keys = [f"{c}{i}" for c in "ABCDEFGH" for i in range(3)]
+    run_load(spark.createDataFrame([(k, "v") for k in keys], "rowkey string, a string"), table, LoadOptions(load_ts=T1, method="rows"))
+    got = sorted(r["rowkey"] for r in table.scan("B1", "D1").collect())
+    assert got == ["B1", "B2", "C0", "C1", "C2", "D0"]
+    plan = table.scan("D0", "E9")._jdf.queryExecution().executedPlan().toString()
+    assert "range_id" in plan and "PartitionFilters" in plan
+    assert table.qualifiers() == ["a"]
