@@ -17,6 +17,7 @@ from cellar.operators.compare import change_set, new_keys, reconcile, stale_keys
 from cellar.operators.keys import (
     ambiguous_row_keys,
     check_row_keys,
+    composite_row_key,
     dedup_by_row_key,
     duplicate_key_report,
     preview_rows,
@@ -45,6 +46,7 @@ __all__ = [
     "cells_to_rows",
     "change_set",
     "check_row_keys",
+    "composite_row_key",
     "choose_split_points",
     "current_cells",
     "date_stamps",

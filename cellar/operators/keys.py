@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellar.functions.keys import first_null_name, separator_count
+from cellar.functions.keys import composite_key, first_null_name, separator_count
 from cellar.functions.text import as_text
 from cellar.schema import KEY_PARTS, KEY_SEPARATOR, ROWKEY, utf8_sorted
 
@@ -24,6 +24,14 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def composite_row_key(df: DataFrame, parts: Sequence[str] = KEY_PARTS, sep: str = KEY_SEPARATOR, key: str = ROWKEY) -> DataFrame:
+    """``df`` with ``key`` set to its ``parts`` joined by ``sep``, exactly as stored.
+
+    A null part makes the key null; nothing is trimmed, changed or escaped.
+    """
+    return df.withColumn(key, composite_key(parts, sep))
+
+
 def check_row_keys(df: DataFrame, key: str = ROWKEY) -> DataFrame:
     """One row: ``total_rows``, ``null_keys``, ``empty_keys`` and ``valid_keys``.
 

@@ -2,7 +2,7 @@
 
 Two forms are supported:
 
-* :func:`csv_file_source` reads CSV files with a header, every column a string,
+* :func:`csv_source` reads CSV files with a header, every column a string,
   through Spark's own CSV reader.
 * :func:`parse_csv_lines` parses exports that arrive as a table of lines
   ``(file_name, line_no, line)``.  Each file's header (line 1) names its
@@ -29,7 +29,7 @@ _NEXT_FIELD = f",({_FIELD})"
 _QUOTED_SPAN = '"[^"]*+"'
 
 
-def csv_file_source(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def csv_source(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """CSV files with a header line, every column a string, quoted line breaks allowed."""
     return (
         spark.read.option("header", True)

@@ -2,7 +2,7 @@ import csv
 import io
 import os
 
-from cellar.sources.csv import csv_file_source, land_csv_lines, parse_csv_lines
+from cellar.sources.csv import csv_source, land_csv_lines, parse_csv_lines
 from cellar.schema import FEED_COLUMNS
 
 LINES = "file_name string, line_no long, line string"
@@ -81,7 +81,7 @@ def test_csv_files_round_trip(spark, workdir):
         w.writerow(["k", "v"])
         w.writerow(["1", 'a "b", c'])
         w.writerow(["2", "x\ny"])
-    got = sorted(tuple(r) for r in csv_file_source(spark, path).collect())
+    got = sorted(tuple(r) for r in csv_source(spark, path).collect())
     assert got == [("1", 'a "b", c'), ("2", "x\ny")]
 
 

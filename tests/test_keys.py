@@ -110,3 +110,8 @@ def test_profile_columns(spark):
     df = spark.createDataFrame([("a", " \t"), ("a", None), ("é", ""), (None, "x\n")], "c1 string, c2 string")
     got = {r["column_name"]: tuple(r)[1:] for r in keys.profile_columns(df).collect()}
     assert got == {"c1": (4, 1, 0, 2, 1), "c2": (4, 1, 2, 3, 2)}
+
+
+def test_composite_row_key_operator(spark):
+    df = spark.createDataFrame([("a", "b"), ("a", None)], "x string, y string")
+    assert [r["k"] for r in keys.composite_row_key(df, ["x", "y"], "#", "k").collect()] == ["a#b", None]
