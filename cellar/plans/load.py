@@ -36,7 +36,7 @@ from cellar.operators.cells import rows_to_cells
 from cellar.operators.keys import dedup_by_row_key
 from cellar.operators.retention import purge_expired_rows, validate_days
 from cellar.schema import CELL_COLUMNS, DEFAULT_FAMILY, ROWKEY
-from cellar.sinks.table import CellTable, read_sorted_cells
+from cellar.sinks.table import CellTable, read_sorted_cells, spread_by_key
 
 log = logging.getLogger("cellar.load")
 
@@ -171,12 +171,20 @@ def _written_counts(spark, staged: str, opts: LoadOptions) -> tuple[int, int]:
     return int(row["cells"]), int(row["keys"] or 0)
 
 
-def source_cells(source: DataFrame, opts: LoadOptions) -> DataFrame:
-    """The cells a load writes for ``source``, after the key filter and dedup."""
+def source_cells(source: DataFrame, opts: LoadOptions, spread: bool = False) -> DataFrame:
+    """The cells a load writes for ``source``, after the key filter and dedup.
+
+    With ``spread`` the deduplicated rows are range-partitioned by key before
+    they are unpivoted: each key is unique by then, so the partitions are
+    balanced, each holds whole rows of a contiguous key interval, and the
+    shuffle moves rows rather than the several times larger cells.
+    """
     key = opts.key
     k = F.col(f"`{key}`")
     good = source.where(k.isNotNull() & (k != ""))
     rows = dedup_by_row_key(good, key, opts.order_by)
+    if spread:
+        rows = spread_by_key(rows, [key], opts.num_partitions)
     return rows_to_cells(rows, key, opts.family, opts.load_ts, opts.key_as_cell, opts.nulls)
 
 
@@ -208,14 +216,11 @@ def run_load(source: DataFrame, table: CellTable, options: LoadOptions | None =
         log.warning("set aside %d rows with a null key and %d with an empty key", nulls, empties)
 
     t1 = time.monotonic()
-    cells = source_cells(source, opts)
-    if opts.mode == "append":
-        staged = table.stage(cells, opts.num_partitions)
-        kind = "append"
-    elif opts.mode == "truncate":
-        staged = table.stage(cells, opts.num_partitions)
-        kind = "snapshot"
+    if opts.mode in ("append", "truncate"):
+        staged = table.stage(source_cells(source, opts, spread=True), opts.num_partitions, spread=False)
+        kind = "append" if opts.mode == "append" else "snapshot"
     else:
+        cells = source_cells(source, opts)
         # The kept rows' current cells and the incoming cells form the new
         # base together; a cell in both is resolved when the table is read,
         # which spares a second resolution shuffle here.

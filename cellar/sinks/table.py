@@ -43,22 +43,36 @@ META = "_table.json"
 STAGING = "_staging"
 
 
-def write_sorted_cells(cells: DataFrame, path: str, splits: Sequence[str], n: int | None = None, mode: str = "errorifexists") -> None:
+def spread_by_key(df: DataFrame, columns: Sequence[str], n: int | None = None) -> DataFrame:
+    """Range-partition ``df`` on ``columns``: each task gets a contiguous key interval.
+
+    Without ``n`` the number of tasks is left to adaptive execution, which
+    sizes them from the data.
+    """
+    return df.repartitionByRange(n, *columns) if n else df.repartitionByRange(*columns)
+
+
+def write_sorted_cells(
+    cells: DataFrame,
+    path: str,
+    splits: Sequence[str],
+    n: int | None = None,
+    mode: str = "errorifexists",
+    spread: bool = True,
+) -> None:
     """Write cells sorted by key into folders per key range.
 
     Range partitioning on ``(rowkey, family, qualifier)`` gives each task a
     contiguous key interval (no task holds a whole hot key's history, and files
     of one range never overlap); the sort inside each task starts with
-    ``range_id`` so Spark's partitioned writer needs no extra sort.  Without
-    ``n`` the number of write tasks is left to adaptive execution, which sizes
-    them from the data.
+    ``range_id`` so Spark's partitioned writer needs no extra sort.  With
+    ``spread=False`` the caller has already range-partitioned the data by key
+    (for instance as rows, before unpivoting them, which moves fewer bytes).
     """
     keyed = cells.select(*CELL_COLUMNS).withColumn(RANGE_ID, range_id_column(F.col(ROWKEY), splits))
-    spread = (
-        keyed.repartitionByRange(n, ROWKEY, FAMILY, QUALIFIER) if n else keyed.repartitionByRange(ROWKEY, FAMILY, QUALIFIER)
-    )
+    spread_cells = spread_by_key(keyed, [ROWKEY, FAMILY, QUALIFIER], n) if spread else keyed
     (
-        spread.sortWithinPartitions(RANGE_ID, ROWKEY, FAMILY, QUALIFIER)
+        spread_cells.sortWithinPartitions(RANGE_ID, ROWKEY, FAMILY, QUALIFIER)
         .write.mode(mode)
         .partitionBy(RANGE_ID)
         .parquet(path)
@@ -190,10 +204,13 @@ class CellTable:
         return cells_to_rows(self.versions(), qualifiers, family)
 
     # -- writing --------------------------------------------------------
-    def stage(self, cells: DataFrame, n: int | None = None) -> str:
-        """Write ``cells`` into a fresh staging folder; returns its path."""
+    def stage(self, cells: DataFrame, n: int | None = None, spread: bool = True) -> str:
+        """Write ``cells`` into a fresh staging folder; returns its path.
+
+        ``spread=False`` when ``cells`` are already range-partitioned by key.
+        """
         staging = f"{self.path}/{STAGING}/{uuid.uuid4().hex}"
-        write_sorted_cells(cells, staging, self.splits(), n)
+        write_sorted_cells(cells, staging, self.splits(), n, spread=spread)
         return staging
 
     def publish(self, staging: str, kind: str, tag: str | None = None) -> str:

@@ -212,3 +212,20 @@ def test_scan_prunes_ranges_and_keeps_bounds(spark, workdir):
     plan = table.scan("D0", "E9")._jdf.queryExecution().executedPlan().toString()
     assert "range_id" in plan and "PartitionFilters" in plan
     assert table.qualifiers() == ["a"]
+
+
+def test_loaded_files_are_sorted_and_disjoint(spark, workdir):
+    table = CellTable.create(spark, os.path.join(workdir, "t"), ["C", "F"])
+    keys = [f"{c}{i:03d}" for c in "ABCDEFGH" for i in range(50)]
+    src = spark.createDataFrame([(k, "x", "y") for k in keys], "rowkey string, a string, b string").repartition(7)
+    run_load(src, table, LoadOptions(load_ts=T1, num_partitions=5))
+    spans = {}
+    for f in glob.glob(os.path.join(table.visible()[-1], "range_id=*", "*.parquet")):
+        order = [(r["rowkey"], r["family"], r["qualifier"]) for r in pq.read_table(f).to_pylist()]
+        assert order == sorted(order)
+        spans.setdefault(os.path.basename(os.path.dirname(f)), []).append((order[0][0], order[-1][0]))
+    assert sorted(spans) == ["range_id=0", "range_id=1", "range_id=2"]
+    for ranges in spans.values():
+        ranges.sort()
+        for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+            assert hi < lo
