@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -150,7 +151,9 @@ def check_keys(source: DataFrame, key: str, quarantine_path: str | None = None)
     if quarantine_path is None:
         row = source.agg(*_key_counts(key)).first()
         return int(row["rows"]), int(row["null_keys"]), int(row["empty_keys"])
-    seen = Observation("key_check")
+    # Observations are matched to their query by name; a unique name keeps
+    # loads running side by side in one session apart.
+    seen = Observation(f"key_check_{uuid.uuid4().hex}")
     source.observe(seen, *_key_counts(key)).where(~_usable(key)).write.mode("errorifexists").parquet(quarantine_path)
     row = seen.get
     return int(row["rows"]), int(row["null_keys"]), int(row["empty_keys"])
