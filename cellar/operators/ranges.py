@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.schema import ROWKEY
+from cellar.session import ensure_checkpoint_dir
 
 # A table has one split per key range boundary; splits are read to the driver
 # to build the range expression, so their number is bounded.
@@ -84,6 +85,7 @@ def choose_split_points(keys: DataFrame, ranges: int = 5, key: str = ROWKEY, par
     all keys in one task.
     """
     spark = keys.sparkSession
+    ensure_checkpoint_dir(spark)
     n_parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = keys.where(F.col(key).isNotNull()).select(F.col(key).alias("k")).distinct()
     placed = distinct.repartitionByRange(n_parts, "k").select("k", F.spark_partition_id().alias("part")).checkpoint()

@@ -46,27 +46,33 @@ def _is_local(spark: SparkSession) -> bool:
 def work_root(spark: SparkSession) -> str:
     """The shared work folder: ``spark.checkpoint.dir`` of the session.
 
-    A local session without the setting gets a fresh temporary folder (and it
-    becomes the session's checkpoint folder); a cluster session without it is
-    refused, since a machine-local folder is not visible to executors.
+    Without the setting, a checkpoint folder set on the SparkContext is used.
+    A local session with neither gets a fresh temporary folder, which becomes
+    its checkpoint folder (``spark.checkpoint.dir`` itself cannot change once
+    the session runs); a cluster session with neither is refused, since a
+    machine-local folder is not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job's tables")
-        root = tempfile.mkdtemp(prefix="cellar-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job's tables")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cellar-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, from the session's own setting when present."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_root(spark))
+    if spark.sparkContext.getCheckpointDir():
+        return
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+    else:
+        work_root(spark)
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
