@@ -28,6 +28,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -60,7 +61,10 @@ class LoadOptions:
     ``days`` set the purge cutoff (23:59:59 on the day ``days`` before
     ``as_of``).  ``null_policy`` defaults to ``empty`` for the bulk method and
     ``skip`` for the row method.  ``num_partitions`` is the number of write
-    tasks (default: the session's shuffle partitions)."""
+    tasks (default: sized by adaptive execution).  ``persist_source`` keeps
+    the source (memory, then local disk) between the key check and the write,
+    for a source that is costly to compute or not deterministic; a plain table
+    scan is cheaper to read twice."""
 
     mode: str = "append"
     method: str = "bulk"
@@ -75,6 +79,7 @@ class LoadOptions:
     strict_keys: bool = False
     quarantine_path: str | None = None
     preview: int = 10
+    persist_source: bool = False
 
     def validate(self) -> "LoadOptions":
         mode = (self.mode or "").lower()
@@ -196,9 +201,19 @@ def run_load(source: DataFrame, table: CellTable, options: LoadOptions | None =
     opts = (options or LoadOptions(**kwargs)).validate()
     if opts.load_ts is None:
         opts.load_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    source = _keyed_source(source, opts.key)
+    if not opts.persist_source:
+        return _load(source, table, opts)
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _load(source, table, opts)
+    finally:
+        source.unpersist()
+
+
+def _load(source: DataFrame, table: CellTable, opts: LoadOptions) -> LoadReport:
     report = LoadReport()
     t0 = time.monotonic()
-    source = _keyed_source(source, opts.key)
 
     quarantine = None if opts.strict_keys else opts.quarantine_path
     rows, nulls, empties = check_keys(source, opts.key, quarantine)

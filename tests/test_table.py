@@ -214,6 +214,18 @@ def test_scan_prunes_ranges_and_keeps_bounds(spark, workdir):
     assert table.qualifiers() == ["a"]
 
 
+def test_persisted_source_is_checked_and_written_alike(spark, workdir):
+    table = CellTable.create(spark, os.path.join(workdir, "t"), [])
+    # Keys that change on every evaluation unless the source is kept.
+    src = spark.range(400).select(
+        F.when(F.rand() < 0.5, F.lit(None)).otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("rowkey"),
+        F.lit("v").alias("a"),
+    )
+    report = run_load(src, table, LoadOptions(load_ts=T1, persist_source=True))
+    assert report.null_keys + report.loaded_rows == 400
+    assert table.current().where("qualifier = 'rowkey'").count() == report.loaded_rows
+
+
 def test_loaded_files_are_sorted_and_disjoint(spark, workdir):
     table = CellTable.create(spark, os.path.join(workdir, "t"), ["C", "F"])
     keys = [f"{c}{i:03d}" for c in "ABCDEFGH" for i in range(50)]
