@@ -22,7 +22,7 @@ from cellar.operators.ranges import repartition_sorted as spread_sorted
 from cellar.operators.reports import hot_values
 from cellar.schema import FEED_COLUMNS, KEY_PARTS, QUALIFIERS, ROWKEY
 from cellar.session import new_work_path
-from cellar.sinks.table import read_sorted_cells, write_sorted_cells
+from cellar.sinks.table import read_sorted_cells, spread_by_key, write_sorted_cells
 from cellar.sources.csv import parse_csv_lines
 from cellar.sources.feed import segment_extract as extract
 from cellar.sources.feed import with_composite_key
@@ -325,10 +325,16 @@ REPARTITION_SORTED_SQL = DEDUP_BY_ROW_KEY_SQL
 
 
 def bulk_write_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the bulk cells as a fresh sorted, range-partitioned export; read it back."""
+    """Write the bulk cells as a fresh sorted, range-partitioned export; read it back.
+
+    The deduplicated rows (one per key) are range-partitioned by key before
+    they are unpivoted, so the shuffle moves rows rather than cells.
+    """
     splits = collect_splits(read_table(spark, tables_dir, "key_splits"))
     path = new_work_path(spark, "export")
-    write_sorted_cells(bulk_cells(spark, tables_dir), path, splits, mode="errorifexists")
+    rows = spread_by_key(deduped_rows(spark, tables_dir), [ROWKEY])
+    cells = cell_ops.rows_to_cells(rows, ROWKEY, "d", LOAD_TS, key_as_cell=True, null_policy="empty")
+    write_sorted_cells(cells, path, splits, mode="errorifexists", spread=False)
     return read_sorted_cells(spark, path)
 
 
