@@ -8,7 +8,7 @@ compacted and read back as rows.  Every step is a DataFrame transformation, so
 the work is planned by Catalyst and spread over the cluster.
 """
 
-from cellar.plans.load import LoadOptions, LoadReport, run_load
+from cellar.plans.load import LoadOptions, LoadReport, load_sql, run_load
 from cellar.sinks.table import CellTable
 
-__all__ = ["CellTable", "LoadOptions", "LoadReport", "run_load"]
+__all__ = ["CellTable", "LoadOptions", "LoadReport", "load_sql", "run_load"]

@@ -26,10 +26,11 @@ import datetime as dt
 import logging
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.text import as_text
@@ -39,6 +40,7 @@ from cellar.operators.keys import dedup_by_row_key
 from cellar.operators.retention import purge_expired_rows, validate_days
 from cellar.schema import CELL_COLUMNS, DEFAULT_FAMILY, ROWKEY
 from cellar.sinks.table import CellTable, read_sorted_cells, spread_by_key
+from cellar.sources.tables import sql_source
 
 log = logging.getLogger("cellar.load")
 
@@ -260,3 +262,14 @@ def _load(source: DataFrame, table: CellTable, opts: LoadOptions) -> LoadReport:
         report.seconds["total"],
     )
     return report
+
+
+def load_sql(spark: SparkSession, sql: str, target: str, splits: Sequence[str] = (), **options) -> LoadReport:
+    """Run ``sql`` and load its result into the cell table at ``target``.
+
+    The table is created with ``splits`` when it does not exist yet; an
+    existing table keeps its own key ranges.  ``options`` are those of
+    :class:`LoadOptions` (``mode``, ``method``, ``key``, ``family``, ...).
+    """
+    table = CellTable.open(spark, target) if CellTable.exists(spark, target) else CellTable.create(spark, target, splits)
+    return run_load(sql_source(spark, sql), table, LoadOptions(**options))

@@ -72,6 +72,19 @@ def test_bulk_write_cells_reads_back(spark, workdir):
         bulk_write_cells(incoming(spark), path, ["k2"])
 
 
+def test_load_sql_creates_then_reuses_the_table(spark, workdir):
+    from cellar import load_sql
+
+    spark.createDataFrame([("k1", "a"), ("k2", "b")], "id string, v string").createOrReplaceTempView("load_sql_src")
+    target = os.path.join(workdir, "t")
+    first = load_sql(spark, "select id as rowkey, v from load_sql_src", target, ["k2"], load_ts=OLD)
+    assert (first.source_rows, first.loaded_rows, first.cells_written) == (2, 2, 4)
+    load_sql(spark, "select id as rowkey, upper(v) as v from load_sql_src where id = 'k2'", target, ["zzz"], load_ts=T1, method="rows")
+    table = CellTable.open(spark, target)
+    assert table.splits() == ["k2"]
+    assert cells_of(table.current().where("qualifier = 'v'")) == [("k1", "d", "v", "a"), ("k2", "d", "v", "B")]
+
+
 def test_write_keyed_rows_is_the_row_method(spark, workdir):
     table = CellTable.create(spark, os.path.join(workdir, "t"), [])
     src = spark.createDataFrame([("k1", "x", None)], "rowkey string, a string, b string")
