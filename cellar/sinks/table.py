@@ -240,6 +240,34 @@ class CellTable:
         """Rewrite the table with its current cells only, as a snapshot."""
         return self.replace(self.current(), n, tag=tag, unique=True)
 
+    def generation_stats(self) -> DataFrame:
+        """Per visible generation: kind, cells, distinct keys and time span.
+
+        One scan of the visible folders keeps the generation partition
+        column; cells and keys are counted in two aggregation steps with
+        partial phases.  An adopted base shows as generation ``adopted``.
+        The numbers tell when the appends on top of a base call for
+        compaction.
+        """
+        parts: list[DataFrame] = []
+        adopted = self.meta().get("base")
+        if adopted and not any(g[1] in REPLACING for g in self.generations()):
+            parts.append(self.spark.read.schema(CELL_SCHEMA).parquet(adopted).select(F.lit("adopted").alias(GENERATION), ROWKEY, "ts"))
+        paths = self.visible()
+        if paths:
+            schema = T.StructType(CELL_SCHEMA.fields + [T.StructField(GENERATION, T.StringType()), T.StructField(RANGE_ID, T.IntegerType())])
+            parts.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(GENERATION, ROWKEY, "ts"))
+        if not parts:
+            return self.spark.createDataFrame([], "generation string, kind string, cells long, keys long, first_ts timestamp_ntz, last_ts timestamp_ntz")
+        cells = parts[0]
+        for p in parts[1:]:
+            cells = cells.unionByName(p)
+        per_key = cells.groupBy(GENERATION, ROWKEY).agg(F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
+        kind = F.coalesce(F.nullif(F.regexp_extract(GENERATION, "-(base|snapshot|append)", 1), F.lit("")), F.lit("adopted"))
+        return per_key.groupBy(GENERATION).agg(
+            F.sum("_n").alias("cells"), F.count(F.lit(1)).alias("keys"), F.min("_lo").alias("first_ts"), F.max("_hi").alias("last_ts")
+        ).select(GENERATION, kind.alias("kind"), "cells", "keys", "first_ts", "last_ts")
+
     def qualifiers(self, family: str = DEFAULT_FAMILY) -> list[str]:
         """Qualifier names present in ``family`` (a small distinct list)."""
         rows = self.versions().where(F.col(FAMILY) == family).select(QUALIFIER).distinct().collect()

@@ -214,6 +214,17 @@ def test_scan_prunes_ranges_and_keeps_bounds(spark, workdir):
     assert table.qualifiers() == ["a"]
 
 
+def test_generation_stats(spark, workdir):
+    base = os.path.join(workdir, "base")
+    spark.createDataFrame([("k1", "d", "a", "old", T1), ("k1", "d", "b", "x", T1)], "rowkey string, family string, qualifier string, value string, ts timestamp_ntz").write.parquet(base)
+    table = CellTable.create(spark, os.path.join(workdir, "t"), ["k2"], base=base)
+    run_load(later(spark), table, LoadOptions(load_ts=T2, method="rows"))
+    got = sorted((r["kind"], r["cells"], r["keys"], r["first_ts"], r["last_ts"]) for r in table.generation_stats().collect())
+    assert got == [("adopted", 2, 1, T1, T1), ("append", 3, 2, T2, T2)]
+    table.compact()
+    assert [(r["kind"], r["cells"], r["keys"]) for r in table.generation_stats().collect()] == [("snapshot", 4, 2)]
+
+
 def test_persisted_source_is_checked_and_written_alike(spark, workdir):
     table = CellTable.create(spark, os.path.join(workdir, "t"), [])
     # Keys that change on every evaluation unless the source is kept.
