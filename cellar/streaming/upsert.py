@@ -18,7 +18,6 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,16 +61,9 @@ def upsert_batch(
 
 
 def _append_batch(batch, batch_id, table, quarantine_path, segment, family, tag) -> None:
-    # The batch feeds two writes (quarantine and cells); it is kept for both
-    # rather than read from the source twice.
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_batch(batch, batch_id, table, quarantine_path, segment, family, tag)
-    finally:
-        batch.unpersist()
-
-
-def _write_batch(batch, batch_id, table, quarantine_path, segment, family, tag) -> None:
+    # The batch feeds two writes (quarantine and cells).  A micro-batch is
+    # replayable, and reading its files twice (only the columns each write
+    # needs) costs less than caching the whole batch first.
     rows = feed_rows_with_day(batch, segment)
     bad = F.col(ROWKEY).isNull() | F.col("_day").isNull()
     if quarantine_path:
