@@ -112,6 +112,18 @@ def test_profile_columns(spark):
     assert got == {"c1": (4, 1, 0, 2, 1), "c2": (4, 1, 2, 3, 2)}
 
 
+def test_dedup_order_by_comes_first(spark):
+    df = spark.createDataFrame([("k", "a", "9"), ("k", "b", "1"), ("k", "c", None)], "rowkey string, a string, b string")
+    assert tuple(keys.dedup_by_row_key(df, order_by=("b",)).first()) == ("k", "b", "1")
+    assert tuple(keys.dedup_by_row_key(df).first()) == ("k", "a", "9")
+
+
+def test_dedup_compares_other_types_as_text(spark):
+    df = spark.createDataFrame([("k", 10, 1.5), ("k", 9, 2.5)], "rowkey string, n int, x double")
+    # As text '10' sorts before '9'; the values come back in their own types.
+    assert tuple(keys.dedup_by_row_key(df).first()) == ("k", 10, 1.5)
+
+
 def test_composite_row_key_operator(spark):
     df = spark.createDataFrame([("a", "b"), ("a", None)], "x string, y string")
     assert [r["k"] for r in keys.composite_row_key(df, ["x", "y"], "#", "k").collect()] == ["a#b", None]
