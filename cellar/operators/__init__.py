@@ -33,7 +33,15 @@ from cellar.operators.ranges import (
     rows_per_key_range,
 )
 from cellar.operators.modes import load_append, load_purge, load_truncate
-from cellar.operators.reports import blank_rows, date_stamps, hot_row_keys, hot_values, load_churn, qualifier_coverage
+from cellar.operators.reports import (
+    blank_rows,
+    date_stamps,
+    hot_row_keys,
+    hot_values,
+    load_churn,
+    qualifier_coverage,
+    with_date_stamps,
+)
 from cellar.operators.retention import expired_row_keys, purge_dry_run, purge_expired_rows
 from cellar.operators.rows import filter_rows, map_columns, project_rename
 
@@ -82,4 +90,5 @@ __all__ = [
     "snapshot_as_of",
     "source_row_count",
     "stale_keys",
+    "with_date_stamps",
 ]

@@ -52,10 +52,15 @@ def blank_rows(current: DataFrame, family: str = DEFAULT_FAMILY, key_qualifier:
     )
 
 
+def with_date_stamps(df: DataFrame, ts: str = TS) -> DataFrame:
+    """``df`` with ``day_stamp`` (``yyyyMMdd``) and ``month_stamp`` (``yyyyMM``) of ``ts``."""
+    return df.withColumn("day_stamp", day_stamp(F.col(ts))).withColumn("month_stamp", month_stamp(F.col(ts)))
+
+
 def date_stamps(versions: DataFrame) -> DataFrame:
     """Per load time: its day and month stamps and the number of stored versions."""
     per_ts = versions.groupBy(TS).agg(F.count(F.lit(1)).alias("cells"))
-    return per_ts.select(TS, day_stamp(F.col(TS)).alias("day_stamp"), month_stamp(F.col(TS)).alias("month_stamp"), "cells")
+    return with_date_stamps(per_ts).select(TS, "day_stamp", "month_stamp", "cells")
 
 
 def load_churn(versions: DataFrame) -> DataFrame:

@@ -41,6 +41,12 @@ def test_date_stamps_use_calendar_year(spark):
     assert got[D3] == ("20241230", "202412", 2) and got[D1] == ("20240101", "202401", 4)
 
 
+def test_rows_get_date_stamps(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 12, 30, 23, 59),), (None,)], "t timestamp_ntz")
+    got = [(r["day_stamp"], r["month_stamp"]) for r in reports.with_date_stamps(df, "t").collect()]
+    assert got == [("20241230", "202412"), (None, None)]
+
+
 def test_load_churn(spark):
     got = {r["ts"]: tuple(r)[1:] for r in reports.load_churn(store(spark)).collect()}
     assert got[D1] == (4, 4, 0, 0, 3)
