@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellar.functions.time import retention_cutoff, to_column
@@ -41,13 +41,14 @@ def expired_row_keys(versions: DataFrame, cutoff) -> DataFrame:
 def purge_expired_rows(versions: DataFrame, cutoff) -> DataFrame:
     """Current cells of every key that :func:`expired_row_keys` does not return.
 
-    The current cells are resolved once; a window over each key's current cells
-    (bounded by the number of qualifiers, however many versions the key has)
-    decides whether the key survives, so no anti join re-reads the table.
+    The expired keys come from :func:`expired_row_keys` (a hash aggregate of
+    ``max(ts)`` per cell that never reads the values), and a left anti join
+    drops their rows from the current cells.  Unlike a window per key, the
+    join never needs a whole key in one task: adaptive execution broadcasts
+    the key set when it is small and otherwise splits the partitions of a
+    very wide row.
     """
-    current = current_cells(versions)
-    old = F.max((F.col(TS) < to_column(cutoff)).cast("int")).over(Window.partitionBy(ROWKEY))
-    return current.withColumn("_old", old).where(F.col("_old") == 0).select(*CELL_COLUMNS)
+    return current_cells(versions).join(expired_row_keys(versions, cutoff), ROWKEY, "left_anti").select(*CELL_COLUMNS)
 
 
 def purge_dry_run(versions: DataFrame, as_of, days_list: Sequence[int]) -> DataFrame:

@@ -55,6 +55,20 @@ def test_current_cells_of_hot_key(spark, hot_source):
     assert (row["value"], row["ts"]) == ("96", T0 + dt.timedelta(minutes=12))
 
 
+def test_purge_of_a_very_wide_row_needs_no_window(spark, hot_source):
+    # The hot key has ten thousand qualifiers: a row as wide as a third of the table.
+    versions = hot_source.select(
+        "rowkey", F.lit("d").alias("family"), F.concat(F.lit("q"), F.monotonically_increasing_id().cast("string")).alias("qualifier"),
+        F.col("a").alias("value"), F.when(F.col("b") == "0", F.lit(T0)).otherwise(F.lit(dt.datetime(2024, 3, 1))).cast("timestamp_ntz").alias("ts"),
+    )
+    kept = retention.purge_expired_rows(versions, retention_cutoff(dt.date(2024, 2, 1), F.lit(0)))
+    plan = executed(kept)
+    assert "Window" not in plan and "Join" in plan
+    assert kept.where("rowkey = 'HOT'").count() == 0
+    old_keys = {r[0] for r in versions.where(F.col("ts") == F.lit(T0)).select("rowkey").distinct().collect()}
+    assert kept.count() == versions.where(~F.col("rowkey").isin(list(old_keys))).count()
+
+
 def test_expired_keys_and_hot_key_report(spark, hot_source):
     versions = hot_source.select("rowkey", F.lit("d").alias("family"), F.col("b").alias("qualifier"), F.col("a").alias("value"), F.lit(T0).cast("timestamp_ntz").alias("ts"))
     expired = retention.expired_row_keys(versions, retention_cutoff(dt.date(2024, 2, 1), F.lit(1)))
