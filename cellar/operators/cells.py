@@ -136,17 +136,36 @@ def snapshot_as_of(versions: DataFrame, as_of) -> DataFrame:
     return current_cells(versions.where(F.col(TS) <= to_column(as_of)))
 
 
+_DAY = "_day"
+
+
+def day_buckets(versions: DataFrame) -> DataFrame:
+    """Distinct versions with ``_day``, the calendar day of their ``ts``.
+
+    Versions are ordered by ``ts`` first, so a cell's days order its versions
+    too.  Work that must see a cell's versions in order is split by day: a
+    cell rewritten by many loads spreads over many tasks instead of one.
+    """
+    day = F.coalesce(F.to_date(F.col(TS)), F.lit("0001-01-01").cast("date"))
+    return versions.select(*CELL_COLUMNS).distinct().withColumn(_DAY, day)
+
+
 def cell_version_history(versions: DataFrame) -> DataFrame:
     """Every distinct version of each cell, newest first, numbered from 1.
 
-    The window is partitioned by the cell, so a partition holds only that
-    cell's versions, never a whole key.
+    Versions are numbered inside each (cell, day); a day's offset is the
+    number of the cell's versions on later days, from a per-day count table
+    whose window per cell holds one row per day.  No step needs all versions
+    of a cell in one task.
     """
-    w = Window.partitionBy(*CELL_KEY).orderBy(F.col(TS).desc(), F.col(VALUE).desc())
-    return (
-        versions.select(*CELL_COLUMNS)
-        .distinct()
-        .select(ROWKEY, FAMILY, QUALIFIER, F.row_number().over(w).cast("int").alias("version"), VALUE, TS)
+    dated = day_buckets(versions)
+    per_day = dated.groupBy(*CELL_KEY, _DAY).agg(F.count(F.lit(1)).alias("_n"))
+    later = Window.partitionBy(*CELL_KEY).orderBy(F.col(_DAY).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*CELL_KEY, _DAY, F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*CELL_KEY, _DAY).orderBy(F.col(TS).desc(), F.col(VALUE).desc())
+    numbered = dated.withColumn("_rn", F.row_number().over(within))
+    return numbered.join(offsets, [*CELL_KEY, _DAY]).select(
+        ROWKEY, FAMILY, QUALIFIER, (F.col("_rn") + F.col("_offset")).cast("int").alias("version"), VALUE, TS
     )
 
 

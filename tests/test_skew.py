@@ -69,6 +69,19 @@ def test_purge_of_a_very_wide_row_needs_no_window(spark, hot_source):
     assert kept.count() == versions.where(~F.col("rowkey").isin(list(old_keys))).count()
 
 
+def test_version_history_of_a_hot_cell(spark):
+    # One cell rewritten 3000 times over 300 days, several loads a day, some tied in time.
+    rows = [("HOT", "d", "a", f"v{i % 7}", T0 + dt.timedelta(days=i // 10, hours=(i % 10) // 2)) for i in range(3000)]
+    rows += [("k", "d", "a", "x", T0), ("k", "d", "a", "y", T0), ("k", "d", "a", "y", T0)]
+    versions = spark.createDataFrame(rows, "rowkey string, family string, qualifier string, value string, ts timestamp_ntz")
+    out = cells.cell_version_history(versions)
+    got = {(r["rowkey"], r["version"]): (r["value"], r["ts"]) for r in out.collect()}
+    for key in ("HOT", "k"):
+        distinct = sorted({(ts, v) for k, _, _, v, ts in rows if k == key}, reverse=True)
+        assert [got[(key, i + 1)] for i in range(len(distinct))] == [(v, ts) for ts, v in distinct]
+        assert (key, len(distinct) + 1) not in got
+
+
 def test_expired_keys_and_hot_key_report(spark, hot_source):
     versions = hot_source.select("rowkey", F.lit("d").alias("family"), F.col("b").alias("qualifier"), F.col("a").alias("value"), F.lit(T0).cast("timestamp_ntz").alias("ts"))
     expired = retention.expired_row_keys(versions, retention_cutoff(dt.date(2024, 2, 1), F.lit(1)))
