@@ -136,7 +136,7 @@ def snapshot_as_of(versions: DataFrame, as_of) -> DataFrame:
     return current_cells(versions.where(F.col(TS) <= to_column(as_of)))
 
 
-_DAY = "_day"
+DAY_COLUMN = "_day"
 
 
 def day_buckets(versions: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def day_buckets(versions: DataFrame) -> DataFrame:
     cell rewritten by many loads spreads over many tasks instead of one.
     """
     day = F.coalesce(F.to_date(F.col(TS)), F.lit("0001-01-01").cast("date"))
-    return versions.select(*CELL_COLUMNS).distinct().withColumn(_DAY, day)
+    return versions.select(*CELL_COLUMNS).distinct().withColumn(DAY_COLUMN, day)
 
 
 def cell_version_history(versions: DataFrame) -> DataFrame:
@@ -159,12 +159,12 @@ def cell_version_history(versions: DataFrame) -> DataFrame:
     of a cell in one task.
     """
     dated = day_buckets(versions)
-    per_day = dated.groupBy(*CELL_KEY, _DAY).agg(F.count(F.lit(1)).alias("_n"))
-    later = Window.partitionBy(*CELL_KEY).orderBy(F.col(_DAY).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(*CELL_KEY, _DAY, F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*CELL_KEY, _DAY).orderBy(F.col(TS).desc(), F.col(VALUE).desc())
+    per_day = dated.groupBy(*CELL_KEY, DAY_COLUMN).agg(F.count(F.lit(1)).alias("_n"))
+    later = Window.partitionBy(*CELL_KEY).orderBy(F.col(DAY_COLUMN).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*CELL_KEY, DAY_COLUMN, F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*CELL_KEY, DAY_COLUMN).orderBy(F.col(TS).desc(), F.col(VALUE).desc())
     numbered = dated.withColumn("_rn", F.row_number().over(within))
-    return numbered.join(offsets, [*CELL_KEY, _DAY]).select(
+    return numbered.join(offsets, [*CELL_KEY, DAY_COLUMN]).select(
         ROWKEY, FAMILY, QUALIFIER, (F.col("_rn") + F.col("_offset")).cast("int").alias("version"), VALUE, TS
     )
 

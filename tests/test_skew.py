@@ -82,6 +82,22 @@ def test_version_history_of_a_hot_cell(spark):
         assert (key, len(distinct) + 1) not in got
 
 
+def test_load_churn_of_a_hot_cell(spark):
+    # One cell rewritten 2000 times over 200 days, values repeating now and then.
+    rows = [("HOT", "d", "a", f"v{(i // 3) % 5}", T0 + dt.timedelta(days=i // 10, hours=i % 10)) for i in range(2000)]
+    versions = spark.createDataFrame(rows, "rowkey string, family string, qualifier string, value string, ts timestamp_ntz")
+    got = {r["ts"]: (r["versions"], r["new_cells"], r["changed_cells"], r["unchanged_cells"]) for r in reports.load_churn(versions).collect()}
+    ordered = sorted({(ts, v) for *_, v, ts in rows})
+    want = {}
+    for i, (ts, v) in enumerate(ordered):
+        kind = 0 if i == 0 else (2 if ordered[i - 1][1] == v else 1)
+        counts = list(want.get(ts, (0, 0, 0, 0)))
+        counts[0] += 1
+        counts[kind + 1] += 1
+        want[ts] = tuple(counts)
+    assert got == want
+
+
 def test_expired_keys_and_hot_key_report(spark, hot_source):
     versions = hot_source.select("rowkey", F.lit("d").alias("family"), F.col("b").alias("qualifier"), F.col("a").alias("value"), F.lit(T0).cast("timestamp_ntz").alias("ts"))
     expired = retention.expired_row_keys(versions, retention_cutoff(dt.date(2024, 2, 1), F.lit(1)))
