@@ -124,6 +124,14 @@ def test_dedup_compares_other_types_as_text(spark):
     assert tuple(keys.dedup_by_row_key(df).first()) == ("k", 10, 1.5)
 
 
+def test_profile_columns_of_typed_source(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(1, 2.5, dt.date(2024, 1, 1), ["a"]), (1, None, None, []), (22, 2.5, dt.date(2024, 1, 2), None)], "i int, x double, d date, arr array<string>")
+    got = {r["column_name"]: tuple(r)[1:] for r in keys.profile_columns(df).collect()}
+    assert got == {"i": (3, 0, 0, 2, 2), "x": (3, 1, 0, 1, 3), "d": (3, 1, 0, 2, 10), "arr": (3, 1, 0, 2, 3)}
+
+
 def test_composite_row_key_operator(spark):
     df = spark.createDataFrame([("a", "b"), ("a", None)], "x string, y string")
     assert [r["k"] for r in keys.composite_row_key(df, ["x", "y"], "#", "k").collect()] == ["a#b", None]
