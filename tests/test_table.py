@@ -214,6 +214,23 @@ def test_scan_prunes_ranges_and_keeps_bounds(spark, workdir):
     assert table.qualifiers() == ["a"]
 
 
+def test_write_partitions_follow_the_estimated_size(spark, small):
+    from cellar.sinks.table import sized_partitions, spread_by_key
+
+    feed = spark.read.parquet(os.path.join(small, "segment_feed.parquet"))
+    assert sized_partitions(feed) is None
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
+    try:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+        n = sized_partitions(feed)
+        assert n is not None and n > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert spread_by_key(feed, ["num_ntc"]).rdd.getNumPartitions() == n
+        unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "a int")
+        assert sized_partitions(unknown) is None
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+
+
 def test_generation_stats(spark, workdir):
     base = os.path.join(workdir, "base")
     spark.createDataFrame([("k1", "d", "a", "old", T1), ("k1", "d", "b", "x", T1)], "rowkey string, family string, qualifier string, value string, ts timestamp_ntz").write.parquet(base)
