@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellar.llm.text import filled, let, runs, saved, small, word_array
+from cellar.llm.text import WORD, filled, folded, let, runs, saved, small, word_array
 
 #: Shared words that count as contamination.
 SPAN = 13
 #: Words of a hashed run.  Of SPAN - RUN + 1 neighbouring runs one is kept, so that each span of SPAN words holds one.
-RUN = 5
+RUN = 4
+#: Bits of a fingerprint that hold its place in the text; the others are its hash.
+PLACE = (1 << 31) - 1
 #: Fingerprints of the benchmark that may be broadcast (about 200 bytes each); with more, Spark shuffles both sides.
 BROADCAST_ROWS = 500_000
 
@@ -30,20 +32,18 @@ def fingerprints(texts: DataFrame, key: str, span: int = SPAN, run: int = RUN) -
 
     ``at`` is the place of its first word, from 1; ``left`` has the words before
     it, nearest first, and ``right`` those from it on, as far as a span can reach.
+    A text without such a run gives a row with nulls.
     """
-    window = span - run + 1
-
-    def kept(marks: Column) -> Column:
-        lowest = runs(marks, window, lambda w: F.array_position(w, F.array_min(w)).cast("int"))
-        return F.array_distinct(F.transform(lowest, lambda offset, i: offset + i))
-
-    marked = texts.select(key, "hashes", runs(F.col("hashes"), run, lambda w: F.xxhash64(w)).alias("marks"))
-    placed = marked.select(key, "hashes", "marks", let(F.col("marks"), kept).alias("places"))
-    at = F.col("at")
-    return placed.select(key, "hashes", "marks", F.explode("places").alias("at")).select(
+    marks = folded(F.col("hashes"), run, lambda x, y: F.xxhash64(x, y))
+    # The lower half of a number holds the place, so the lowest of a window tells where it is.
+    placed = let(marks, lambda m: F.transform(m, lambda x, i: x.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long"))))
+    kept = F.array_distinct(folded(placed, span - run + 1, lambda x, y: F.least(x, y)))
+    at = F.col("kept").bitwiseAND(F.lit(PLACE)).cast("int") + 1
+    # Not explode(): before it, the optimizer computes the whole array again to see if it is empty.
+    return texts.select(key, "hashes", kept.alias("all_kept")).select(key, "hashes", F.explode_outer("all_kept").alias("kept")).select(
         key,
-        "at",
-        F.get("marks", at - 1).alias("mark"),
+        at.alias("at"),
+        F.col("kept").bitwiseAND(F.lit(~PLACE)).alias("mark"),
         F.reverse(F.slice("hashes", F.greatest(at - (span - run), F.lit(1)), F.least(at - 1, F.lit(span - run)))).alias("left"),
         F.slice("hashes", at, span).alias("right"),
     )
@@ -71,7 +71,7 @@ def benchmark_hits(texts: DataFrame, items: DataFrame, key: str, span: int = SPA
     )
     before, after = _agreeing("left", "item_left"), _agreeing("right", "item_right")
     found = (
-        fingerprints(hashed.where(F.size("hashes") >= span), key, span)
+        fingerprints(hashed, key, span)
         .join(wanted, "mark")
         .select(key, "at", "item_id", before.alias("before"), after.alias("after"))
         .where(F.col("before") + F.col("after") >= span)
@@ -96,7 +96,7 @@ def contamination(texts: DataFrame, items: DataFrame, key: str, span: int = SPAN
     ``n_hit`` counts the words inside any range that :func:`benchmark_hits`
     gives, once each; ``item_ids`` are text, sorted, without null.
     """
-    hits = benchmark_hits(texts, items, key, span).withColumn("item_id", F.col("item_id").cast("string"))
+    hits = saved(benchmark_hits(texts, items, key, span).withColumn("item_id", F.col("item_id").cast("string")), "hits")
     named = hits.groupBy(key).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     earlier = Window.partitionBy(key).orderBy("first", "after").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.greatest(F.col("first"), F.coalesce(F.max("after").over(earlier), F.lit(0)))
@@ -123,7 +123,7 @@ def document_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     counted = docs.select(
         F.struct("*").alias("row"),
         digest.alias("digest"),
-        F.regexp_count(filled(F.col("text")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long").alias("n_words"),
+        F.regexp_count(filled(F.col("text")), F.lit(WORD + "+")).cast("long").alias("n_words"),
     )
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return counted.join(small(found, BROADCAST_ROWS // 4), "digest", "left").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from cellar.session import new_work_path
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Whatever lies between words once A-Z are lower-cased: ASCII other than digits and letters.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A character of a word, in either case.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def filled(text: Column) -> Column:
@@ -30,7 +33,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     A column named in a lambda's body may be computed again for each element
     once the optimizer has merged projections; a lambda's argument never is.
     """
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda held: body(held))[0]
 
 
 def runs(values: Column, length: int, body: Callable[[Column], Column]) -> Column:
@@ -44,6 +47,24 @@ def runs(values: Column, length: int, body: Callable[[Column], Column]) -> Colum
     return let(values, each)
 
 
+def folded(values: Column, length: int, join: Callable[[Column, Column], Column]) -> Column:
+    """One value for each run of ``length`` neighbours, none for shorter arrays.
+
+    Pairs are joined, then pairs of pairs and so on, so a long run costs few
+    steps.  Runs may overlap in the last step: equal runs give equal values.
+    """
+
+    def joined(held: Column, by: int) -> Column:
+        count = F.greatest(F.size(held) - by, F.lit(0))
+        return F.zip_with(F.slice(held, 1, count), F.slice(held, by + 1, count), join)
+
+    have = 1
+    while have < length:
+        by = min(have, length - have)
+        values, have = let(values, partial(joined, by=by)), have + by
+    return values
+
+
 def small(df: DataFrame, most: int) -> DataFrame:
     """Mark a table for broadcast if it has ``most`` rows or fewer; else Spark shuffles both sides."""
     return F.broadcast(df) if df.count() <= most else df
