@@ -55,6 +55,8 @@ def text_groups(docs: DataFrame, normalise=lambda text: text, keep: str = "small
     )
     leaders = rows.where("place = 1")
     groups = leaders.groupBy("text_sha256").agg(best("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
+    # Written first, so that Spark can split a text that many of the rows repeat when it joins them.
+    groups = saved(groups, "text-groups")
     return rows.join(groups, "text_sha256").select(
         "doc_id",
         "keep_id",
