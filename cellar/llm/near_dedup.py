@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellar.llm.text import let, saved, small, word_array
+from cellar.llm.text import WORD, filled, let, saved, small, word_array
 
 #: Words of an element, and the similarity (shared share of all elements) from which texts are near copies.
 RUN = 5
 SIMILAR = 0.8
-#: Bands of a signature and coordinates of a band: texts of similarity 0.8 share a band in all but 1 of 30,000 cases.
-BANDS = 26
+#: Bands of a signature and coordinates of a band: texts of similarity 0.8 share a band in all but 1 of 2,800 cases.
+BANDS = 20
 BAND_ROWS = 5
 #: Links and pairs (about 40 bytes each) that may be broadcast.
 BROADCAST_ROWS = 200_000
@@ -105,7 +105,7 @@ def word_runs(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text_key, words) to (text_key, bands, runs)."""
+    """(doc_id, text_key, words) to (doc_id, text_key, bands, runs)."""
     for batch in batches:
         lengths = np.diff(batch["words"].offsets.to_numpy()).astype(np.int64)
         first = 0
@@ -123,6 +123,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             yield pa.record_batch(
                 {
+                    "doc_id": part["doc_id"],
                     "text_key": part["text_key"],
                     "bands": pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * BANDS, bands.ravel().view(np.int64)),
                     "runs": pa.ListArray.from_arrays(offsets, (runs >> np.uint64(32)).astype(np.uint32).view(np.int32)),
@@ -130,9 +131,24 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def text_key(text: Column) -> Column:
-    """A digest of the words, equal for texts that differ in case and punctuation only; null without words."""
-    return let(F.array_join(word_array(text), " "), lambda words: F.when(words != "", F.unhex(F.md5(words))))
+def has_words(text: Column) -> Column:
+    return filled(text).rlike(WORD)
+
+
+def text_key(words: Column) -> Column:
+    """A digest of a word array, equal for texts that differ in case and punctuation only."""
+    return F.unhex(F.md5(F.array_join(words, " ")))
+
+
+def sketch(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, bands, runs) of all documents with words, in the work folder."""
+    worded = let(
+        word_array(F.col("text")),
+        lambda words: F.struct(text_key(words).alias("text_key"), F.transform(words, lambda w: F.xxhash64(w)).alias("words")),
+    )
+    texts = docs.where(has_words(F.col("text"))).select("doc_id", worded.alias("worded")).select("doc_id", "worded.text_key", "worded.words")
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return saved(texts.mapInArrow(_sketch, f"doc_id {doc_id}, text_key binary, bands array<long>, runs array<int>"), "sketches")
 
 
 def _links(pairs: DataFrame, sketches: DataFrame, similar: float) -> DataFrame:
@@ -147,7 +163,8 @@ def _links(pairs: DataFrame, sketches: DataFrame, similar: float) -> DataFrame:
     )
     shared = F.size(F.array_intersect("a_runs", "b_runs"))
     return (
-        pairs.join(known.select(F.col("text_key").alias("a"), F.col("runs").alias("a_runs")), "a")
+        known.select(F.col("text_key").alias("a"), F.col("runs").alias("a_runs"))
+        .join(small(pairs, BROADCAST_ROWS), "a")
         .join(known.select(F.col("text_key").alias("b"), F.col("runs").alias("b_runs")), "b")
         .where(shared >= F.lit(similar) * (F.size("a_runs") + F.size("b_runs") - shared))
         .select("a", "b")
@@ -179,26 +196,26 @@ def connected(links: DataFrame) -> DataFrame:
     return links.toDF("node", "root") if roots is None else roots
 
 
-def near_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """(text_key, root) for the texts of ``docs`` that have a near copy of other words."""
-    words = F.transform(word_array(F.col("text")), lambda w: F.xxhash64(w))
-    texts = docs.select(text_key(F.col("text")).alias("text_key"), words.alias("words")).where("text_key is not null")
-    sketches = saved(texts.mapInArrow(_sketch, "text_key binary, bands array<long>, runs array<int>"), "sketches")
-    placed = sketches.select(F.explode("bands").alias("band"), "text_key").distinct()
+def near_classes(sketches: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """(node, root) for the text_keys of :func:`sketch` that have a near copy of other words."""
+    placed = sketches.groupBy("text_key").agg(F.first("bands").alias("bands")).select(F.explode("bands").alias("band"), "text_key")
     shared = placed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     buckets = saved(placed.join(shared.select("band"), "band"), "buckets")
 
     links, tested, round_no = None, None, 0
     roots = connected(buckets.select(F.col("text_key").alias("a"), F.col("text_key").alias("b")).limit(0))
     while True:
-        member = buckets.join(roots.select(F.col("node").alias("text_key"), "root"), "text_key", "left").select(
+        member = buckets.join(small(roots, BROADCAST_ROWS).select(F.col("node").alias("text_key"), "root"), "text_key", "left").select(
             "band", "text_key", F.coalesce("root", "text_key").alias("root")
         )
         # At first all buckets rank alike, so that most members of a class meet the same two.
-        turn = F.xxhash64("text_key", F.lit(round_no), F.col("band") if round_no else F.lit(0))
-        ranked = F.struct(turn.alias("turn"), "text_key", "root")
-        heads = member.groupBy("band").agg(F.min(ranked).alias("low"), F.max(ranked).alias("high"))
-        met = member.join(heads, "band").select("text_key", "root", F.explode(F.array("low", "high")).alias("head"))
+        # Later each bucket has its own orders, and the few that still mix classes compare with more members.
+        orders = range(1) if not round_no else range(4 * round_no, 4 * round_no + 4)
+        turns = [F.xxhash64("text_key", F.lit(n), F.col("band") if n else F.lit(0)).alias("turn") for n in orders]
+        ends = [end(F.struct(turn, "text_key", "root")) for turn in turns for end in (F.min, F.max)]
+        heads = member.groupBy("band").agg(F.array(*ends).alias("heads"), F.min("root").alias("first"), F.max("root").alias("last"))
+        heads = heads.where("first != last").select("band", "heads")
+        met = member.join(heads, "band").select("text_key", "root", F.explode("heads").alias("head"))
         pairs = (
             met.where("root != head.root")
             .select(F.least("text_key", "head.text_key").alias("a"), F.greatest("text_key", "head.text_key").alias("b"))
@@ -223,11 +240,12 @@ def duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     words; ``class_id`` is its smallest doc_id, whose document is kept.
     Documents without words (null, empty, only punctuation) are like no other.
     """
-    roots = near_classes(docs, similar)
-    rows = saved(docs.select("doc_id", text_key(F.col("text")).alias("text_key")), "keys")
-    classed = rows.where("text_key is not null").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").select("doc_id", F.coalesce("root", "text_key").alias("root"))
-    groups = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    alone = rows.where("text_key is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
+    sketches = sketch(docs)
+    roots = near_classes(sketches, similar).withColumnRenamed("node", "text_key")
+    classed = sketches.select("doc_id", "text_key").join(roots, "text_key", "left").select("doc_id", F.coalesce("root", "text_key").alias("root"))
+    # Written first, so that Spark can split a class that holds many of the rows when it joins them.
+    groups = saved(classed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")), "classes")
+    alone = docs.where(~has_words(F.col("text"))).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
     return classed.join(groups, "root").select("doc_id", "class_id", "class_size").union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
@@ -236,16 +254,17 @@ def drop_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame
 
     Of rows that agree in doc_id and words, one stays.  Documents without words all stay.
     """
-    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    roots = near_classes(docs, similar).withColumnRenamed("node", "text_key")
-    keys = saved(docs.select("doc_id", text_key(F.col("text")).alias("text_key")).where("text_key is not null"), "keys")
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("name")
+    sketches = sketch(docs)
+    roots = near_classes(sketches, similar).withColumnRenamed("node", "text_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
-    chosen = keys.join(roots, "text_key", "left").groupBy(F.coalesce("root", "text_key").alias("root")).agg(first)
-    chosen = chosen.select("first.text_key", F.coalesce(F.col("first.doc_id").cast("string"), F.lit("")).alias("name"))
-    rows = docs.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("text_key"), name.alias("name"))
+    chosen = sketches.select("doc_id", "text_key").join(roots, "text_key", "left").groupBy(F.coalesce("root", "text_key").alias("root")).agg(first)
+    chosen = saved(chosen.select("first.*").select("text_key", name), "chosen")
+    worded = has_words(F.col("text"))
+    rows = docs.where(worded).select(F.struct("*").alias("row"), text_key(word_array(F.col("text"))).alias("text_key"), name)
     copies = Window.partitionBy("text_key", "name").orderBy(F.lit(0))
-    kept = rows.join(chosen, ["text_key", "name"]).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return kept.select("row.*").unionByName(rows.where("text_key is null").select("row.*"))
+    kept = rows.join(small(chosen, BROADCAST_ROWS), ["text_key", "name"]).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return kept.select("row.*").unionByName(docs.where(~worded))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
