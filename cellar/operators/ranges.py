@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from cellar.schema import ROWKEY
 from cellar.session import ensure_checkpoint_dir
 
-# A table has one split per key range boundary; splits are read to the driver
-# to build the range expression, so their number is bounded.
-MAX_SPLITS = 100_000
-
 
 def sorted_splits(splits: Sequence[str]) -> list[str]:
     """Split keys in UTF-8 byte order."""
@@ -27,10 +23,8 @@ def sorted_splits(splits: Sequence[str]) -> list[str]:
 
 
 def collect_splits(splits_df: DataFrame, column: str = "split_key") -> list[str]:
-    """The split keys of a splits table, sorted; fails if there are too many."""
-    keys = splits_df.where(F.col(column).isNotNull()).select(column).limit(MAX_SPLITS + 1).collect()
-    if len(keys) > MAX_SPLITS:
-        raise ValueError(f"a table may have at most {MAX_SPLITS} key ranges")
+    """The split keys of a splits table, sorted.  They are table metadata: one row per key range."""
+    keys = splits_df.where(F.col(column).isNotNull()).select(column).collect()
     return sorted_splits(r[0] for r in keys)
 
 

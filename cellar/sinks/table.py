@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellar.operators.cells import cells_to_rows, current_cells
-from cellar.operators.ranges import MAX_SPLITS, range_bounds, range_id_column, sorted_splits
+from cellar.operators.ranges import range_bounds, range_id_column, sorted_splits
 from cellar.schema import CELL_COLUMNS, CELL_SCHEMA, DEFAULT_FAMILY, FAMILY, QUALIFIER, RANGE_ID, ROWKEY, STORED_SCHEMA
 from cellar.sinks import files
 
@@ -43,52 +43,13 @@ META = "_table.json"
 STAGING = "_staging"
 
 
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-# Upper bound on write tasks derived from a size estimate.
-MAX_WRITE_TASKS = 200_000
-
-
-def _bytes(text: str) -> int:
-    m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]*)\s*", text or "")
-    if not m or m.group(2).lower() not in _UNITS:
-        raise ValueError(text)
-    return int(m.group(1)) * _UNITS[m.group(2).lower()]
-
-
-def sized_partitions(df: DataFrame) -> int | None:
-    """Range partitions for ``df`` from Catalyst's size estimate, or None for the default.
-
-    A range exchange can only be merged by adaptive execution, never split, so
-    its partition count must not start below the data: with the session's
-    default (200 unless set), 100 TB would make 500 GB tasks.  The estimate
-    (input bytes over the advisory partition size, at most
-    :data:`MAX_WRITE_TASKS`) is used when it is known and above the default;
-    adaptive execution then merges what comes out small.  An unknown size
-    falls back to the default.
-    """
-    spark = df.sparkSession
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        advisory = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
-        default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except Exception:
-        return None
-    if size >= (1 << 62):
-        return None  # no estimate: Spark reports its default size for unknown inputs
-    wanted = -(-size // max(advisory, 1))
-    if wanted <= default:
-        return None
-    return int(min(wanted, MAX_WRITE_TASKS))
-
-
 def spread_by_key(df: DataFrame, columns: Sequence[str], n: int | None = None) -> DataFrame:
     """Range-partition ``df`` on ``columns``: each task gets a contiguous key interval.
 
-    Without ``n`` the count comes from the data's estimated size when that is
-    larger than the session default (see :func:`sized_partitions`), else
-    adaptive execution sizes the tasks.
+    Without ``n`` adaptive execution sizes the tasks: it starts from
+    ``spark.sql.adaptive.coalescePartitions.initialPartitionNum`` ranges and
+    merges small neighbours.  An explicit ``n`` is kept as it is.
     """
-    n = n or sized_partitions(df)
     return df.repartitionByRange(n, *columns) if n else df.repartitionByRange(*columns)
 
 
@@ -141,8 +102,6 @@ class CellTable:
         (``rowkey, family, qualifier, value, ts``) as the table's first
         generation without copying it.
         """
-        if len(splits) > MAX_SPLITS:
-            raise ValueError(f"a table may have at most {MAX_SPLITS} key ranges")
         if files.exists(spark, f"{path}/{META}"):
             raise FileExistsError(f"a table already exists at {path}")
         files.mkdirs(spark, path)

@@ -214,21 +214,13 @@ def test_scan_prunes_ranges_and_keeps_bounds(spark, workdir):
     assert table.qualifiers() == ["a"]
 
 
-def test_write_partitions_follow_the_estimated_size(spark, small):
-    from cellar.sinks.table import sized_partitions, spread_by_key
-
-    feed = spark.read.parquet(os.path.join(small, "segment_feed.parquet"))
-    assert sized_partitions(feed) is None
-    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
-    try:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-        n = sized_partitions(feed)
-        assert n is not None and n > int(spark.conf.get("spark.sql.shuffle.partitions"))
-        assert spread_by_key(feed, ["num_ntc"]).rdd.getNumPartitions() == n
-        unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "a int")
-        assert sized_partitions(unknown) is None
-    finally:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+def test_load_from_a_join_writes_few_files(spark, small, workdir):
+    feed = spark.read.parquet(os.path.join(small, "segment_feed.parquet")).where("num_ntc is not null")
+    profile = spark.read.parquet(os.path.join(small, "contract_profile.parquet")).select("cod_conta_contrato_dl", "plan_code")
+    joined = feed.join(profile, "cod_conta_contrato_dl").select(F.col("num_ntc").alias("rowkey"), F.col("plan_code").cast("string").alias("plan"))
+    table = CellTable.create(spark, os.path.join(workdir, "t"), [])
+    run_load(joined, table, LoadOptions(load_ts=T1))
+    assert len(glob.glob(os.path.join(table.visible()[-1], "**", "*.parquet"), recursive=True)) <= 8
 
 
 def test_generation_stats(spark, workdir):
