@@ -51,13 +51,15 @@ def upsert_batch(
     table it is rewritten as one snapshot, so reads do not slow down as
     batches pile up.
     """
-    tag = f"batch{batch_id}"
+    # Batch numbers start from 0 in each stream, so the tag names the stream too.
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+    tag = f"{stream.replace('-', '')}.batch{batch_id}"
     if table.has_tag(tag):
         log.info("batch %d already published; skipped", batch_id)
         return
     _append_batch(batch, batch_id, table, quarantine_path, segment, family, tag)
     if compact_after is not None and len(table.visible()) > compact_after:
-        table.compact(tag=f"compact{batch_id}")
+        table.compact(tag=tag)
 
 
 def _append_batch(batch, batch_id, table, quarantine_path, segment, family, tag) -> None:

@@ -85,3 +85,13 @@ def test_stream_compacts_as_batches_pile_up(spark, workdir):
     assert any(g[1] == "snapshot" for g in table.generations())
     assert len(table.visible()) <= 3
     assert sorted(tuple(r) for r in table.current().collect()) == want
+
+
+def test_feed_job_reads_a_folder_of_parts_like_one_file(spark, small, workdir):
+    from cellar.plans.run_jobs import stream_upsert_feed
+
+    feed = spark.read.parquet(os.path.join(small, "segment_feed.parquet"))
+    feed.repartition(3).write.parquet(os.path.join(workdir, "segment_feed.parquet"))
+    whole, parts = stream_upsert_feed(spark, small), stream_upsert_feed(spark, workdir)
+    assert whole.count() > 0
+    assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
