@@ -81,7 +81,6 @@ def linked_secrets(text: str, clear: list[tuple[int, int, str, int]], scope: int
     return list(found)
 
 
-@F.pandas_udf(SPANS)
 def _spans(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in texts:
         found = []
@@ -96,7 +95,7 @@ def secret_spans(text: Column) -> Column:
 
     Positions count code points from 0, ends are exclusive.  Null counts as empty.
     """
-    return _spans(filled(text))
+    return F.pandas_udf(_spans, SPANS)(filled(text))
 
 
 def _listed(spans: Column) -> Column:
