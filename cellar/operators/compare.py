@@ -42,16 +42,18 @@ def reconcile(source_rows: DataFrame, stored_rows: DataFrame, qualifiers: Sequen
     """Every (key, qualifier) whose stored value differs from the source value.
 
     A null source value counts as the empty string (the bulk method writes it
-    so); a stored value is null when the cell is missing.  Both sides are
-    unpivoted to cells and joined on (key, qualifier).
+    so); a stored value is null when the cell is missing.  Whole rows are joined
+    by key, and only the values that differ become rows.
     """
-    src = source_rows.select(F.col(key).alias(ROWKEY), *[F.col(f"`{q}`").cast("string").alias(q) for q in qualifiers])
-    src_cells = src.unpivot([ROWKEY], list(qualifiers), QUALIFIER, "source_value").withColumn(
-        "source_value", F.coalesce(F.col("source_value"), F.lit(""))
+    wanted = [F.coalesce(F.col(f"`{q}`").cast("string"), F.lit("")).alias(f"v{i}") for i, q in enumerate(qualifiers)]
+    held = [F.col(f"`{q}`").alias(f"v{i}") for i, q in enumerate(qualifiers)]
+    joined = source_rows.select(F.col(key).alias(ROWKEY), F.struct(*wanted).alias("source")).join(
+        stored_rows.select(ROWKEY, F.struct(*held).alias("stored")), ROWKEY, "left"
     )
-    dst = stored_rows.select(ROWKEY, *[F.col(f"`{q}`").alias(q) for q in qualifiers])
-    dst_cells = dst.unpivot([ROWKEY], list(qualifiers), QUALIFIER, "stored_value")
-    joined = src_cells.join(dst_cells, [ROWKEY, QUALIFIER], "left")
-    return joined.where(~F.col("stored_value").eqNullSafe(F.col("source_value"))).select(
-        ROWKEY, QUALIFIER, "source_value", "stored_value"
+    values = F.array(
+        *[
+            F.struct(F.lit(q).alias(QUALIFIER), F.col(f"source.v{i}").alias("source_value"), F.col(f"stored.v{i}").alias("stored_value"))
+            for i, q in enumerate(qualifiers)
+        ]
     )
+    return joined.select(ROWKEY, F.inline(F.filter(values, lambda v: ~v["stored_value"].eqNullSafe(v["source_value"]))))

@@ -20,22 +20,25 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One CSV field: a quoted field with "" as an escaped quote, or a run of
-# characters without commas or quotes.  Possessive quantifiers keep the Java
-# regex engine from backtracking (and from deep recursion on long fields).
-_FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
-_LINE = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\\z"
+# One CSV field: everything up to a comma outside quotes.  Possessive quantifiers
+# keep the Java regex engine from backtracking (and from deep recursion on long fields).
+_FIELD = '(?:[^",]++|"[^"]*+")*+'
+# A field that is quoted as a whole, with "" as an escaped quote.
+_QUOTED = '^"(?:[^"]++|"")*+"\\z'
 _NEXT_FIELD = f",({_FIELD})"
 _QUOTED_SPAN = '"[^"]*+"'
 
 
-def csv_source(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV files with a header line, every column a string, quoted line breaks allowed."""
+def csv_source(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
+    """CSV files with a header line, every column a string.
+
+    ``multi_line`` allows line breaks inside quotes; each file is then read by one task.
+    """
     return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .csv(path)
@@ -53,9 +56,7 @@ def _raw_fields(text: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field == "", F.lit(None).cast("string")).when(
-        field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))
-    ).otherwise(field)
+    return F.nullif(F.when(field.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field), F.lit(""))
 
 
 def _field_values(text: Column) -> Column:
@@ -82,10 +83,12 @@ def parse_lines_table(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     file is its header; a leading byte-order mark is removed.  A trailing
     carriage return is dropped and empty lines are skipped.  Fields split at
     commas outside double quotes; a quoted field loses its quotes and ``""``
-    becomes ``"``; line breaks inside quotes stay.  An empty field is null.
+    becomes ``"``; line breaks inside quotes stay.  Quotes inside an unquoted
+    field stay as written.  An empty field is null, quoted or not.
 
     Columns: ``file_name``, ``line_no``, ``reason`` (null for a good line, else
-    ``unclosed_quote``, ``field_count`` or ``stray_quote``), ``fields`` (the
+    ``unclosed_quote`` or ``field_count``, which all lines of a file without a
+    header have), ``fields`` (the
     field count of a bad line, null for an unclosed quote) and one string
     column per name in ``columns``, taken from the field under that header
     name (null on bad lines).
@@ -100,22 +103,20 @@ def parse_lines_table(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     quotes = F.length("_text") - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit("")))
     n_fields = F.size(F.split(F.regexp_replace("_text", _QUOTED_SPAN, ""), ",", -1))
-    joined = data.join(headers, "file_name").select(
+    joined = data.join(headers, "file_name", "left").select(
         "file_name",
         "line_no",
         "_text",
         "_header",
         (quotes % 2 == 1).alias("_unclosed"),
         n_fields.alias("_fields"),
-        F.col("_text").rlike(_LINE).alias("_wellformed"),
     )
-    good = F.col("_wellformed") & ~F.col("_unclosed") & (F.col("_fields") == F.size("_header"))
+    good = ~F.col("_unclosed") & F.col("_header").isNotNull() & F.coalesce(F.col("_fields") == F.size("_header"), F.lit(False))
     values = F.when(good, _field_values(F.col("_text")))
     reason = (
         F.when(good, F.lit(None).cast("string"))
         .when(F.col("_unclosed"), F.lit("unclosed_quote"))
-        .when(F.col("_fields") != F.size("_header"), F.lit("field_count"))
-        .otherwise(F.lit("stray_quote"))
+        .otherwise(F.lit("field_count"))
     )
     parsed = joined.select(
         "file_name",

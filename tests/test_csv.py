@@ -16,7 +16,7 @@ def brute_parse(rows, columns):
             text = line[:-1] if line.endswith("\r") else line
             headers[f] = next(csv.reader(io.StringIO(text.lstrip("﻿"), newline="")))
     for f, n, line in rows:
-        if n == 1 or f not in headers:
+        if n == 1:
             continue
         text = line[:-1] if line.endswith("\r") else line
         if text == "":
@@ -25,7 +25,7 @@ def brute_parse(rows, columns):
             bad[(f, n)] = ("unclosed_quote", None)
             continue
         fields = next(csv.reader(io.StringIO(text, newline="")))
-        if len(fields) != len(headers[f]):
+        if len(fields) != len(headers.get(f, [])):
             bad[(f, n)] = ("field_count", len(fields))
             continue
         by_name = dict(zip(headers[f], fields))
@@ -53,8 +53,10 @@ def test_quotes_breaks_and_bad_lines(spark):
         ("a.csv", 8, "1,2,3,4"),
         ("a.csv", 9, '1,"open,3'),
         ("a.csv", 10, "😀,é,|"),
+        ("a.csv", 11, 'u"v"w,"",3'),
         ("b.csv", 1, "z,x,y"),
         ("b.csv", 2, "3,1,2"),
+        ("no header.csv", 2, "1,2,3"),
     ]
     good, bad = parsed(spark, rows, ["x", "y", "z"])
     assert good == {
@@ -62,9 +64,15 @@ def test_quotes_breaks_and_bad_lines(spark):
         ("a.csv", 3): ("q, with comma", 'say "hi"', "line\nbreak"),
         ("a.csv", 4): ("1", None, "3"),
         ("a.csv", 10): ("😀", "é", "|"),
+        ("a.csv", 11): ('u"v"w', None, "3"),
         ("b.csv", 2): ("1", "2", "3"),
     }
-    assert bad == {("a.csv", 7): ("field_count", 2), ("a.csv", 8): ("field_count", 4), ("a.csv", 9): ("unclosed_quote", None)}
+    assert bad == {
+        ("a.csv", 7): ("field_count", 2),
+        ("a.csv", 8): ("field_count", 4),
+        ("a.csv", 9): ("unclosed_quote", None),
+        ("no header.csv", 2): ("field_count", 3),
+    }
     assert (good, bad) == brute_parse(rows, ["x", "y", "z"])
 
 
@@ -81,7 +89,7 @@ def test_csv_files_round_trip(spark, workdir):
         w.writerow(["k", "v"])
         w.writerow(["1", 'a "b", c'])
         w.writerow(["2", "x\ny"])
-    got = sorted(tuple(r) for r in csv_source(spark, path).collect())
+    got = sorted(tuple(r) for r in csv_source(spark, path, multi_line=True).collect())
     assert got == [("1", 'a "b", c'), ("2", "x\ny")]
 
 
