@@ -77,20 +77,16 @@ def dedup_by_row_key(df: DataFrame, key: str = ROWKEY, order_by: Sequence[str] =
         fields.append(as_text(_q(c), types[c]).alias(f"v{i}"))
         if isinstance(types[c], T.StringType):
             slot[c] = f"v{i}"
-    # A string column's ordering field is its value, so only the other
-    # columns travel a second time, in their own type.
-    carried = [c for c in others if c not in slot]
-    if carried:
-        fields.append(F.struct(*[_q(c) for c in carried]).alias("row"))
-    best = (
-        df.where(_q(key).isNotNull())
-        .groupBy(_q(key).alias(key))
-        .agg(F.min(F.struct(*fields)).alias("_best"))
-    )
-    values = [
-        (F.col("_best").getField(slot[c]) if c in slot else F.col("_best.row").getField(c)).alias(c) for c in others
-    ]
-    return best.select(_q(key), *values)
+    keyed = df.where(_q(key).isNotNull()).groupBy(_q(key).alias(key))
+    if len(slot) < len(others):
+        # Values of other types are carried beside the ordering fields, not compared: maps have no order.
+        best = keyed.agg(F.min_by(F.struct(*[_q(c) for c in others]), F.struct(*fields)).alias("_best"))
+        return best.select(_q(key), *[F.col("_best").getField(c).alias(c) for c in others])
+    if not others:
+        return keyed.agg(F.count(F.lit(1)).alias("_n")).select(_q(key))
+    # A string column's ordering field is its value, so nothing travels twice.
+    best = keyed.agg(F.min(F.struct(*fields)).alias("_best"))
+    return best.select(_q(key), *[F.col("_best").getField(slot[c]).alias(c) for c in others])
 
 
 def duplicate_key_report(df: DataFrame, key: str = ROWKEY) -> DataFrame:

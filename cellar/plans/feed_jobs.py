@@ -20,9 +20,11 @@ from cellar.operators import keys as key_ops
 from cellar.operators.ranges import collect_splits
 from cellar.operators.ranges import repartition_sorted as spread_sorted
 from cellar.operators.reports import hot_values
+from cellar.operators.rows import map_columns as wide_form
 from cellar.schema import FEED_COLUMNS, KEY_PARTS, QUALIFIERS, ROWKEY
 from cellar.session import new_work_path
-from cellar.sinks.table import read_sorted_cells, spread_by_key, write_sorted_cells
+from cellar.sinks.export import bulk_write_cells as write_export
+from cellar.sinks.table import spread_by_key
 from cellar.sources.csv import parse_csv_lines
 from cellar.sources.feed import segment_extract as extract
 from cellar.sources.feed import with_composite_key
@@ -311,6 +313,14 @@ def rows_to_cells_rowmethod(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cell_ops.rows_to_cells(deduped_rows(spark, tables_dir), ROWKEY, "d", LOAD_TS, key_as_cell=False, null_policy="skip")
 
 
+MAP_COLUMNS_SQL = f"SELECT rowkey, {', '.join(f'{q} AS "d:{q}"' for q in QUALIFIERS if q != ROWKEY)} FROM ({DEDUP_BY_ROW_KEY_SQL})"
+
+
+def map_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated extract in wide form: one record per key, columns named ``family:qualifier``."""
+    return wide_form(deduped_rows(spark, tables_dir), ROWKEY, "d")
+
+
 def repartition_sorted(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """Deduplicated rows in ``n`` key-range parts, each sorted by key."""
     return spread_sorted(deduped_rows(spark, tables_dir), ROWKEY, n)
@@ -334,8 +344,7 @@ def bulk_write_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_path(spark, "export")
     rows = spread_by_key(deduped_rows(spark, tables_dir), [ROWKEY])
     cells = cell_ops.rows_to_cells(rows, ROWKEY, "d", LOAD_TS, key_as_cell=True, null_policy="empty")
-    write_sorted_cells(cells, path, splits, mode="errorifexists", spread=False)
-    return read_sorted_cells(spark, path)
+    return write_export(cells, path, splits, spread=False)
 
 
 # -- typed source -------------------------------------------------------------
@@ -359,35 +368,33 @@ def typed_source_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB's parse of the export lines with the same field pattern (RE2 needs
-# no possessive quantifiers): a quoted field with "" inside, or a run without
-# commas and quotes.
-_CSV_FIELD = '"(?:[^"]|"")*"|[^,"]*'
-_CSV_UNQUOTE = "lambda x: CASE WHEN x = '' THEN NULL WHEN starts_with(x, '\"') THEN replace(x[2:-2], '\"\"', '\"') ELSE x END"
+# no possessive quantifiers): everything up to a comma outside quotes.
+_CSV_FIELD = '(?:[^",]|"[^"]*")*'
+_CSV_UNQUOTE = """lambda x: nullif(CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"') ELSE x END, '')"""
 _CSV_PARSED_SQL = f"""
 WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM feed_csv_lines),
 h AS (SELECT file_name, list_transform(regexp_extract_all(',' || regexp_replace(t, '^\\x{{FEFF}}', ''), ',({_CSV_FIELD})', 1), {_CSV_UNQUOTE}) AS header
       FROM l WHERE line_no = 1),
 p AS (SELECT l.file_name, l.line_no, h.header,
-             regexp_full_match(t, '(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*') AS wellformed,
              (length(t) - length(replace(t, '"', ''))) % 2 = 1 AS unclosed,
              len(string_split(regexp_replace(t, '"[^"]*"', '', 'g'), ',')) AS nfields,
              list_transform(regexp_extract_all(',' || t, ',({_CSV_FIELD})', 1), {_CSV_UNQUOTE}) AS vals
-      FROM l JOIN h USING (file_name) WHERE l.line_no > 1 AND t <> '')
+      FROM l LEFT JOIN h USING (file_name) WHERE l.line_no > 1 AND t <> '')
 """
 
 CSV_SOURCE_SQL = (
     _CSV_PARSED_SQL
     + "SELECT file_name, line_no, "
     + ", ".join(f"vals[list_position(header, '{c}')] AS {c}" for c in FEED_COLUMNS)
-    + " FROM p WHERE wellformed AND NOT unclosed AND nfields = len(header)"
+    + " FROM p WHERE NOT unclosed AND nfields = len(header)"
 )
 
 CSV_BAD_LINES_SQL = (
     _CSV_PARSED_SQL
     + """SELECT file_name, line_no,
-       CASE WHEN unclosed THEN 'unclosed_quote' WHEN nfields <> len(header) THEN 'field_count' ELSE 'stray_quote' END AS reason,
+       CASE WHEN unclosed THEN 'unclosed_quote' ELSE 'field_count' END AS reason,
        CAST(CASE WHEN NOT unclosed THEN nfields END AS INTEGER) AS fields
-FROM p WHERE NOT (wellformed AND NOT unclosed AND nfields = len(header))"""
+FROM p WHERE unclosed OR nfields <> coalesce(len(header), 0)"""
 )
 
 

@@ -3,8 +3,8 @@
 The route, for every mode and method:
 
 1. count rows and null and empty keys in one pass over the source, which also
-   writes the rows with a null or empty key to the quarantine folder; log the
-   count and a ten-row preview;
+   writes the rows with a null or empty key, as text, to the quarantine folder
+   (beside the table unless another is named); log the count and a ten-row preview;
 2. when strict, refuse a source with any null or empty key before anything is
    written; otherwise load only the rows with a usable key;
 3. keep one row per key, deterministically;
@@ -33,13 +33,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.text import as_text
-from cellar.functions.time import retention_cutoff, to_column
+from cellar.functions.text import as_text, stringify_columns
+from cellar.functions.time import retention_cutoff
 from cellar.operators.cells import rows_to_cells
 from cellar.operators.keys import dedup_by_row_key
 from cellar.operators.retention import purge_expired_rows, validate_days
-from cellar.schema import CELL_COLUMNS, DEFAULT_FAMILY, ROWKEY
-from cellar.sinks.table import CellTable, read_sorted_cells, spread_by_key
+from cellar.schema import DEFAULT_FAMILY, ROWKEY
+from cellar.sinks.table import CellTable, spread_by_key
 from cellar.sources.tables import sql_source
 
 log = logging.getLogger("cellar.load")
@@ -66,7 +66,8 @@ class LoadOptions:
     tasks (default: sized by adaptive execution).  ``persist_source`` keeps
     the source (memory, then local disk) between the key check and the write,
     for a source that is costly to compute or not deterministic; a plain table
-    scan is cheaper to read twice."""
+    scan is cheaper to read twice.  Rows with a null or empty key go to
+    ``quarantine_path``, by default a fresh folder under the table's own."""
 
     mode: str = "append"
     method: str = "bulk"
@@ -119,6 +120,7 @@ class LoadReport:
     loaded_rows: int = 0
     cells_written: int = 0
     generation: str | None = None
+    quarantine: str | None = None
     preview: list = field(default_factory=list)
     seconds: dict = field(default_factory=dict)
 
@@ -161,41 +163,41 @@ def check_keys(source: DataFrame, key: str, quarantine_path: str | None = None)
     # Observations are matched to their query by name; a unique name keeps
     # loads running side by side in one session apart.
     seen = Observation(f"key_check_{uuid.uuid4().hex}")
-    source.observe(seen, *_key_counts(key)).where(~_usable(key)).write.mode("errorifexists").parquet(quarantine_path)
+    source.observe(seen, *_key_counts(key)).where(~_usable(key)).transform(stringify_columns).write.mode("errorifexists").parquet(quarantine_path)
     row = seen.get
     return int(row["rows"]), int(row["null_keys"]), int(row["empty_keys"])
 
 
-def _written_counts(spark, staged: str, opts: LoadOptions) -> tuple[int, int]:
-    """(cells, keys) this load wrote, read back from its staged files.
+class WriteCounts:
+    """Rows and cells of a load, counted by the tasks that write them.
 
-    A load's cells carry its ``load_ts``; a bulk load writes one key cell per
-    loaded row, a row-method load at least one cell per row it stores.
+    Only for rows that no later step shuffles: sampling for a range partitioning
+    would count them again.
     """
-    written = read_sorted_cells(spark, staged).where(F.col("ts") == to_column(opts.load_ts).cast("timestamp_ntz"))
-    if opts.key_as_cell:
-        keys = F.count_if(F.col("qualifier") == opts.key)
-    else:
-        keys = F.count_distinct("rowkey")
-    row = written.agg(F.count(F.lit(1)).alias("cells"), keys.alias("keys")).first()
-    return int(row["cells"]), int(row["keys"] or 0)
+
+    def __init__(self) -> None:
+        self.rows, self.cells = (Observation(f"written_{what}_{uuid.uuid4().hex}") for what in ("rows", "cells"))
 
 
-def source_cells(source: DataFrame, opts: LoadOptions, spread: bool = False) -> DataFrame:
+def source_cells(source: DataFrame, opts: LoadOptions, spread: bool = False, counts: WriteCounts | None = None) -> DataFrame:
     """The cells a load writes for ``source``, after the key filter and dedup.
 
+    Values become text first, so that columns of any type can be compared.
+
     With ``spread`` the deduplicated rows are range-partitioned by key before
     they are unpivoted: each key is unique by then, so the partitions are
     balanced, each holds whole rows of a contiguous key interval, and the
-    shuffle moves rows rather than the several times larger cells.
+    shuffle moves rows rather than the several times larger cells.  ``counts``
+    then tells how many rows and cells passed.
     """
     key = opts.key
-    k = F.col(f"`{key}`")
-    good = source.where(k.isNotNull() & (k != ""))
-    rows = dedup_by_row_key(good, key, opts.order_by)
+    rows = dedup_by_row_key(stringify_columns(source.where(_usable(key))), key, opts.order_by)
     if spread:
         rows = spread_by_key(rows, [key], opts.num_partitions)
-    return rows_to_cells(rows, key, opts.family, opts.load_ts, opts.key_as_cell, opts.nulls)
+    if counts is not None:
+        rows = rows.observe(counts.rows, F.count(F.lit(1)).alias("n"))
+    cells = rows_to_cells(rows, key, opts.family, opts.load_ts, opts.key_as_cell, opts.nulls)
+    return cells if counts is None else cells.observe(counts.cells, F.count(F.lit(1)).alias("n"))
 
 
 def run_load(source: DataFrame, table: CellTable, options: LoadOptions | None = None, **kwargs) -> LoadReport:
@@ -217,8 +219,9 @@ def _load(source: DataFrame, table: CellTable, opts: LoadOptions) -> LoadReport:
     report = LoadReport()
     t0 = time.monotonic()
 
-    quarantine = None if opts.strict_keys else opts.quarantine_path
-    rows, nulls, empties = check_keys(source, opts.key, quarantine)
+    if not opts.strict_keys:
+        report.quarantine = opts.quarantine_path or f"{table.quarantine}/{uuid.uuid4().hex}"
+    rows, nulls, empties = check_keys(source, opts.key, report.quarantine)
     report.source_rows, report.null_keys, report.empty_keys = rows, nulls, empties
     report.valid_rows = rows - nulls - empties
     log.info("source rows: %d (null keys %d, empty keys %d)", rows, nulls, empties)
@@ -233,23 +236,24 @@ def _load(source: DataFrame, table: CellTable, opts: LoadOptions) -> LoadReport:
     if nulls or empties:
         if opts.strict_keys:
             raise LoadRejected(nulls, empties)
-        log.warning("set aside %d rows with a null key and %d with an empty key", nulls, empties)
+        log.warning("set aside %d rows with a null key and %d with an empty key in %s", nulls, empties, report.quarantine)
 
     t1 = time.monotonic()
+    counts = WriteCounts()
+    cells = source_cells(source, opts, spread=True, counts=counts)
     if opts.mode in ("append", "truncate"):
-        staged = table.stage(source_cells(source, opts, spread=True), opts.num_partitions, spread=False)
+        staged = table.stage(cells, spread=False)
         kind = "append" if opts.mode == "append" else "snapshot"
     else:
-        cells = source_cells(source, opts)
         # The kept rows' current cells and the incoming cells form the new
         # base together; a cell in both is resolved when the table is read,
         # which spares a second resolution shuffle here.
         cutoff = retention_cutoff(opts.as_of, F.lit(opts.days))
         kept = purge_expired_rows(table.versions(), cutoff)
-        staged = table.stage(kept.unionByName(cells.select(*CELL_COLUMNS)), opts.num_partitions)
+        staged = table.stage(kept, opts.num_partitions, beside=cells)
         kind = "base"
     report.seconds["write"] = time.monotonic() - t1
-    report.cells_written, report.loaded_rows = _written_counts(table.spark, staged, opts)
+    report.cells_written, report.loaded_rows = counts.cells.get["n"], counts.rows.get["n"]
     report.generation = table.publish(staged, kind)
     report.seconds["total"] = time.monotonic() - t0
     log.info(

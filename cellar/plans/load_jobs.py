@@ -9,6 +9,8 @@ current cells afterwards.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from cellar.operators import cells as cell_ops
 from cellar.operators import compare
 from cellar.operators.ranges import collect_splits
 from cellar.plans import feed_jobs, store_jobs
-from cellar.plans.load import LoadOptions, LoadRejected, run_load
+from cellar.plans.load import LoadOptions, LoadRejected, load_sql, run_load
 from cellar.schema import FEED_COLUMNS, QUALIFIERS, ROWKEY
 from cellar.session import new_work_path
 from cellar.sinks.table import CellTable
@@ -24,6 +26,8 @@ from cellar.sources.csv import land_csv_lines
 from cellar.sources.feed import segment_extract
 from cellar.sources.tables import read_table
 
+log = logging.getLogger("cellar.jobs")
+
 LOAD_TS = feed_jobs.LOAD_TS
 
 
@@ -150,10 +154,35 @@ def strict_load_rejects_bad_keys(spark: SparkSession, tables_dir: str) -> DataFr
     try:
         run_load(feed_jobs.extract_rows(spark, tables_dir), table, LoadOptions(load_ts=LOAD_TS, strict_keys=True))
     except LoadRejected as refused:
-        spark.sparkContext.setJobDescription(str(refused))
+        log.info("%s", refused)
     return table.current()
 
 
+# Lines and monthly fee of each contract of segment 2.
+CONTRACT_LINES_QUERY = """
+SELECT f.contrato, f.linhas, p.mensalidade
+FROM (SELECT cod_conta_contrato_dl AS contrato, count(DISTINCT num_ntc) AS linhas
+      FROM segment_feed WHERE cod_segmentacao_im = '2' GROUP BY cod_conta_contrato_dl) f
+LEFT JOIN (SELECT cod_conta_contrato_dl AS contrato, sum(monthly_fee) AS mensalidade
+           FROM contract_profile GROUP BY cod_conta_contrato_dl) p ON f.contrato = p.contrato
+"""
+
+LOAD_FROM_SQL_SQL = "\nUNION ALL\n".join(
+    f"SELECT contrato AS rowkey, 'd' AS family, '{c}' AS qualifier, coalesce(CAST({c} AS VARCHAR), '') AS value, TIMESTAMP '2024-07-01' AS ts "
+    f"FROM ({CONTRACT_LINES_QUERY}) WHERE contrato <> ''"
+    for c in ("contrato", "linhas", "mensalidade")
+)
+
+
+def load_from_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the result of a SQL text, lines and fee per contract, into a new table."""
+    for name in ("segment_feed", "contract_profile"):
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    target = new_work_path(spark, "contract_lines")
+    load_sql(spark, CONTRACT_LINES_QUERY, target, key="contrato", load_ts=LOAD_TS)
+    return CellTable.open(spark, target).current()
+
+
 def load_profile_bulk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load contract profiles keyed by id, by the bulk method, into an empty table."""
     splits = collect_splits(read_table(spark, tables_dir, "key_splits"))

@@ -7,21 +7,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from cellar.operators.ranges import sorted_splits
 from cellar.plans.load import LoadOptions, LoadReport, run_load
 from cellar.schema import DEFAULT_FAMILY, ROWKEY
-from cellar.sinks.table import CellTable, read_sorted_cells, write_sorted_cells
+from cellar.sinks.table import CellTable
 
 
-def bulk_write_cells(cells: DataFrame, path: str, splits: Sequence[str] = (), n: int | None = None, mode: str = "errorifexists") -> DataFrame:
+def bulk_write_cells(cells: DataFrame, path: str, splits: Sequence[str] = (), n: int | None = None, spread: bool = True) -> DataFrame:
     """Write cells as a sorted, range-partitioned export at ``path`` and read it back.
 
-    ``mode`` is Spark's save mode: ``errorifexists`` for a fresh export,
-    ``append`` to add files beside earlier ones.  Replacing a table's contents
-    goes through :meth:`CellTable.replace`, which never deletes what readers
-    may be using.
+    An export that is already there is replaced once the new one is complete,
+    and stays as it is if the write fails.  Its key ranges cannot change.
+    ``spread=False`` when ``cells`` are already range-partitioned by key.
     """
-    write_sorted_cells(cells, path, splits, n, mode)
-    return read_sorted_cells(cells.sparkSession, path)
+    spark = cells.sparkSession
+    export = CellTable.open(spark, path) if CellTable.exists(spark, path) else CellTable.create(spark, path, splits)
+    if export.splits() != sorted_splits(splits):
+        raise ValueError(f"the export at {path} has other key ranges")
+    export.publish(export.stage(cells, n, spread), "base")
+    return export.versions()
 
 
 def write_keyed_rows(

@@ -43,6 +43,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder.  Only for folders that the caller itself has just made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_json(spark: SparkSession, path: str, obj) -> None:
     """Write a small JSON document; fails if ``path`` exists."""
     fs, p = _fs(spark, path)

@@ -4,6 +4,7 @@ Layout under the table folder::
 
     _table.json                                  split keys, and an adopted base dataset if any
     _staging/<attempt>/                          a load being written (ignored by readers)
+    _quarantine/<load>/                          rows that loads set aside (ignored by readers)
     generation=00000001-snapshot/range_id=N/     replaces everything before it; one version per cell
     generation=00000002-append/range_id=N/       cells added on top of it
     generation=00000003-base/range_id=N/         replaces everything before it; may hold several
@@ -41,6 +42,7 @@ REPLACING = ("base", "snapshot")
 _GENERATION = re.compile(r"^generation=((\d{8})-(base|snapshot|append)(?:-([A-Za-z0-9_.]+))?)$")
 META = "_table.json"
 STAGING = "_staging"
+QUARANTINE = "_quarantine"
 
 
 def spread_by_key(df: DataFrame, columns: Sequence[str], n: int | None = None) -> DataFrame:
@@ -203,13 +205,26 @@ class CellTable:
         return cells_to_rows(self.versions(), qualifiers, family)
 
     # -- writing --------------------------------------------------------
-    def stage(self, cells: DataFrame, n: int | None = None, spread: bool = True) -> str:
+    @property
+    def quarantine(self) -> str:
+        """Folder for rows that loads set aside, unless they name another."""
+        return f"{self.path}/{QUARANTINE}"
+
+    def stage(self, cells: DataFrame, n: int | None = None, spread: bool = True, beside: DataFrame | None = None) -> str:
         """Write ``cells`` into a fresh staging folder; returns its path.
 
         ``spread=False`` when ``cells`` are already range-partitioned by key.
+        ``beside``: more cells for the same folder, already range-partitioned.
+        If the write fails, its folder is removed.
         """
         staging = f"{self.path}/{STAGING}/{uuid.uuid4().hex}"
-        write_sorted_cells(cells, staging, self.splits(), n, spread=spread)
+        try:
+            write_sorted_cells(cells, staging, self.splits(), n, spread=spread)
+            if beside is not None:
+                write_sorted_cells(beside, staging, self.splits(), mode="append", spread=False)
+        except Exception:
+            files.remove(self.spark, staging)
+            raise
         return staging
 
     def publish(self, staging: str, kind: str, tag: str | None = None) -> str:

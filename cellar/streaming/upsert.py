@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellar.functions.time import reference_day
 from cellar.operators.cells import current_cells, rows_to_cells
 from cellar.schema import DEFAULT_FAMILY, ROWKEY
+from cellar.sinks import files
 from cellar.sinks.table import CellTable
 from cellar.sources.feed import segment_extract
 
@@ -47,6 +48,9 @@ def upsert_batch(
 ) -> None:
     """Merge one micro-batch into ``table``; skipped if it was already published.
 
+    Rows without a usable key or day go to a folder of the batch's own under
+    ``quarantine_path``, by default the table's quarantine.
+
     With ``compact_after``, once more than that many generations make up the
     table it is rewritten as one snapshot, so reads do not slow down as
     batches pile up.
@@ -57,21 +61,23 @@ def upsert_batch(
     if table.has_tag(tag):
         log.info("batch %d already published; skipped", batch_id)
         return
-    _append_batch(batch, batch_id, table, quarantine_path, segment, family, tag)
+    _append_batch(batch, table, quarantine_path or table.quarantine, segment, family, tag)
     if compact_after is not None and len(table.visible()) > compact_after:
         table.compact(tag=tag)
 
 
-def _append_batch(batch, batch_id, table, quarantine_path, segment, family, tag) -> None:
+def _append_batch(batch, table, quarantine_path, segment, family, tag) -> None:
     # The batch feeds two writes (quarantine and cells).  A micro-batch is
     # replayable, and reading its files twice (only the columns each write
     # needs) costs less than caching the whole batch first.
     rows = feed_rows_with_day(batch, segment)
     bad = F.col(ROWKEY).isNull() | F.col("_day").isNull()
-    if quarantine_path:
-        # One folder per attempt: a batch run again after a failure never
-        # deletes what an earlier attempt wrote.
-        rows.where(bad).write.mode("errorifexists").parquet(f"{quarantine_path}/b{batch_id}-{uuid.uuid4().hex[:8]}")
+    # Published by a rename, like the cells: a batch that runs again finds its rows set aside already.
+    aside = f"{quarantine_path}/{tag.strip('.')}"
+    if not files.exists(table.spark, aside):
+        attempt = f"{quarantine_path}/_attempts/{uuid.uuid4().hex}"
+        rows.where(bad).write.parquet(attempt)
+        files.rename(table.spark, attempt, aside)
     good = rows.where(~bad)
     cells = rows_to_cells(good, ROWKEY, family, key_as_cell=False, null_policy="skip", ts_col="_day")
     table.append(current_cells(cells), tag=tag)

@@ -69,7 +69,11 @@ def test_bulk_write_cells_reads_back(spark, workdir):
     back = bulk_write_cells(incoming(spark), path, ["k2"])
     assert sorted((r["rowkey"], r["range_id"]) for r in back.collect()) == [("k1", 0), ("k3", 1), ("k3", 1)]
     with pytest.raises(Exception):
-        bulk_write_cells(incoming(spark), path, ["k2"])
+        bulk_write_cells(incoming(spark).withColumn("value", F.raise_error(F.lit("stopped")).cast("string")), path, ["k2"])
+    assert CellTable.open(spark, path).versions().count() == 3
+    assert os.listdir(os.path.join(path, "_staging")) == []
+    again = bulk_write_cells(incoming(spark).where("rowkey = 'k3'").withColumn("value", F.lit("new")), path, ["k2"])
+    assert [(r["rowkey"], r["value"]) for r in again.collect()] == [("k3", "new")] * 2
 
 
 def test_load_sql_creates_then_reuses_the_table(spark, workdir):

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellar import CellTable
@@ -73,6 +74,18 @@ def test_replayed_batch_is_skipped(spark, workdir):
     assert len(table.generations()) == 1
 
 
+def test_batch_that_failed_after_its_quarantine_sets_no_row_aside_twice(spark, workdir, monkeypatch):
+    table = CellTable.create(spark, os.path.join(workdir, "t"), [])
+    batch = spark.createDataFrame(ROWS, FEED_SCHEMA)
+    with monkeypatch.context() as patched:
+        patched.setattr(CellTable, "append", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upsert_batch(batch, 0, table, None)
+    upsert_batch(batch, 0, table, None)
+    assert [d for d in os.listdir(table.quarantine) if d != "_attempts"] == ["batch0"]
+    assert len(table.generations()) == 1
+
+
 def test_stream_compacts_as_batches_pile_up(spark, workdir):
     want = expected(spark)
     src = os.path.join(workdir, "many_src")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellar import CellTable, LoadOptions, run_load
+from cellar.operators.cells import rows_to_cells
 from cellar.plans.load import LoadRejected, source_cells
 from cellar.sinks.table import write_sorted_cells
 
@@ -261,3 +262,43 @@ def test_loaded_files_are_sorted_and_disjoint(spark, workdir):
         ranges.sort()
         for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
             assert hi < lo
+
+
+def test_any_column_type_loads_with_repeated_keys(spark, workdir):
+    table = CellTable.create(spark, os.path.join(workdir, "t"), [])
+    src = spark.sql(
+        "select * from values ('k', map('a', 2), array(1), named_struct('x', 1), X'6869', null), "
+        "('k', map('a', 1), array(1), named_struct('x', 1), X'6869', null), (null, map('b', 1), null, null, null, null) as t(rowkey, m, l, s, b, n)"
+    )
+    report = run_load(src, table, LoadOptions(load_ts=T1))
+    assert (report.valid_rows, report.loaded_rows, report.dropped_duplicates, report.cells_written) == (2, 1, 1, 6)
+    assert contents(table) == {"k": {"rowkey": "k", "m": "{a -> 1}", "l": "[1]", "s": "{1}", "b": "aGk=", "n": ""}}
+    # Rows without a key are kept beside the table unless a folder is named.
+    assert report.quarantine.startswith(table.path)
+    assert [r["m"] for r in spark.read.parquet(report.quarantine).collect()] == ["{b -> 1}"]
+
+
+def test_purge_run_again_counts_the_same(spark, workdir):
+    table = seeded(spark, workdir)
+    src = spark.createDataFrame([("k8", "1"), ("k9", None)], "rowkey string, a string")
+    reports = [
+        run_load(src, table, LoadOptions(load_ts=T2, mode="purge", method="rows", as_of=T2.date(), days=1)) for _ in range(2)
+    ]
+    # A row without any value has no cells, but is no duplicate.
+    assert [(r.loaded_rows, r.dropped_duplicates, r.cells_written) for r in reports] == [(2, 0, 1)] * 2
+
+
+def test_stopped_write_then_rerun(spark, workdir):
+    table, other = seeded(spark, os.path.join(workdir, "a")), seeded(spark, os.path.join(workdir, "b"))
+    before = contents(table)
+    # One task fails after others have written their files.
+    cells = rows_to_cells(later(spark), load_ts=T2)
+    last = cells.agg(F.max("rowkey")).first()[0]
+    broken = F.when(F.col("rowkey") == last, F.raise_error(F.lit("stopped"))).otherwise(F.col("value")).cast("string")
+    with pytest.raises(Exception):
+        table.append(cells.withColumn("value", broken), n=2)
+    assert contents(table) == before
+    assert os.listdir(os.path.join(table.path, "_staging")) == []
+    run_load(later(spark), table, LoadOptions(load_ts=T2))
+    run_load(later(spark), other, LoadOptions(load_ts=T2))
+    assert contents(table) == contents(other)
