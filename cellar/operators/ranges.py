@@ -80,9 +80,10 @@ def choose_split_points(keys: DataFrame, ranges: int = 5, key: str = ROWKEY, par
     """
     spark = keys.sparkSession
     ensure_checkpoint_dir(spark)
-    n_parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = keys.where(F.col(key).isNotNull()).select(F.col(key).alias("k")).distinct()
-    placed = distinct.repartitionByRange(n_parts, "k").select("k", F.spark_partition_id().alias("part")).checkpoint()
+    # Without a count, adaptive execution sizes the parts from the data.
+    spread = distinct.repartitionByRange(parts, "k") if parts else distinct.repartitionByRange("k")
+    placed = spread.select("k", F.spark_partition_id().alias("part")).checkpoint()
     counts = sorted((r["part"], r["n"]) for r in placed.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect())
     total = sum(n for _, n in counts)
     offsets: dict[int, int] = {}
