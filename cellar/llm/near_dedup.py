@@ -6,15 +6,18 @@ as the text's signature, so texts agree in a coordinate as often as they are
 alike.  A few darts per coordinate are thrown, however long the text is.
 
 Texts that agree in a whole band of coordinates are candidates.  In each such
-bucket the members are compared with two of them, not with each other; members
-that belong to different classes afterwards are compared with others, until no
-new link is found.  A link is a real similarity, taken from all word runs of
-both texts.
+bucket the members are first compared with a few of them, which joins most near
+copies.  Then all pairs of a bucket that still belong to different classes are
+settled: parity bits of their word runs prove nearly all of them unlike, and
+the others are compared.  A link is a real similarity, taken from all word runs
+of both texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,10 @@ SIMILAR = 0.8
 #: Bands of a signature and coordinates of a band: texts of similarity 0.8 share a band in all but 1 of 2,800 cases.
 BANDS = 20
 BAND_ROWS = 5
+#: 64-bit words of a text's parity bits.  More of them prove more pairs of long texts unlike without a comparison.
+PARITY_WORDS = 16
+#: Members of a bucket that one block holds; blocks meet in pairs, each pair of them on its own.
+BLOCK = 500
 #: Links and pairs (about 40 bytes each) that may be broadcast.
 BROADCAST_ROWS = 200_000
 #: Words that a task works on at once.
@@ -104,8 +111,19 @@ def word_runs(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
     return hashed[place < np.repeat(counts, lengths)], counts
 
 
+def parity_bits(owner: np.ndarray, runs: np.ndarray, owners: int) -> np.ndarray:
+    """An (owners, PARITY_WORDS) array: each bit tells whether an odd number of the text's distinct runs fall on it.
+
+    Runs that two texts share cancel out, so the bits in which the texts differ
+    are at most as many as the runs that only one of them has.
+    """
+    size = PARITY_WORDS * 64
+    odd = np.bincount(owner * size + runs % size, minlength=owners * size).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(owners, size), axis=1).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text_key, words) to (doc_id, text_key, bands, runs)."""
+    """(doc_id, text_key, words) to (doc_id, text_key, bands, parity, n_runs, runs), with each run once."""
     for batch in batches:
         lengths = np.diff(batch["words"].offsets.to_numpy()).astype(np.int64)
         first = 0
@@ -120,13 +138,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(part), axis=0)
             for k in range(BAND_ROWS):
                 bands = _mix(bands + signature[:, :, k])
+            distinct = np.unique(owner.astype(np.uint64) << np.uint64(32) | runs >> np.uint64(32))
+            owner, runs = (distinct >> np.uint64(32)).astype(np.int64), distinct.astype(np.uint32)
+            counts = np.bincount(owner, minlength=len(part)).astype(np.int32)
+            parity = parity_bits(owner, runs.astype(np.int64), len(part))
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             yield pa.record_batch(
                 {
                     "doc_id": part["doc_id"],
                     "text_key": part["text_key"],
                     "bands": pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * BANDS, bands.ravel().view(np.int64)),
-                    "runs": pa.ListArray.from_arrays(offsets, (runs >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                    "parity": pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * PARITY_WORDS, parity.ravel()),
+                    "n_runs": counts,
+                    "runs": pa.ListArray.from_arrays(offsets, runs.view(np.int32)),
                 }
             )
 
@@ -141,14 +165,14 @@ def text_key(words: Column) -> Column:
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, bands, runs) of all documents with words, in the work folder."""
+    """(doc_id, text_key, bands, parity, n_runs, runs) of all documents with words, in the work folder."""
     worded = let(
         word_array(F.col("text")),
         lambda words: F.struct(text_key(words).alias("text_key"), F.transform(words, lambda w: F.xxhash64(w)).alias("words")),
     )
     texts = docs.where(has_words(F.col("text"))).select("doc_id", worded.alias("worded")).select("doc_id", "worded.text_key", "worded.words")
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return saved(texts.mapInArrow(_sketch, f"doc_id {doc_id}, text_key binary, bands array<long>, runs array<int>"), "sketches")
+    return saved(texts.mapInArrow(_sketch, f"doc_id {doc_id}, text_key binary, bands array<long>, parity array<long>, n_runs int, runs array<int>"), "sketches")
 
 
 def _links(pairs: DataFrame, sketches: DataFrame, similar: float) -> DataFrame:
@@ -159,7 +183,6 @@ def _links(pairs: DataFrame, sketches: DataFrame, similar: float) -> DataFrame:
         .join(small(ends, BROADCAST_ROWS), "text_key", "left_semi")
         .groupBy("text_key")
         .agg(F.first("runs").alias("runs"))
-        .select("text_key", F.array_distinct("runs").alias("runs"))
     )
     shared = F.size(F.array_intersect("a_runs", "b_runs"))
     return (
@@ -196,41 +219,67 @@ def connected(links: DataFrame) -> DataFrame:
     return links.toDF("node", "root") if roots is None else roots
 
 
+def _classed(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """(band, text_key, root) of all members of the buckets."""
+    known = small(roots, BROADCAST_ROWS).select(F.col("node").alias("text_key"), "root")
+    return buckets.join(known, "text_key", "left").select("band", "text_key", F.coalesce("root", "text_key").alias("root"))
+
+
+def _head_pairs(member: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member and two heads of its bucket, if their classes differ.
+
+    All buckets rank their members alike, so most members of a class meet the same two.
+    """
+    turn = F.struct(F.xxhash64("text_key").alias("turn"), "text_key", "root")
+    heads = member.groupBy("band").agg(F.array(F.min(turn), F.max(turn)).alias("heads"))
+    met = member.join(heads, "band").select("text_key", "root", F.explode("heads").alias("head")).where("root != head.root")
+    return met.select(F.least("text_key", "head.text_key").alias("a"), F.greatest("text_key", "head.text_key").alias("b")).distinct()
+
+
+def _open_pairs(member: DataFrame, sketches: DataFrame, similar: float) -> DataFrame:
+    """All pairs (a, b) that share a bucket but no class, except those whose parity bits or lengths prove them unlike.
+
+    Members of a large bucket are dealt to blocks, and each two blocks meet
+    under a key of their own, so that no task gets a whole bucket.
+    """
+    mixed = member.groupBy("band").agg(F.count("*").alias("members"), F.min("root").alias("first"), F.max("root").alias("last")).where("first != last")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    traits = sketches.groupBy("text_key").agg(F.first(F.struct("n_runs", "parity")).alias("trait"))
+    dealt = member.join(mixed.select("band", blocks.alias("blocks")), "band").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks").cast("int"))
+    dealt = saved(dealt.join(traits, "text_key"), "open-members")
+
+    # Plain columns: the join reads them for every pair.
+    bits = range(PARITY_WORDS)
+    plain = lambda end: [F.col("text_key").alias(end), F.col("root").alias(f"{end}_root"), F.col("trait.n_runs").alias(f"{end}_runs"), *(F.col("trait.parity")[k].alias(f"{end}{k}") for k in bits)]
+    a = dealt.select("band", F.col("block").alias("i"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"), *plain("a"))
+    b = dealt.select("band", F.explode(F.sequence(F.lit(0), "block")).alias("i"), F.col("block").alias("j"), *plain("b"))
+    once = (F.col("i") < F.col("j")) | (F.col("a") < F.col("b"))
+    # Of near copies, at most this share of all runs stands on one side only; the last part is for rounding.
+    most = (F.col("a_runs") + F.col("b_runs")) * F.lit((1 - similar) / (1 + similar)) + F.lit(1e-6)
+    differ = reduce(add, (F.bit_count(F.col(f"a{k}").bitwiseXOR(F.col(f"b{k}"))) for k in bits))
+    met = a.join(b, ["band", "i", "j"]).where(once & (F.col("a_root") != F.col("b_root")) & (F.abs(F.col("a_runs") - F.col("b_runs")) <= most) & (differ <= most))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_classes(sketches: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """(node, root) for the text_keys of :func:`sketch` that have a near copy of other words."""
+    """(node, root) for the text_keys of :func:`sketch` that have a near copy of other words.
+
+    Every pair of texts that share a band is compared, is proven unlike, or
+    belongs to one class through other links.
+    """
     placed = sketches.groupBy("text_key").agg(F.first("bands").alias("bands")).select(F.explode("bands").alias("band"), "text_key")
     shared = placed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     buckets = saved(placed.join(shared.select("band"), "band"), "buckets")
 
-    links, tested, round_no = None, None, 0
-    roots = connected(buckets.select(F.col("text_key").alias("a"), F.col("text_key").alias("b")).limit(0))
-    while True:
-        member = buckets.join(small(roots, BROADCAST_ROWS).select(F.col("node").alias("text_key"), "root"), "text_key", "left").select(
-            "band", "text_key", F.coalesce("root", "text_key").alias("root")
-        )
-        # At first all buckets rank alike, so that most members of a class meet the same two.
-        # Later each bucket has its own orders, and the few that still mix classes compare with more members.
-        orders = range(1) if not round_no else range(4 * round_no, 4 * round_no + 4)
-        turns = [F.xxhash64("text_key", F.lit(n), F.col("band") if n else F.lit(0)).alias("turn") for n in orders]
-        ends = [end(F.struct(turn, "text_key", "root")) for turn in turns for end in (F.min, F.max)]
-        heads = member.groupBy("band").agg(F.array(*ends).alias("heads"), F.min("root").alias("first"), F.max("root").alias("last"))
-        heads = heads.where("first != last").select("band", "heads")
-        met = member.join(heads, "band").select("text_key", "root", F.explode("heads").alias("head"))
-        pairs = (
-            met.where("root != head.root")
-            .select(F.least("text_key", "head.text_key").alias("a"), F.greatest("text_key", "head.text_key").alias("b"))
-            .distinct()
-        )
-        pairs = saved(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        if pairs.isEmpty():
-            return roots
+    links = buckets.select(F.col("text_key").alias("a"), F.col("text_key").alias("b")).limit(0)
+    roots = connected(links)
+    for find in (_head_pairs, partial(_open_pairs, sketches=sketches, similar=similar)):
+        pairs = saved(find(_classed(buckets, roots)), "pairs")
         found = saved(_links(pairs, sketches, similar), "links")
-        if found.isEmpty() and round_no:
-            return roots
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        roots = connected(links)
-        round_no += 1
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            roots = connected(links)
+    return roots
 
 
 def duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
