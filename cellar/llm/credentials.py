@@ -28,7 +28,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LOGIN = re.compile(r"""(?ai)\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[\w.@+-]{2,}""")
 ENDPOINT = re.compile(r"""(?ai)\b(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]{3,}|(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[\w.:-]{3,})""")
-WEAK = re.compile(r"(?a)(?<![\w+/=-])(?=[\w+/-]{0,199}[0-9])(?=[\w+/-]{0,199}[A-Za-z])[\w+/-]{16,200}={0,2}(?![\w+/=-])")
+# A run that an equals sign and a value follow is a name.
+WEAK = re.compile(r"(?a)(?<![\w+/-])[\w+/-]{16,}={0,2}(?![\w+/=-])")
+DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 #: Characters between the parts of one credential at most.
 SCOPE = 300
 
@@ -63,7 +65,7 @@ def linked_secrets(text: str, clear: list[tuple[int, int, str, int]], scope: int
         return []
     places = [m.span() for m in ENDPOINT.finditer(text)]
     taken = sorted([(a, b) for a, _, _, b in clear] + logins + places)
-    weak = [m.span() for m in WEAK.finditer(text)]
+    weak = [m.span() for m in WEAK.finditer(text) if DIGIT.search(m[0]) and LETTER.search(m[0])]
     if not weak:
         return []
     latest = np.maximum.accumulate(np.array([b for _, b in taken]))
