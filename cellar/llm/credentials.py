@@ -43,18 +43,22 @@ def clear_secrets(text: str) -> list[tuple[int, int, str, int]]:
     return found
 
 
-def _near(starts: np.ndarray, ends: np.ndarray, others: list[tuple[int, int]], scope: int) -> np.ndarray:
-    """For each span the index of a part of ``others`` (sorted) within ``scope`` characters, or -1."""
-    if not others:
-        return np.full(len(starts), -1)
-    first, last = np.array(others).T
-    # Parts of one kind do not overlap, so their ends are sorted too: the first that ends late enough is the candidate.
-    at = np.searchsorted(last, starts - scope)
-    return np.where((at < len(first)) & (first[np.minimum(at, len(first) - 1)] <= ends + scope), at, -1)
+def _near(starts: np.ndarray, ends: np.ndarray, others: list[tuple[int, int]], scope: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each span the index range (first, past the last) of the parts of ``others`` (sorted) within ``scope`` characters."""
+    first, last = np.array(others, np.int64).reshape(-1, 2).T
+    # Parts of one kind do not overlap, so their ends are sorted too.
+    return np.searchsorted(last, starts - scope), np.searchsorted(first, ends + scope, side="right")
+
+
+def _covered(others: list[tuple[int, int]], low: np.ndarray, high: np.ndarray) -> list[tuple[int, int]]:
+    """The parts that lie in any of the index ranges, each once."""
+    size = len(others) + 1
+    open_ranges = np.cumsum(np.bincount(low, minlength=size) - np.bincount(high, minlength=size))
+    return [others[i] for i in np.flatnonzero(open_ranges)]
 
 
 def linked_secrets(text: str, clear: list[tuple[int, int, str, int]], scope: int = SCOPE) -> list[tuple[int, int, str, int]]:
-    """Weak candidates with the login and endpoint that complete them.
+    """Weak candidates with all logins and endpoints near them.
 
     Parts are joined on the distance between their spans, by search in sorted
     positions, so that the work does not grow with the square of their number.
@@ -74,13 +78,13 @@ def linked_secrets(text: str, clear: list[tuple[int, int, str, int]], scope: int
     if not weak:
         return []
     starts, ends = np.array(weak).T
-    key, login, place = (_near(starts, ends, x, scope) for x in (keys, logins, places))
-    found = set()
-    for i, (a, b) in enumerate(weak):
-        if key[i] >= 0 or (login[i] >= 0 and place[i] >= 0):
-            found.add((a, 5, "weak", b))
-            found |= {(x[n][0], rank, KINDS[rank], x[n][1]) for rank, x, n in ((3, logins, login[i]), (4, places, place[i])) if n >= 0}
-    return list(found)
+    near = [_near(starts, ends, x, scope) for x in (keys, logins, places)]
+    key, login, place = (low < high for low, high in near)
+    usable = key | (login & place)
+    found = [(a, 5, "weak", b) for (a, b), use in zip(weak, usable, strict=True) if use]
+    for rank, parts, (low, high) in ((3, logins, near[1]), (4, places, near[2])):
+        found += [(a, rank, KINDS[rank], b) for a, b in _covered(parts, low[usable], high[usable])]
+    return found
 
 
 def _spans(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
