@@ -62,8 +62,10 @@ def format_conversations(messages: DataFrame, branches: int | None = 1, learn: s
     A path's score is the sum of its messages' scores, null counting as 0; ties
     go to the leaf that sorts first.  ``mask`` lists (start, length) in
     characters of ``formatted``: the escaped texts of role ``learn``.  Null
-    roles and texts count as empty.
+    roles and texts count as empty.  Messages without a tree form one together.
     """
+    # Joins match a struct that holds a null, but not the null itself.
+    messages = messages.withColumn("tree", F.struct("tree"))
     paths = reply_paths(messages)
     told = paths.join(messages.select("tree", "node", "role", "text", F.coalesce("score", F.lit(0.0)).alias("score")), ["tree", "node"])
     if branches is not None:
@@ -81,7 +83,7 @@ def format_conversations(messages: DataFrame, branches: int | None = 1, learn: s
     turn = F.struct((-F.col("up")).alias("place"), F.concat("head", "body", F.lit(END)).alias("turn"), "start", F.length("body").alias("length"), "learnt")
     lined = turns.withColumn("start", start.cast("long")).groupBy("tree", "leaf").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     return lined.join(best, ["tree", "leaf"]).select(
-        "tree",
+        F.col("tree.tree").alias("tree"),
         "leaf",
         "branch",
         "score",
