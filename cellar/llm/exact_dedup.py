@@ -2,9 +2,9 @@
 
 Sampled splitters cut the ordered texts into ranges, each range is sorted with
 spills to disk, and equal texts then lie side by side, where they are compared
-in full.  A text that a large share of the rows repeat is cut into pieces by
-identifier, so that its copies spread over many ranges; the pieces of a text
-are put together again from one small row each.
+in full.  The copies of every text are dealt to pieces by identifier, so that
+those of a much repeated text spread over many ranges; the pieces of a text are
+put together again by its SHA-256 digest, from one small row each.
 """
 
 from __future__ import annotations
