@@ -1,15 +1,18 @@
 """Exact token counts of documents of any length.
 
-A huge text is encoded in overlapping chunks.  A chunk's edges may cut a token,
-so two neighbours are joined inside their overlap, at a place where both end a
-token and white space follows: no token reaches across it, whatever stands
-further on.  If the overlap has no such place, it is widened.
+Texts up to the size of a chunk are counted whole.  A huge text is encoded in
+overlapping chunks.  A chunk's edges may cut a token, so two neighbours are
+joined inside their overlap, at a place where both end a token and white space
+follows: no token reaches across it, whatever stands further on.  If the
+overlap has no such place, it is widened.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import reduce
+from itertools import repeat
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,57 +24,64 @@ from cellar.llm.text import filled
 #: Characters of a chunk, and of the overlap of two chunks at first.
 CHUNK = 50_000
 OVERLAP = 200
-#: Words whose token counts a task remembers at most.
-REMEMBERED = 300_000
+#: Characters of texts that are counted together.
+TOGETHER = 2_000_000
+#: Words that a task remembers at most, with their token counts once they have recurred.
+REMEMBERED = 1_000_000
 #: White space in every definition.  Other kinds stay inside a word and are left to the tokenizer.
-SPACES = str.maketrans("\n\t\r", "   ")
+SPACES = " \n\t\r"
 
 
-class WordCounter:
-    """Token counts by a tokenizer that drops white space, so that words are encoded apart.
+class TokenCounter:
+    """Token counts by a tokenizer that drops white space, so that no token reaches across it.
 
-    Words recur, so each is encoded once and remembered.
+    Most words recur, so a word met for the second time is encoded by itself
+    and remembered.  Words that are new are encoded together, text by text.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, int] = {"": 0}
+        self.forget()
 
-    def learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known = {"": 0}
-        new = [w for w in words if w not in self.known]
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            self.known.update(zip(part, map(len, self.tokenizer.encode_batch(part, add_special_tokens=False)), strict=True))
+    def forget(self) -> None:
+        self.known: dict[str, int] = {"": 0}
+        self.met: set[str] = set()
+
+    def _encoded(self, texts: list[str]) -> Iterator[int]:
+        return map(len, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def counts(self, texts: list[str]) -> list[int]:
+        """Tokens of each text."""
+        if len(self.known) + len(self.met) > REMEMBERED:
+            self.forget()
+        known, met = self.known, self.met
+        split = [reduce(lambda text, space: text.replace(space, " "), SPACES[1:], text).split(" ") for text in texts]
+        new = [[w for w in words if w not in known] for words in split]
+        again = set()
+        for words in new:
+            for w in words:
+                (again if w in met else met).add(w)
+        met -= again
+        recurring = list(again)
+        known.update(zip(recurring, self._encoded(recurring), strict=True))
+        rest = self._encoded([" ".join(w for w in words if w not in known) for words in new])
+        return [own + sum(map(known.get, words, repeat(0))) for own, words in zip(rest, split, strict=True)]
 
     def ends(self, text: str) -> list[tuple[int, int]]:
-        """(position, tokens so far) at the end of each word of a chunk."""
-        words = text.translate(SPACES).split(" ")
-        self.learn(set(words))
-        at, tokens, found = -1, 0, []
-        for word in words:
-            at += len(word) + 1
-            tokens += self.known[word]
-            if word:
-                found.append((at, tokens))
-        return found
-
-    def count(self, text: str) -> int:
-        """Tokens of a text that is encoded in one piece."""
-        words = text.translate(SPACES).split(" ")
-        self.learn(set(words))
-        return sum(map(self.known.__getitem__, words))
+        """(position, tokens so far) at each token end that white space follows, and at the end of the chunk."""
+        offsets = self.tokenizer.encode(text, add_special_tokens=False).offsets
+        found = [(end, k) for k, (_, end) in enumerate(offsets, 1) if end < len(text) and text[end] in SPACES]
+        return [*found, (len(text), len(offsets))]
 
 
 def spliced_count(counter, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
     """Tokens of a text, encoded ``chunk`` characters at a time.
 
-    ``counter.ends`` gives the token ends of a chunk that white space follows
-    or that lie at its end, with the tokens so far.
+    ``counter.ends`` gives the token ends of a chunk that white space follows,
+    with the tokens so far, and last the end of the chunk.
     """
     if len(text) <= chunk:
-        return counter.count(text)
+        return counter.counts([text])[0]
     start, stop = 0, chunk
     total, left = 0, counter.ends(text[:stop])
     while stop < len(text):
@@ -93,7 +103,7 @@ def spliced_count(counter, text: str, chunk: int = CHUNK, overlap: int = OVERLAP
         at, tokens = common
         total += tokens - ends[start + at]
         start, stop, left = begin, min(len(text), begin + max(chunk, 2 * wide)), right
-    return total + (left[-1][1] if left else 0)
+    return total + left[-1][1]
 
 
 def token_count(text: Column, tokenizer: str) -> Column:
@@ -105,9 +115,16 @@ def token_count(text: Column, tokenizer: str) -> Column:
 
     @F.pandas_udf("long")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = WordCounter(tokenizer)
+        counter = TokenCounter(tokenizer)
         for batch in texts:
-            yield batch.map(lambda text: spliced_count(counter, text)).astype("int64")
+            sizes = batch.str.len()
+            short = sizes <= CHUNK
+            found = pd.Series(0, batch.index, "int64")
+            for _, part in batch[short].groupby(sizes[short].cumsum() // TOGETHER):
+                found[part.index] = counter.counts(list(part))
+            for place, text in batch[~short].items():
+                found[place] = spliced_count(counter, text)
+            yield found
 
     return count(filled(text))
 
