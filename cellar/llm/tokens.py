@@ -25,9 +25,9 @@ from cellar.llm.text import filled
 CHUNK = 50_000
 OVERLAP = 200
 #: Characters of texts that are counted together.
-TOGETHER = 2_000_000
+TOGETHER = 300_000
 #: Words that a task remembers at most, with their token counts once they have recurred.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: White space in every definition.  Other kinds stay inside a word and are left to the tokenizer.
 SPACES = " \n\t\r"
 
@@ -40,6 +40,8 @@ class TokenCounter:
     """
 
     def __init__(self, path: str):
+        # Tasks already run side by side; threads of the tokenizer's own would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.forget()
 
