@@ -13,11 +13,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellar.functions.text import as_text, utf8_bytes
 from cellar.functions.time import to_column
+from cellar.operators.sequences import numbered, ordered_parts, with_neighbour
 from cellar.schema import (
     CELL_COLUMNS,
     CELL_KEY,
@@ -136,36 +137,31 @@ def snapshot_as_of(versions: DataFrame, as_of) -> DataFrame:
     return current_cells(versions.where(F.col(TS) <= to_column(as_of)))
 
 
-DAY_COLUMN = "_day"
-
-
-def day_buckets(versions: DataFrame) -> DataFrame:
-    """Distinct versions with ``_day``, the calendar day of their ``ts``.
+def cell_version_history(versions: DataFrame, parts: int | None = None) -> DataFrame:
+    """Every distinct version of each cell, newest first, numbered from 1.
 
-    Versions are ordered by ``ts`` first, so a cell's days order its versions
-    too.  Work that must see a cell's versions in order is split by day: a
-    cell rewritten by many loads spreads over many tasks instead of one.
+    The versions are numbered in contiguous parts of their sorted order, so a
+    cell that was rewritten very often spreads over many tasks.
     """
-    day = F.coalesce(F.to_date(F.col(TS)), F.lit("0001-01-01").cast("date"))
-    return versions.select(*CELL_COLUMNS).distinct().withColumn(DAY_COLUMN, day)
+    newest_first = [F.col(TS).desc(), F.col(VALUE).desc()]
+    placed = ordered_parts(versions.select(*CELL_COLUMNS).distinct(), [*CELL_KEY, *newest_first], parts)
+    return numbered(placed, CELL_KEY, newest_first, "version").select(*CELL_KEY, F.col("version").cast("int").alias("version"), VALUE, TS)
 
 
-def cell_version_history(versions: DataFrame) -> DataFrame:
-    """Every distinct version of each cell, newest first, numbered from 1.
+def cell_value_periods(versions: DataFrame, parts: int | None = None) -> DataFrame:
+    """Each cell's history as periods of one value: ``value``, ``valid_from``, ``valid_to``.
 
-    Versions are numbered inside each (cell, day); a day's offset is the
-    number of the cell's versions on later days, from a per-day count table
-    whose window per cell holds one row per day.  No step needs all versions
-    of a cell in one task.
+    Of versions with the same time the greatest value counts.  Neighbouring
+    times with equal values are one period, which ends when the next begins;
+    the last one has no end.  A value that returns starts a new period.  A cell
+    with very many versions spreads over many tasks.
     """
-    dated = day_buckets(versions)
-    per_day = dated.groupBy(*CELL_KEY, DAY_COLUMN).agg(F.count(F.lit(1)).alias("_n"))
-    later = Window.partitionBy(*CELL_KEY).orderBy(F.col(DAY_COLUMN).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(*CELL_KEY, DAY_COLUMN, F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*CELL_KEY, DAY_COLUMN).orderBy(F.col(TS).desc(), F.col(VALUE).desc())
-    numbered = dated.withColumn("_rn", F.row_number().over(within))
-    return numbered.join(offsets, [*CELL_KEY, DAY_COLUMN]).select(
-        ROWKEY, FAMILY, QUALIFIER, (F.col("_rn") + F.col("_offset")).cast("int").alias("version"), VALUE, TS
+    written = versions.groupBy(*CELL_KEY, TS).agg(F.max(VALUE).alias(VALUE))
+    placed = ordered_parts(written, [*CELL_KEY, TS], parts)
+    compared = with_neighbour(placed, CELL_KEY, [TS, VALUE], "_before")
+    starts = compared.where(~F.col(f"_before.{VALUE}").eqNullSafe(F.col(VALUE)) | F.col("_before").isNull())
+    return with_neighbour(starts, CELL_KEY, [TS], "_next", ahead=True).select(
+        *CELL_KEY, VALUE, F.col(TS).alias("valid_from"), F.col(f"_next.{TS}").alias("valid_to")
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.functions.time import day_stamp, month_stamp
-from cellar.operators.cells import DAY_COLUMN, day_buckets
-from cellar.schema import CELL_KEY, DEFAULT_FAMILY, FAMILY, QUALIFIER, ROWKEY, TS, VALUE
+from cellar.operators.sequences import ordered_parts, with_neighbour
+from cellar.schema import CELL_COLUMNS, CELL_KEY, DEFAULT_FAMILY, FAMILY, QUALIFIER, ROWKEY, TS, VALUE
 
 
 def _ranked(df: DataFrame, order, n: int) -> DataFrame:
@@ -64,31 +64,22 @@ def date_stamps(versions: DataFrame) -> DataFrame:
     return with_date_stamps(per_ts).select(TS, "day_stamp", "month_stamp", "cells")
 
 
-def load_churn(versions: DataFrame) -> DataFrame:
+def load_churn(versions: DataFrame, parts: int | None = None) -> DataFrame:
     """Per load time: how many of its versions created, changed or merely rewrote a cell.
 
     Exact repeats count once.  Each version is compared with the version
     before it of the same cell (ordered by ``ts``, then value): none before
     means a new cell, an equal value an unchanged rewrite, otherwise a change.
-    The comparison runs inside each (cell, day); the first version of a day
-    takes the newest version of the cell's previous day from a per-day table,
-    so a cell rewritten by many loads is never handled by one task.
+    A cell that was rewritten very often spreads over many tasks.
     """
-    dated = day_buckets(versions)
-    in_day = Window.partitionBy(*CELL_KEY, DAY_COLUMN).orderBy(TS, VALUE)
-    local = dated.select(
-        *CELL_KEY, DAY_COLUMN, VALUE, TS, F.lag(VALUE).over(in_day).alias("_prior"), (F.row_number().over(in_day) == 1).alias("_first")
-    )
-    newest = dated.groupBy(*CELL_KEY, DAY_COLUMN).agg(F.max(F.struct(TS, VALUE)).alias("_last"))
-    by_day = Window.partitionBy(*CELL_KEY).orderBy(DAY_COLUMN)
-    previous_day = newest.select(*CELL_KEY, DAY_COLUMN, F.lag("_last").over(by_day).alias("_before"))
-    joined = local.join(previous_day, [*CELL_KEY, DAY_COLUMN])
-    prior = F.when(F.col("_first"), F.col("_before").getField(VALUE)).otherwise(F.col("_prior"))
-    is_new = F.col("_first") & F.col("_before").isNull()
-    kinds = joined.select(
+    placed = ordered_parts(versions.select(*CELL_COLUMNS).distinct(), [*CELL_KEY, TS, VALUE], parts)
+    kinds = with_neighbour(placed, CELL_KEY, [TS, VALUE], "_before").select(
         ROWKEY,
         TS,
-        F.when(is_new, F.lit("new")).when(prior == F.col(VALUE), F.lit("same")).otherwise(F.lit("changed")).alias("_kind"),
+        F.when(F.col("_before").isNull(), F.lit("new"))
+        .when(F.col(f"_before.{VALUE}").eqNullSafe(F.col(VALUE)), F.lit("same"))
+        .otherwise(F.lit("changed"))
+        .alias("_kind"),
     )
     return kinds.groupBy(TS).agg(
         F.count(F.lit(1)).alias("versions"),

@@ -110,6 +110,20 @@ def cell_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cell_ops.cell_version_history(store(spark, tables_dir))
 
 
+CELL_VALUE_PERIODS_SQL = """
+WITH v AS (SELECT rowkey, family, qualifier, ts, max(value) AS value FROM cell_store GROUP BY ALL),
+s AS (SELECT *, lag(value) OVER w IS DISTINCT FROM value AS starts FROM v WINDOW w AS (PARTITION BY rowkey, family, qualifier ORDER BY ts))
+SELECT rowkey, family, qualifier, value, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY rowkey, family, qualifier ORDER BY ts) AS valid_to
+FROM s WHERE starts
+"""
+
+
+def cell_value_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cell's history as periods in which it held one value."""
+    return cell_ops.cell_value_periods(store(spark, tables_dir))
+
+
 KEY_RANGE_SCAN_SQL = f"""
 WITH r AS ({CELLS_TO_ROWS_SQL}) SELECT * FROM r WHERE rowkey >= 'NXT' AND rowkey < 'PRM'
 """
