@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -31,3 +32,22 @@ def separator_count(key: Column, sep: str = "|") -> Column:
 def first_null_name(names: Sequence[str]) -> Column:
     """The name of the first column in ``names`` that is null, else null."""
     return F.coalesce(*[F.when(F.col(n).isNull(), F.lit(n)) for n in names])
+
+
+def clean_feed_key(key: Column) -> Column:
+    """One spelling for all spellings of a feed key, ``origin|document|operator|contract``.
+
+    Spaces around origin, operator and contract go, the origin's a-z become
+    A-Z, and the document loses its ``.``, ``-``, ``/`` and spaces.  Keys of any
+    other number of parts stay as they are.  A clean key does not change.
+    """
+    parts = F.split(key, "\\|", -1)
+    origin, document, operator, contract = (F.get(parts, F.lit(i)) for i in range(4))
+    upper = F.translate(F.trim(origin), string.ascii_lowercase, string.ascii_uppercase)
+    joined = F.concat_ws("|", upper, clean_document(document), F.trim(operator), F.trim(contract))
+    return F.when(F.size(parts) == 4, joined).otherwise(key)
+
+
+def clean_document(document: Column) -> Column:
+    """A customer document without punctuation and spaces; leading zeros stay."""
+    return F.translate(document, ".-/ ", "")

@@ -9,6 +9,7 @@ Layout under the table folder::
     generation=00000002-append/range_id=N/       cells added on top of it
     generation=00000003-base/range_id=N/         replaces everything before it; may hold several
                                                  versions of a cell
+    generation=00000004-ranges/range_id=N/       replaces the key ranges that its _ranges.json lists
 
 Every load is first written completely into its own staging folder by one
 Spark job (sorted by ``rowkey, family, qualifier`` and split into the key
@@ -19,7 +20,9 @@ cells, which is what makes an append an upsert.  Truncate, purge and compaction
 publish a new base or snapshot; older generations stay on disk untouched (they
 are the previous table, readable until the new one is complete) and are
 ignored by readers.  A table that is a single snapshot is read without any
-version resolution (no shuffle).  One writer at a time.
+version resolution (no shuffle).  Repairs that concern few key ranges rewrite
+only those: readers then skip the older folders of these ranges.  One writer at
+a time.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +42,11 @@ from cellar.schema import CELL_COLUMNS, CELL_SCHEMA, DEFAULT_FAMILY, FAMILY, QUA
 from cellar.sinks import files
 
 GENERATION = "generation"
+ADOPTED = "adopted"
 REPLACING = ("base", "snapshot")
-_GENERATION = re.compile(r"^generation=((\d{8})-(base|snapshot|append)(?:-([A-Za-z0-9_.]+))?)$")
+_GENERATION = re.compile(r"^generation=((\d{8})-(base|snapshot|append|ranges)(?:-([A-Za-z0-9_.]+))?)$")
 META = "_table.json"
+RANGES = "_ranges.json"
 STAGING = "_staging"
 QUARANTINE = "_quarantine"
 
@@ -153,31 +159,37 @@ class CellTable:
         return any(g[2] == tag for g in self.generations())
 
     # -- reading --------------------------------------------------------
-    def versions(self) -> DataFrame:
-        """Every visible cell version, with its ``range_id``."""
-        gens = self.generations()
-        has_base = any(g[1] in REPLACING for g in gens)
+    def _scan(self) -> DataFrame:
+        """Every visible cell version with its ``generation`` folder and ``range_id``.
+
+        The generation folders are partitions of the table folder, so all of
+        them are read by one scan, and key ranges that a later generation
+        replaced are pruned from it by their folder names.
+        """
+        visible = self._visible_generations()
+        schema = T.StructType(CELL_SCHEMA.fields + [T.StructField(GENERATION, T.StringType()), T.StructField(RANGE_ID, T.IntegerType())])
         parts: list[DataFrame] = []
         adopted = self.meta().get("base")
-        if adopted and not has_base:
-            parts.append(
-                self.spark.read.schema(CELL_SCHEMA)
-                .parquet(adopted)
-                .withColumn(RANGE_ID, range_id_column(F.col(ROWKEY), self.splits()))
-            )
-        paths = self.visible()
-        if paths:
-            # The generation folders are partitions of the table folder, so all
-            # of them are read by one scan.
-            schema = T.StructType(CELL_SCHEMA.fields + [T.StructField(GENERATION, T.StringType()), T.StructField(RANGE_ID, T.IntegerType())])
-            scan = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-            parts.append(scan.select(*STORED_SCHEMA.fieldNames()))
+        if adopted and not any(g[1] in REPLACING for g in visible):
+            base = self.spark.read.schema(CELL_SCHEMA).parquet(adopted)
+            parts.append(base.select("*", F.lit(ADOPTED).alias(GENERATION), range_id_column(F.col(ROWKEY), self.splits()).alias(RANGE_ID)))
+        if visible:
+            paths = [f"{self.path}/{g[3]}" for g in visible]
+            parts.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths))
         if not parts:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            return self.spark.createDataFrame([], schema)
+        replaced = F.lit(False)
+        for _, kind, _, folder in visible:
+            if kind == "ranges":
+                ids = files.read_json(self.spark, f"{self.path}/{folder}/{RANGES}")
+                # Folder names start with the generation's number, so they sort by age.
+                older = (F.col(GENERATION) < F.lit(folder.removeprefix(f"{GENERATION}="))) | (F.col(GENERATION) == ADOPTED)
+                replaced = replaced | (older & F.col(RANGE_ID).isin(ids))
+        return reduce(DataFrame.unionByName, [p.where(~replaced) for p in parts])
+
+    def versions(self) -> DataFrame:
+        """Every visible cell version, with its ``range_id``."""
+        return self._scan().select(*STORED_SCHEMA.fieldNames())
 
     def current(self) -> DataFrame:
         """The table's contents: the newest version of each cell.
@@ -229,7 +241,7 @@ class CellTable:
 
     def publish(self, staging: str, kind: str, tag: str | None = None) -> str:
         """Make a fully written staging folder the next generation (one rename)."""
-        if kind not in REPLACING + ("append",):
+        if kind not in REPLACING + ("append", "ranges"):
             raise ValueError(kind)
         if tag is not None and not re.fullmatch(r"[A-Za-z0-9_.]+", tag):
             raise ValueError(f"bad generation tag {tag!r}")
@@ -250,6 +262,15 @@ class CellTable:
         """
         return self.publish(self.stage(cells, n), "snapshot" if unique else "base", tag)
 
+    def replace_ranges(self, cells: DataFrame, range_ids: Sequence[int], n: int | None = None, tag: str | None = None) -> str:
+        """Replace the given key ranges with ``cells``, whose keys all lie in them.
+
+        The rest of the table is neither read nor written.
+        """
+        staging = self.stage(cells, n)
+        files.write_json(self.spark, f"{staging}/{RANGES}", sorted(range_ids))
+        return self.publish(staging, "ranges", tag)
+
     def compact(self, n: int | None = None, tag: str | None = None) -> str:
         """Rewrite the table with its current cells only, as a snapshot."""
         return self.replace(self.current(), n, tag=tag, unique=True)
@@ -263,21 +284,9 @@ class CellTable:
         The numbers tell when the appends on top of a base call for
         compaction.
         """
-        parts: list[DataFrame] = []
-        adopted = self.meta().get("base")
-        if adopted and not any(g[1] in REPLACING for g in self.generations()):
-            parts.append(self.spark.read.schema(CELL_SCHEMA).parquet(adopted).select(F.lit("adopted").alias(GENERATION), ROWKEY, "ts"))
-        paths = self.visible()
-        if paths:
-            schema = T.StructType(CELL_SCHEMA.fields + [T.StructField(GENERATION, T.StringType()), T.StructField(RANGE_ID, T.IntegerType())])
-            parts.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(GENERATION, ROWKEY, "ts"))
-        if not parts:
-            return self.spark.createDataFrame([], "generation string, kind string, cells long, keys long, first_ts timestamp_ntz, last_ts timestamp_ntz")
-        cells = parts[0]
-        for p in parts[1:]:
-            cells = cells.unionByName(p)
+        cells = self._scan()
         per_key = cells.groupBy(GENERATION, ROWKEY).agg(F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
-        kind = F.coalesce(F.nullif(F.regexp_extract(GENERATION, "-(base|snapshot|append)", 1), F.lit("")), F.lit("adopted"))
+        kind = F.coalesce(F.nullif(F.regexp_extract(GENERATION, "-(base|snapshot|append|ranges)", 1), F.lit("")), F.lit(ADOPTED))
         return per_key.groupBy(GENERATION).agg(
             F.sum("_n").alias("cells"), F.count(F.lit(1)).alias("keys"), F.min("_lo").alias("first_ts"), F.max("_hi").alias("last_ts")
         ).select(GENERATION, kind.alias("kind"), "cells", "keys", "first_ts", "last_ts")
