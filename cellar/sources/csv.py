@@ -2,8 +2,8 @@
 
 Two forms are supported:
 
-* :func:`csv_source` reads CSV files with a header, every column a string,
-  through Spark's own CSV reader.
+* :func:`csv_source` and :func:`csv_files` read CSV files with a header each,
+  every column a string, through Spark's own CSV reader.
 * :func:`parse_csv_lines` parses exports that arrive as a table of lines
   ``(file_name, line_no, line)``.  Each file's header (line 1) names its
   columns, so files may order their columns differently.  Malformed lines are
@@ -15,7 +15,9 @@ Two forms are supported:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from csv import reader
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,19 +31,58 @@ _NEXT_FIELD = f",({_FIELD})"
 _QUOTED_SPAN = '"[^"]*+"'
 
 
-def csv_source(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
-    """CSV files with a header line, every column a string.
+def csv_source(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True) -> DataFrame:
+    """The good rows of :func:`csv_files`: CSV files with a header, every column a string."""
+    return csv_files(spark, path, sep, multi_line).rows
 
-    ``multi_line`` allows line breaks inside quotes; each file is then read by one task.
+
+def csv_files(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True) -> "ParsedCsv":
+    """CSV files with a header each, and the records that do not fit it.
+
+    A file's own header names its fields, so files may order their columns
+    differently or lack some, which are null then.  ``bad_lines`` has
+    ``file_name``, ``record`` (its text), ``values`` (as far as they could be
+    split) and ``reason``: ``field_count`` for records with more or fewer
+    fields than the header, which an unclosed quote makes too, or
+    ``repeated_column`` for all records of a file whose header names a column
+    twice.  Quoted fields may hold line breaks, so each file is read by one
+    task; with ``multi_line=False`` a line break always ends a record, and
+    large files are split.
     """
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .csv(path)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"),
+        "value",
+    )
+    # One row per file; files of one layout are read together.
+    first = lines.where("value != ''").groupBy("file").agg(F.min_by("value", "at").alias("header")).groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    rows, bad = [], []
+    for header, names in sorted((r["header"], r["files"]) for r in first):
+        columns = next(reader([header.removeprefix("\ufeff")], delimiter=sep), [])
+        fields = [f"c{i}" for i in range(len(columns))]
+        records = (
+            spark.read.schema(", ".join(f"{c} string" for c in [*fields, "_record"]))
+            .options(header=True, sep=sep, quote='"', escape='"', multiLine=multi_line, mode="PERMISSIVE", columnNameOfCorruptRecord="_record", columnPruning=False)
+            .csv(path)
+            .select("*", F.col("_metadata.file_path").alias("file"))
+            .where(F.col("file").isin(names))
+        )
+        repeated = len(set(columns)) < len(columns)
+        # Spark refuses queries that need no field besides the record, such as a count.
+        some_field = F.coalesce(F.length(fields[0]), F.lit(0)) >= 0
+        fits = F.col("_record").isNull() & F.lit(not repeated) & some_field
+        rows += [] if repeated else [records.where(fits).select(*[F.col(c).alias(name) for c, name in zip(fields, columns, strict=True)])]
+        bad.append(
+            records.where(~fits).select(
+                F.element_at(F.split("file", "/"), -1).alias("file_name"),
+                F.coalesce("_record", F.array_join(F.array(*fields), sep, "")).alias("record"),
+                F.array(*fields).alias("values"),
+                F.lit("repeated_column" if repeated else "field_count").alias("reason"),
+            )
+        )
+    return ParsedCsv(
+        rows=reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows) if rows else spark.createDataFrame([], "struct<>"),
+        bad_lines=reduce(DataFrame.union, bad) if bad else spark.createDataFrame([], "file_name string, record string, values array<string>, reason string"),
     )
 
 

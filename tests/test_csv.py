@@ -2,7 +2,7 @@ import csv
 import io
 import os
 
-from cellar.sources.csv import csv_source, land_csv_lines, parse_csv_lines
+from cellar.sources.csv import csv_files, csv_source, land_csv_lines, parse_csv_lines
 from cellar.schema import FEED_COLUMNS
 
 LINES = "file_name string, line_no long, line string"
@@ -99,3 +99,28 @@ def test_landed_parse_equals_direct_parse(spark, small, workdir):
     landed = land_csv_lines(lines, FEED_COLUMNS, os.path.join(workdir, "landed"))
     assert sorted(tuple(r) for r in landed.rows.collect()) == sorted(tuple(r) for r in direct.rows.collect())
     assert sorted(tuple(r) for r in landed.bad_lines.collect()) == sorted(tuple(r) for r in direct.bad_lines.collect())
+
+
+def test_files_of_a_folder_follow_their_own_headers(spark, workdir):
+    # Made-up exports: another column order, a byte-order mark, a missing column, line breaks in quotes and damaged lines.
+    written = {
+        "a.csv": 'id,name,note\n1,anna,"two\nlines"\n2,bert,"a ""b"", c"\n3,short\n4,too,many,fields\n',
+        "b.csv": "﻿name,id\ncarl,5\n",
+        "c.csv": "id,id\n6,7\n",
+        "d.csv": "",
+    }
+    for name, text in written.items():
+        with open(os.path.join(workdir, name), "w", newline="") as f:
+            f.write(text)
+    got = csv_files(spark, workdir)
+    rows = {(r["id"], r["name"], r["note"]) for r in got.rows.select("id", "name", "note").collect()}
+    assert rows == {("1", "anna", "two\nlines"), ("2", "bert", 'a "b", c'), ("5", "carl", None)}
+    bad = {(r["file_name"], r["record"].strip(), r["reason"]) for r in got.bad_lines.collect()}
+    assert bad == {("a.csv", "3,short", "field_count"), ("a.csv", "4,too,many,fields", "field_count"), ("c.csv", "6,7", "repeated_column")}
+    assert csv_source(spark, workdir).count() == 3
+
+
+def test_folder_without_lines(spark, workdir):
+    open(os.path.join(workdir, "empty.csv"), "w").close()
+    got = csv_files(spark, workdir)
+    assert (got.rows.count(), got.bad_lines.count()) == (0, 0)
