@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +33,15 @@ BAND = 1.5
 #: Parts that make tiles.  Sets of up to about 150 runs have no more parts, so no link between them can be missed;
 #: of larger ones that are just alike, 1 pair in 60,000 agrees in none of these parts.
 TILES = 24
-#: Times that each document is compared with two others of its tile before the rest is settled.
-ROUNDS = 3
+#: Comparisons with heads go on while one in so many finds a link.
+WORTHWHILE = 4
 #: Members of a tile that one block holds; blocks meet in pairs, each pair of them on its own.
 BLOCK = 500
 #: Pairs, classes and tiles (about 50 bytes each) that may be broadcast.
 BROADCAST_ROWS = 200_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
-SKETCH = "set_key binary, band int, size int, own boolean, tiles array<long>, bits array<long>, runs array<long>"
+SKETCH = "row_key binary, set_key binary, band int, size int, own boolean, tiles array<long>, bits array<long>"
+RUNS = "set_key binary, runs array<long>"
 
 
 def word_hashes(text: Column) -> Column:
@@ -92,47 +92,49 @@ def bitmap(runs: np.ndarray, band: int) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], run: int, shared: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, words) to (doc_id, :data:`SKETCH`), one row for each band of a document; its own band has its runs."""
+def _run_sets(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[bytes]]]:
+    """Batches with a column ``words``, a thousand rows at a time, with the runs of each row and their digest."""
     for batch in batches:
         for first in range(0, len(batch), 1000):
             part = batch.slice(first, 1000)
             ends = part["words"].offsets.to_numpy()
             words = part["words"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            place, rows = [], []
-            for i, (start, stop) in enumerate(zip(ends[:-1] - ends[0], ends[1:] - ends[0], strict=True)):
-                runs = distinct_runs(words[start:stop], run)
-                key = hashlib.md5(runs.tobytes()).digest()
-                for k, band in enumerate(bands(len(runs), shared)):
-                    place.append(i)
-                    rows.append((key, band, len(runs), k == 0, tiles(runs, band, shared).view(np.int64), bitmap(runs, band), None if k else runs.view(np.int64)))
-            columns = list(zip(*rows, strict=True))
-            types = (pa.binary(), pa.int32(), pa.int32(), pa.bool_(), *[pa.list_(pa.int64())] * 3)
-            names = [c.split()[0] for c in SKETCH.split(", ")]
-            arrays = {n: pa.array(c, t) for n, c, t in zip(names, columns, types, strict=True)}
-            yield pa.record_batch({"doc_id": part["doc_id"].take(pa.array(place)), **arrays})
+            runs = [distinct_runs(words[i:j], run) for i, j in zip(ends[:-1] - ends[0], ends[1:] - ends[0], strict=True)]
+            yield part, runs, [hashlib.md5(r.tobytes()).digest() for r in runs]
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], run: int, shared: int) -> Iterator[pa.RecordBatch]:
+    """(doc_id, row_key, words) to (doc_id, :data:`SKETCH`): one row for each band of a document, of which one is its own."""
+    for part, sets, keys in _run_sets(batches, run):
+        found = [(i, key, band, len(runs), k == 0, tiles(runs, band, shared).view(np.int64), bitmap(runs, band)) for i, (runs, key) in enumerate(zip(sets, keys, strict=True)) for k, band in enumerate(bands(len(runs), shared))]
+        place, *columns = zip(*found, strict=True)
+        types = (pa.binary(), pa.int32(), pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+        names = [c.split()[0] for c in SKETCH.split(", ")[1:]]
+        given = {c: part[c].take(pa.array(place)) for c in ("doc_id", "row_key")}
+        yield pa.record_batch(given | {n: pa.array(c, t) for n, c, t in zip(names, columns, types, strict=True)})
 
 
-def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
-    """How many elements two sorted arrays share."""
-    return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b, strict=True)], dtype="int64")
+def _runs(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
+    """(words) to :data:`RUNS`."""
+    for _, sets, keys in _run_sets(batches, run):
+        yield pa.record_batch({"set_key": pa.array(keys, pa.binary()), "runs": pa.array([r.view(np.int64) for r in sets], pa.list_(pa.int64()))})
 
 
 def _alike(shared: Column, a: Column, b: Column, least: int) -> Column:
     return 100 * shared >= least * (a + b - shared)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, shared: int) -> DataFrame:
+def _links(pairs: DataFrame, runs: DataFrame, shared: int) -> DataFrame:
     """Those of the pairs (a, b) of set_keys that are alike, by all runs of both."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    known = sets.where("own").select("set_key", "runs").join(small(ends, BROADCAST_ROWS), "set_key", "left_semi").groupBy("set_key").agg(F.first("runs").alias("runs"))
+    known = runs.join(small(ends, BROADCAST_ROWS), "set_key", "left_semi").groupBy("set_key").agg(F.first("runs").alias("runs"))
     met = (
         known.select(F.col("set_key").alias("a"), F.col("runs").alias("a_runs"))
         .join(small(pairs, BROADCAST_ROWS), "a")
         .join(known.select(F.col("set_key").alias("b"), F.col("runs").alias("b_runs")), "b")
     )
-    both = met.select("a", "b", F.size("a_runs").alias("a_size"), F.size("b_runs").alias("b_size"), F.pandas_udf(overlap, "long")("a_runs", "b_runs").alias("both"))
-    return both.where(_alike(F.col("both"), F.col("a_size"), F.col("b_size"), shared)).select("a", "b")
+    both = F.size(F.array_intersect("a_runs", "b_runs"))
+    return met.where(_alike(both, F.size("a_runs"), F.size("b_runs"), shared)).select("a", "b")
 
 
 def _classed(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -192,23 +194,34 @@ def linked_documents(docs: DataFrame, run: int = RUN, shared: int = SHARED) -> D
     """
     worded = filled(F.col("text")).rlike(r"[^\x20\x09-\x0D]")
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.where(worded).select("doc_id", word_hashes(F.col("text")).alias("words"))
-    sets = saved(texts.mapInArrow(partial(_sketch, run=run, shared=shared), f"doc_id {doc_id}, {SKETCH}"), "sets")
+    row_key = F.unhex(F.md5(F.concat_ws("|", "doc_id", "text"))).alias("row_key")
+    texts = docs.where(worded).select("doc_id", row_key, "text")
+    words = word_hashes(F.col("text")).alias("words")
+    sets = saved(texts.select("doc_id", "row_key", words).mapInArrow(partial(_sketch, run=run, shared=shared), f"doc_id {doc_id}, {SKETCH}"), "sets")
 
     placed = sets.select("set_key", "band", F.explode("tiles").alias("tile"))
     mark = F.xxhash64("set_key")
     met = placed.groupBy("tile").agg(F.min(mark).alias("first"), F.max(mark).alias("last")).where("first != last").select("tile")
     members = saved(placed.join(met, "tile").distinct(), "tile-members")
+    # Runs take more room than the texts, so they are kept only for sets that meet others, from one document each.
+    meeting = members.select("set_key").distinct()
+    chosen = saved(sets.where("own").join(meeting, "set_key", "left_semi").groupBy("set_key").agg(F.min("row_key").alias("row_key")).select("row_key"), "chosen")
+    runs = texts.join(small(chosen, BROADCAST_ROWS), "row_key", "left_semi").select(words)
+    runs = saved(runs.mapInArrow(partial(_runs, run=run), RUNS), "runs")
 
     links = members.select(F.col("set_key").alias("a"), F.col("set_key").alias("b")).limit(0)
     roots = connected(links)
-    finds = [*(partial(_head_pairs, turn=turn) for turn in range(ROUNDS)), partial(_open_pairs, sets=sets, shared=shared)]
-    for find in finds:
-        pairs = saved(find(_classed(members, roots)), "pairs")
-        found = saved(_links(pairs, sets, shared), "links")
-        if not found.isEmpty():
+    turn, settled = 0, False
+    while not settled:
+        classed = _classed(members, roots)
+        pairs = saved(_open_pairs(classed, sets, shared) if turn is None else _head_pairs(classed, turn), "pairs")
+        found = saved(_links(pairs, runs, shared), "links")
+        n_found, settled = found.count(), turn is None
+        if n_found:
             links = links.unionByName(found)
             roots = connected(links)
+        if not settled:
+            turn = turn + 1 if WORTHWHILE * n_found > pairs.count() else None
 
     rows = sets.where("own").select("doc_id", "set_key", F.col("size").cast("long").alias("n_shingles"))
     rows = rows.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
