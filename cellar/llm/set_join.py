@@ -34,7 +34,7 @@ BAND = 1.5
 #: of larger ones that are just alike, 1 pair in 60,000 agrees in none of these parts.
 TILES = 24
 #: Comparisons with heads go on while one in so many finds a link.
-WORTHWHILE = 4
+WORTHWHILE = 20
 #: Members of a tile that one block holds; blocks meet in pairs, each pair of them on its own.
 BLOCK = 500
 #: Pairs, classes and tiles (about 50 bytes each) that may be broadcast.
@@ -149,11 +149,17 @@ def _classed(members: DataFrame, roots: DataFrame) -> DataFrame:
 def _head_pairs(classed: DataFrame, turn: int) -> DataFrame:
     """Pairs (a, b) of each member and two heads of its tile, if their classes differ.
 
-    All tiles rank their members alike, so most copies of a text meet the same two.
+    One head is the member that meets most others over all its tiles.  That is
+    the text that copies were made from, if it is there: copies are more like it
+    than like each other.  The other is picked by a hash, alike in all tiles.
     """
-    rank = F.struct(F.xxhash64("set_key", F.lit(turn)).alias("rank"), "set_key", "root")
+    met = classed.groupBy("set_key").agg(F.sum("members").alias("met"))
+    ranked = classed.join(small(met, BROADCAST_ROWS), "set_key")
+    mark = F.xxhash64("set_key", F.lit(turn)).alias("mark")
+    central, any_one = F.max(F.struct("met", mark, "set_key", "root")), F.min(F.struct(mark, "set_key", "root"))
     # Written first: if the heads are few, members are not shuffled by tile.
-    heads = saved(classed.groupBy("tile").agg(F.array(F.min(rank), F.max(rank)).alias("heads")), "heads")
+    heads = ranked.groupBy("tile").agg(central.alias("central"), any_one.alias("any_one"))
+    heads = saved(heads.select("tile", F.array(*(F.struct(f"{h}.set_key", f"{h}.root") for h in ("central", "any_one"))).alias("heads")), "heads")
     met = classed.join(small(heads, BROADCAST_ROWS), "tile").select("set_key", "root", F.explode("heads").alias("head")).where("root != head.root")
     return met.select(F.least("set_key", "head.set_key").alias("a"), F.greatest("set_key", "head.set_key").alias("b")).distinct()
 
