@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellar.schema import DEFAULT_FAMILY, FAMILY, QUALIFIER, ROWKEY, VALUE
+from cellar.operators.cells import cells_to_rows
+from cellar.operators.sequences import ordered_parts, with_latest
+from cellar.schema import DEFAULT_FAMILY, FAMILY, QUALIFIER, ROWKEY, TS, VALUE
 
 
 def _keys(df: DataFrame, key: str = ROWKEY) -> DataFrame:
@@ -57,3 +59,34 @@ def reconcile(source_rows: DataFrame, stored_rows: DataFrame, qualifiers: Sequen
         ]
     )
     return joined.select(ROWKEY, F.inline(F.filter(values, lambda v: ~v["stored_value"].eqNullSafe(v["source_value"]))))
+
+
+def stored_before(moments: DataFrame, versions: DataFrame, parts: int | None = None) -> DataFrame:
+    """What a cell held just before given moments: (rowkey, moment, value, ts), each (rowkey, moment) once.
+
+    ``moments`` has ``rowkey`` and ``moment``; ``versions`` are those of one
+    cell per row key.  The latest version with ``ts`` before the moment counts,
+    of tied ones the greatest value; without one, value and ts are null.
+    Moments and versions are merged in time order and the latest version is
+    carried along, so neither a key with very many versions nor one with very
+    many moments needs to fit into a task.
+    """
+    written = versions.groupBy(ROWKEY, TS).agg(F.max(VALUE).alias(VALUE))
+    seen = written.select(ROWKEY, F.col(TS).alias("moment"), F.lit(1).alias("_kind"), F.struct(VALUE, TS).alias("_seen"))
+    asked = moments.where(F.col(ROWKEY).isNotNull() & F.col("moment").isNotNull()).select(ROWKEY, "moment").distinct()
+    # At one time, moments come first: a version written then is not before them.
+    both = asked.select("*", F.lit(0).alias("_kind"), F.lit(None).cast(seen.schema["_seen"].dataType).alias("_seen")).unionByName(seen)
+    order = ["moment", "_kind"]
+    held = with_latest(ordered_parts(both, [ROWKEY, *order], parts), [ROWKEY], order, "_seen", "_held")
+    return held.where("_kind = 0").select(ROWKEY, "moment", F.col(f"_held.{VALUE}").alias(VALUE), F.col(f"_held.{TS}").alias(TS))
+
+
+def records_of(keys: DataFrame, versions: DataFrame, qualifiers: Sequence[str], family: str = DEFAULT_FAMILY) -> DataFrame:
+    """One row per distinct key of ``keys``: ``found`` and the record that the table holds, else nulls.
+
+    Versions of other keys are dropped before any is resolved; where that pays,
+    Spark filters them by a Bloom filter of the keys while it reads.
+    """
+    wanted = _keys(keys)
+    held = cells_to_rows(versions.join(wanted, ROWKEY, "left_semi"), qualifiers, family).withColumn("found", F.lit(True))
+    return wanted.join(held, ROWKEY, "left").select(ROWKEY, F.coalesce("found", F.lit(False)).alias("found"), *[F.col(f"`{q}`") for q in qualifiers])

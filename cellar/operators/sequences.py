@@ -67,3 +67,19 @@ def numbered(placed: DataFrame, key: Sequence[str], order: Sequence[Column | str
     edges = counted.select(PART, F.lag("_own").over(Window.orderBy(PART)).alias("_edge"))
     place = F.col("_place") + F.coalesce(_edge_value(key), F.lit(0))
     return local.join(F.broadcast(edges), PART).withColumn(name, place).drop("_place", "_edge")
+
+
+def with_latest(placed: DataFrame, key: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the latest ``value`` that is not null up to and including each row of its group, else null.
+
+    ``placed`` comes from :func:`ordered_parts` by ``key`` and ``order``, ascending.
+    """
+    so_far = Window.partitionBy(PART, *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = placed.withColumn("_latest", F.last(value, ignorenulls=True).over(so_far))
+    end = F.struct(F.struct(*key).alias("group"), F.struct(*order).alias("at"), F.col("_latest").alias("row"))
+    last = local.groupBy(PART).agg(F.max(end).alias("_own"))
+    # A part may end with a group that has no value in it; then the one of the parts before counts.
+    carried = F.last("_own.row", ignorenulls=True).over(Window.partitionBy("_own.group").orderBy(PART))
+    told = last.select(PART, F.struct(F.col("_own.group").alias("group"), carried.alias("row")).alias("_own"))
+    edges = told.select(PART, F.lag("_own").over(Window.orderBy(PART)).alias("_edge"))
+    return local.join(F.broadcast(edges), PART).withColumn(name, F.coalesce("_latest", _edge_value(key))).drop("_latest", "_edge")

@@ -9,9 +9,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from cellar.plans import feed_jobs, load_jobs, repair_jobs, run_jobs, store_jobs
+from cellar.plans import feed_jobs, history_jobs, load_jobs, repair_jobs, run_jobs, store_jobs
 
-MODULES = [feed_jobs, store_jobs, load_jobs, repair_jobs, run_jobs]
+MODULES = [feed_jobs, history_jobs, store_jobs, load_jobs, repair_jobs, run_jobs]
 
 
 def reference_pairs():
