@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.time import reference_day
 from cellar.operators import compare, counts
+from cellar.operators.cells import cell_value_periods
 from cellar.plans import feed_jobs, store_jobs
 from cellar.schema import DEFAULT_FAMILY, FAMILY, QUALIFIER, QUALIFIERS, ROWKEY, TS, VALUE
 from cellar.session import new_work_path
@@ -61,3 +64,33 @@ def distinct_keys_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_path(spark, "keys_per_month")
     counts.store_key_sketches(rows.where("rowkey is not null and month is not null"), ROWKEY, ["origin", "operator"], "month", path)
     return counts.distinct_keys_cube(spark, ["origin", "operator"], "month", path)
+
+
+SEGMENT_MIGRATION_SQL = """
+WITH m AS (SELECT CAST(range AS TIMESTAMP) AS month_end FROM range(TIMESTAMP '2024-02-01', TIMESTAMP '2024-07-02', INTERVAL 1 MONTH)),
+s AS (SELECT m.month_end, rowkey, arg_max(value, (ts, value)) AS segment FROM cell_store JOIN m ON ts < m.month_end
+      WHERE family = 'd' AND qualifier = 'codDefault' GROUP BY ALL)
+SELECT strftime(a.month_end - INTERVAL 1 DAY, '%Y-%m') AS month, b.segment AS from_segment, a.segment AS to_segment, count(*) AS keys
+FROM s a LEFT JOIN s b ON a.rowkey = b.rowkey AND b.month_end = a.month_end - INTERVAL 1 MONTH
+WHERE a.month_end > TIMESTAMP '2024-02-01' GROUP BY ALL
+"""
+
+
+def segment_migration(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2024, 1, 1), months: int = 6) -> DataFrame:
+    """How many contracts moved between which segments from one month end to the next.
+
+    A contract's segments come from the periods in which its segment cell held
+    one value, so it has one row per month at most, however often it was written.
+    """
+    segments = store_jobs.store(spark, tables_dir).where((F.col(FAMILY) == DEFAULT_FAMILY) & (F.col(QUALIFIER) == "codDefault"))
+    ends = [F.add_months(F.lit(first), i + 1).cast("timestamp_ntz") for i in range(months)]
+    held = [(F.col("valid_from") < end) & (F.col("valid_to").isNull() | (F.col("valid_to") >= end)) for end in ends]
+    at = cell_value_periods(segments).groupBy(ROWKEY).agg(*[F.max(F.when(h, F.col(VALUE))).alias(f"m{i}") for i, h in enumerate(held)])
+    moves = F.array(
+        *[
+            F.struct(F.date_format(F.add_months(F.lit(first), i), "yyyy-MM").alias("month"), F.col(f"m{i - 1}").alias("from_segment"), F.col(f"m{i}").alias("to_segment"))
+            for i in range(1, months)
+        ]
+    )
+    moved = at.select(F.inline(moves)).where("to_segment is not null")
+    return moved.groupBy("month", "from_segment", "to_segment").agg(F.count("*").alias("keys"))

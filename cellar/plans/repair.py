@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cellar.functions.time import to_column
 from cellar.operators.cells import current_cells
 from cellar.operators.ranges import range_id_column
-from cellar.schema import CELL_COLUMNS, QUALIFIER, RANGE_ID, ROWKEY, TS, VALUE
+from cellar.schema import CELL_COLUMNS, CELL_KEY, QUALIFIER, RANGE_ID, ROWKEY, TS, VALUE
 from cellar.session import new_work_path
 from cellar.sinks.table import CellTable
 
@@ -90,3 +90,28 @@ def rekey_table(table: CellTable, clean: Callable[[Column], Column]) -> str | No
         F.col("_clean").alias(ROWKEY), "family", QUALIFIER, F.when(is_key, F.col("_clean")).otherwise(F.col(VALUE)).alias(VALUE), TS
     )
     return table.replace(current_cells(moved).select(*CELL_COLUMNS), unique=True)
+
+
+def sync_table(table: CellTable, cells: DataFrame) -> str | None:
+    """Make the table hold exactly ``cells``; None if it does already.
+
+    Cells that are stored with the same value keep their write time, all others
+    take the ``ts`` of ``cells``, and stored cells that are not in ``cells`` go.
+    Only key ranges with a difference are written.
+    """
+    stored = current_cells(table.versions()).select(*CELL_KEY, F.col(VALUE).alias("_value"), F.col(TS).alias("_ts"))
+    incoming = cells.select(*CELL_COLUMNS).withColumn("_new", F.lit(True))
+    path = new_work_path(table.spark, "synced")
+    # Compared once, since the ranges to write are only known when all cells have been.
+    same = F.col(VALUE).eqNullSafe(F.col("_value")) & F.col("_ts").isNotNull()
+    both = incoming.join(stored, CELL_KEY, "full").select(
+        *CELL_KEY, VALUE, F.when(same, F.col("_ts")).otherwise(F.col(TS)).alias(TS), F.coalesce("_new", F.lit(False)).alias("kept"), (~same | F.col("_new").isNull()).alias("differs"),
+        range_id_column(F.col(ROWKEY), table.splits()).alias(RANGE_ID),
+    )
+    both.write.parquet(path)
+    compared = table.spark.read.schema(both.schema).parquet(path)
+    touched = _range_ids(compared.where("differs"))
+    if not touched:
+        return None
+    log.info("writing %d key ranges that differ", len(touched))
+    return table.replace_ranges(compared.where(F.col(RANGE_ID).isin(touched) & F.col("kept")).select(*CELL_COLUMNS), touched)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.keys import clean_document, clean_feed_key
 from cellar.operators.cells import current_cells
-from cellar.plans import repair, store_jobs
+from cellar.plans import feed_jobs, repair, store_jobs
 from cellar.schema import QUALIFIER, ROWKEY, VALUE
 from cellar.session import new_work_path
 from cellar.sinks.index import ValueIndex
@@ -61,6 +61,19 @@ def delete_closed_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.current()
 
 
+SYNC_TABLE_SQL = f"""
+SELECT s.rowkey, s.family, s.qualifier, s.value, CASE WHEN c.value = s.value THEN c.ts ELSE s.ts END AS ts
+FROM ({feed_jobs.ROWS_TO_CELLS_BULK_SQL}) s LEFT JOIN ({store_jobs.CURRENT_CELLS_SQL}) c USING (rowkey, family, qualifier)
+"""
+
+
+def sync_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Make the table equal to the segment-2 extract; cells that have not changed keep their write time."""
+    table = store_jobs.adopt_store(spark, tables_dir, "synced_table")
+    repair.sync_table(table, feed_jobs.bulk_cells(spark, tables_dir))
+    return table.current()
+
+
 _UPPER = "translate(trim(p[1], ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
 _DOCUMENT = "replace(replace(replace(replace({0}, '.', ''), '-', ''), '/', ''), ' ', '')"
 

@@ -33,6 +33,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``; fails if ``dst`` exists or the move is refused."""
     fs, s = _fs(spark, src)
@@ -44,7 +52,7 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder.  Only for folders that the caller itself has just made."""
+    """Delete a folder or file.  Only for those that the caller itself has made in this run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 

@@ -5,6 +5,7 @@ Layout under the table folder::
     _table.json                                  split keys, and an adopted base dataset if any
     _staging/<attempt>/                          a load being written (ignored by readers)
     _quarantine/<load>/                          rows that loads set aside (ignored by readers)
+    _readers/<reader>.json                       generations that an open reader needs
     generation=00000001-snapshot/range_id=N/     replaces everything before it; one version per cell
     generation=00000002-append/range_id=N/       cells added on top of it
     generation=00000003-base/range_id=N/         replaces everything before it; may hold several
@@ -49,6 +50,7 @@ META = "_table.json"
 RANGES = "_ranges.json"
 STAGING = "_staging"
 QUARANTINE = "_quarantine"
+READERS = "_readers"
 
 
 def spread_by_key(df: DataFrame, columns: Sequence[str], n: int | None = None) -> DataFrame:
@@ -100,6 +102,7 @@ class CellTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._meta = None
+        self._published: set[str] = set()
 
     # -- creation -------------------------------------------------------
     @classmethod
@@ -248,6 +251,7 @@ class CellTable:
         seq = max((g[0] for g in self.generations()), default=0) + 1
         name = f"{GENERATION}={seq:08d}-{kind}" + (f"-{tag}" if tag else "")
         files.rename(self.spark, staging, f"{self.path}/{name}")
+        self._published.add(name)
         return name
 
     def append(self, cells: DataFrame, n: int | None = None, tag: str | None = None) -> str:
@@ -275,6 +279,26 @@ class CellTable:
         """Rewrite the table with its current cells only, as a snapshot."""
         return self.replace(self.current(), n, tag=tag, unique=True)
 
+    def open_reader(self) -> "TableReader":
+        """The table as it is now.  Later writes don't change it, and :meth:`expire` spares its data until it is closed."""
+        return TableReader(self)
+
+    def expire(self) -> list[str]:
+        """Delete generations that neither the table nor an open reader needs; returns their names.
+
+        Only generations that this object has published are deleted, so a job
+        that writes a table again and again can clean up after itself, while
+        those of other jobs are left to whoever runs them.
+        """
+        needed = {g[3] for g in self._visible_generations()}
+        for name in files.list_files(self.spark, f"{self.path}/{READERS}"):
+            needed |= set(files.read_json(self.spark, f"{self.path}/{READERS}/{name}"))
+        expired = sorted(self._published & {g[3] for g in self.generations()} - needed)
+        for name in expired:
+            files.remove(self.spark, f"{self.path}/{name}")
+        self._published -= set(expired)
+        return expired
+
     def generation_stats(self) -> DataFrame:
         """Per visible generation: kind, cells, distinct keys and time span.
 
@@ -295,3 +319,26 @@ class CellTable:
         """Qualifier names present in ``family`` (a small distinct list)."""
         rows = self.versions().where(F.col(FAMILY) == family).select(QUALIFIER).distinct().collect()
         return sorted((r[0] for r in rows), key=lambda s: s.encode("utf-8"))
+
+
+class TableReader(CellTable):
+    """A table's contents at one moment, kept readable until :meth:`close`.
+
+    The generations it needs are listed in a small file that :meth:`CellTable.expire`
+    respects, also from another process.
+    """
+
+    def __init__(self, table: CellTable):
+        super().__init__(table.spark, table.path)
+        self._held = table._visible_generations()
+        self._note = f"{self.path}/{READERS}/{uuid.uuid4().hex}.json"
+        files.write_json(self.spark, self._note, [g[3] for g in self._held])
+
+    def generations(self) -> list[tuple[int, str, str | None, str]]:
+        return list(self._held)
+
+    def publish(self, staging: str, kind: str, tag: str | None = None) -> str:
+        raise TypeError("a reader does not write")
+
+    def close(self) -> None:
+        files.remove(self.spark, self._note)

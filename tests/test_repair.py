@@ -141,3 +141,25 @@ def test_rebuild_plan_starts_at_the_last_truncate(spark):
 def test_each_table_name_has_a_folder_of_its_own():
     names = ["t a", "t_a", "t%20a", "t:a", "t::a", "_t", "t", "é", ".."]
     assert len({table_folder("/r", n) for n in names}) == len(names) and table_folder("/r/", "ns:one") == "/r/ns/one"
+
+
+def test_synced_table_writes_only_what_differs(spark, table):
+    wanted = spark.createDataFrame([("a", "d", "v", "2", T3), ("m", "d", "v", "9", T3), ("m", "d", "w", "", T3), ("z", "d", "v", "1", T3), ("z", "h", "w", "", T3)], SCHEMA)
+    repair.sync_table(table, wanted)
+    assert cells(table) == {("a", "d", "v", "2", T2), ("m", "d", "v", "9", T3), ("m", "d", "w", "", T3), ("z", "d", "v", "1", T1), ("z", "h", "w", "", T1)}
+    assert rewritten(table) == ["range_id=0", "range_id=1"], "range 2 holds no difference"
+    assert repair.sync_table(table, wanted.withColumn("ts", F.lit(T3) + F.expr("interval 1 day"))) is None
+
+
+def test_expiry_spares_what_a_reader_uses(spark, table):
+    reader = table.open_reader()
+    pending, before = reader.current(), cells(table)
+    table.replace(spark.createDataFrame([("n", "d", "v", "5", T3)], SCHEMA))
+    other = CellTable.open(spark, table.path)
+    assert table.expire() == [] and {tuple(r) for r in pending.collect()} == before
+    reader.close()
+    assert other.expire() == [], "generations of another job are left alone"
+    assert len(table.expire()) == 2 and len(table.generations()) == 1
+    assert cells(table) == {("n", "d", "v", "5", T3)}
+    with pytest.raises(TypeError):
+        reader.append(spark.createDataFrame([], SCHEMA))
