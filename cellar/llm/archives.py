@@ -1,10 +1,13 @@
 """Web archives in ZIP packages, read record by record where they lie.
 
-A package is a ZIP file with a stored (not compressed) member of WARC records,
-each gzipped by itself, and an index that names each record's place in it.  The
-reader takes the ZIP directory from the end of the file, finds the members and
-the index, and then reads only the bytes of the records, in parallel.  Nothing
-is extracted.  ZIP64 fields are read and written, so members may pass 4 GB.
+A package is a ZIP file with stored (not compressed) members of WARC records,
+each gzipped by itself, and an index that names each record's place.  The reader
+takes the ZIP directory from the end of the file, finds the archives and the
+indexes, and then reads only the bytes of the records, in parallel.  Nothing is
+extracted.  ZIP64 fields are read and written, so members may pass 4 GB.
+
+Packages written elsewhere can hold several archives and indexes in JSON or CDXJ
+lines, gzipped or not.  Records that no index lists are not read.
 
 Files are opened through Arrow's file systems, which reach local, HDFS, S3 and
 GCS paths from the executors.
@@ -29,7 +32,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm.text import small
+from cellar.llm.text import saved, small
 from cellar.session import new_work_path
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
@@ -37,6 +40,8 @@ ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 PACKAGE_BYTES = 1 << 30
 #: Bytes that one read of neighbouring records takes at most, unless one record is larger.
 READ_BYTES = 8 << 20
+#: Such reads that a task makes at least, where there are enough for all cores.
+PLACES_PER_TASK = 16
 BROADCAST_ROWS = 100_000
 PLACES = "package string, at long, length long"
 RECORDS = "record_id string, record_type string, url string, refers_to string, payload_bytes long, payload_digest string, payload binary"
@@ -51,14 +56,14 @@ def _plain(value: str) -> str:
     return re.sub(r"%([0-9A-F]{2})", lambda m: chr(int(m[1], 16)), value)
 
 
-def warc_record(record_id: str, url: str | None, payload: bytes, size: int, digest: str, refers_to: str | None) -> bytes:
+def warc_record(record_id: str | None, url: str | None, payload: bytes, size: int, digest: str, refers_to: str | None) -> bytes:
     """One gzipped record.  A revisit keeps the HTTP headers, size included, but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:record:{_line(record_id)}>",
+        *([] if record_id is None else [f"WARC-Record-ID: <urn:record:{_line(record_id)}>"]),
         f"WARC-Target-URI: {_line(url)}",
         "WARC-Date: 1970-01-01T00:00:00Z",
         f"WARC-Payload-Digest: sha1:{digest}",
@@ -76,19 +81,21 @@ def parse_record(data: bytes) -> dict:
     """The fields of :data:`RECORDS` of one gzipped record."""
     raw = gzip.decompress(data)
     head, _, rest = raw.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    fields = {name.strip(): value.strip() for name, _, value in (line.partition(":") for line in head.decode().split("\r\n")[1:])}
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    size = int(re.search(rb"\r\nContent-Length: (\d+)", http)[1])
+    kind, digest = fields["WARC-Type"], fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
+    size = re.search(rb"(?i)\r\nContent-Length: *(\d+)", http)
+    size = int(size[1]) if size else len(payload)
     if kind == "response":
         found = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        if (found, len(payload)) != (digest, size):
-            raise ValueError(f"record {fields['WARC-Record-ID']} is damaged: its payload does not match its digest")
-    name = lambda field: _plain(fields[field][len("<urn:record:") : -1]) if field in fields else None
+        if (found, len(payload)) != (digest or found, size):
+            raise ValueError(f"record {fields.get('WARC-Record-ID')} is damaged: its payload does not match its digest")
+        digest = found
+    name = lambda field: _plain(fields[field].strip("<>").removeprefix("urn:record:")) if field in fields else None
     return {
         "record_id": name("WARC-Record-ID"),
         "record_type": kind,
-        "url": _plain(fields["WARC-Target-URI"]),
+        "url": _plain(fields.get("WARC-Target-URI", "")),
         "refers_to": name("WARC-Refers-To"),
         "payload_bytes": size,
         "payload_digest": digest,
@@ -128,7 +135,7 @@ def _package_writer(folder: str, package_bytes: int):
 def write_packages(records: DataFrame, folder: str, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
     """Write (record_id, url, payload, refers_to) as packages in ``folder`` and list them (package, records).
 
-    A null payload is written as an empty one.  Rows with ``refers_to`` become
+    A null payload is written as an empty one; a null record_id is left out and read back as null.  Rows with ``refers_to`` become
     revisit records.  The list is stored in the work folder, and only packages
     on it count: a task that runs again leaves its earlier file unlisted.
     """
@@ -179,20 +186,36 @@ def _opened(path: str):
     return store.open_input_file(at)
 
 
+def _indexed(lines: bytes) -> Iterator[tuple[str | None, int, int]]:
+    """(archive or None, offset, length) of each index line that has a JSON part; CDXJ lines have a key before it."""
+    for line in lines.splitlines():
+        start = line.find(b"{")
+        entry = json.loads(line[start:]) if start >= 0 else {}
+        if "offset" in entry and "length" in entry:
+            yield entry.get("filename"), int(entry["offset"]), int(entry["length"])
+
+
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packages to the places of their records: neighbouring records together, READ_BYTES at a time."""
     for batch in batches:
         for path in batch["package"].to_pylist():
             with _opened(path) as file:
                 members = zip_members(lambda at, length: file.read_at(length, at), file.size())
-                (start, _), (index_at, index_length) = members[ARCHIVE], members[INDEX]
-                spans: list[list[int]] = []
-                for line in file.read_at(index_length, index_at).splitlines():
-                    entry = json.loads(line)
-                    if spans and spans[-1][0] + spans[-1][1] == start + entry["offset"] and spans[-1][1] + entry["length"] <= READ_BYTES:
-                        spans[-1][1] += entry["length"]
-                    else:
-                        spans.append([start + entry["offset"], entry["length"]])
+                archives = {posixpath.basename(name): at for name, (at, _) in members.items() if name.startswith("archive/")}
+                records = set()
+                for name, (at, length) in members.items():
+                    if name.startswith("indexes/") and length:
+                        lines = file.read_at(length, at)
+                        for archive, offset, size in _indexed(gzip.decompress(lines) if lines[:2] == b"\x1f\x8b" else lines):
+                            # An index of a single archive need not name it.
+                            start = next(iter(archives.values())) if archive is None and len(archives) == 1 else archives[posixpath.basename(archive or "")]
+                            records.add((start + offset, size))
+            spans: list[list[int]] = []
+            for start, size in sorted(records):
+                if spans and sum(spans[-1]) == start and spans[-1][1] + size <= READ_BYTES:
+                    spans[-1][1] += size
+                else:
+                    spans.append([start, size])
             if spans:
                 at, length = zip(*spans, strict=True)
                 yield pa.record_batch({"package": [path] * len(spans), "at": pa.array(at, pa.int64()), "length": pa.array(length, pa.int64())})
@@ -224,8 +247,11 @@ def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
     The records' places are spread over all tasks, so one large package is read
     by many.  ``payloads=False`` checks the payloads but leaves them out.
     """
-    places = packages.select("package").repartition("package").mapInArrow(_places, PLACES)
-    return places.repartition("package", "at").mapInArrow(_record_reader(payloads), RECORDS)
+    places = saved(packages.select("package").repartition("package").mapInArrow(_places, PLACES), "record-places")
+    # The rows are tiny and what they stand for is not, so Spark cannot tell how many tasks they need.
+    count, cores = places.count(), packages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(count, 2 * cores), count // PLACES_PER_TASK)
+    return places.repartition(tasks).mapInArrow(_record_reader(payloads), RECORDS)
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
