@@ -2,7 +2,9 @@
 
 Clear secrets have a form of their own.  A weak candidate, any long token that
 mixes letters and digits, is only reported if the parts that make it usable
-stand near it: an access identifier, or a login name and an endpoint.
+stand near it: an access identifier, or a login name and an endpoint.  An address
+may hold a candidate in its query, and one with a login and a password is a
+complete credential by itself.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ LOGIN = re.compile(r"""(?ai)\b(?:user(?:name)?|login|client_?id|account)["']?\x2
 ENDPOINT = re.compile(r"""(?ai)\b(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]{3,}|(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[\w.:-]{3,})""")
 # A run that an equals sign and a value follow is a name.
 WEAK = re.compile(r"(?a)(?<![\w+/-])[\w+/-]{16,}={0,2}(?![\w+/=-])")
+# Inside an address: login and password before the host, and a long value of the query.
+USERINFO = re.compile(r"""://([^\s/@:"'<>]+):([^\s/@"'<>]{3,})@""")
+QUERY_VALUE = re.compile(r"(?a)[?&][\w.%-]+=([\w%+/-]{16,}={0,2})")
 DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 #: Characters between the parts of one credential at most.
 SCOPE = 300
@@ -65,26 +70,33 @@ def linked_secrets(text: str, clear: list[tuple[int, int, str, int]], scope: int
     """
     logins = [m.span() for m in LOGIN.finditer(text)]
     keys = sorted((a, b) for a, _, kind, b in clear if kind == "access")
-    if not logins and not keys:
+    complete = list(USERINFO.finditer(text))
+    if not logins and not keys and not complete:
         return []
     places = [m.span() for m in ENDPOINT.finditer(text)]
+    found = {(x[0], rank, KINDS[rank], x[1]) for m in complete for rank, x in ((3, m.span(1)), (5, m.span(2)))}
+    if complete:
+        inside = np.searchsorted([a for a, _ in places], [m.start() for m in complete], side="right") - 1
+        found |= {(places[i][0], 4, "endpoint", places[i][1]) for i in inside.tolist() if i >= 0}
     taken = sorted([(a, b) for a, _, _, b in clear] + logins + places)
     weak = [m.span() for m in WEAK.finditer(text) if DIGIT.search(m[0]) and LETTER.search(m[0])]
-    if not weak:
-        return []
-    latest = np.maximum.accumulate(np.array([b for _, b in taken]))
-    before = np.searchsorted([a for a, _ in taken], [b for _, b in weak]) - 1
-    weak = [w for w, i in zip(weak, before, strict=True) if i < 0 or latest[i] <= w[0]]
-    if not weak:
-        return []
+    if weak and taken:
+        latest = np.maximum.accumulate(np.array([b for _, b in taken]))
+        before = np.searchsorted([a for a, _ in taken], [b for _, b in weak]) - 1
+        weak = [w for w, i in zip(weak, before, strict=True) if i < 0 or latest[i] <= w[0]]
+    clear_spans = {(a, b) for a, _, _, b in clear}
+    weak += [m.span(1) for m in QUERY_VALUE.finditer(text) if DIGIT.search(m[1]) and LETTER.search(m[1]) and m.span(1) not in clear_spans]
+    if not weak or not (logins or keys):
+        return sorted(found)
+    weak = sorted(set(weak))
     starts, ends = np.array(weak).T
     near = [_near(starts, ends, x, scope) for x in (keys, logins, places)]
     key, login, place = (low < high for low, high in near)
     usable = key | (login & place)
-    found = [(a, 5, "weak", b) for (a, b), use in zip(weak, usable, strict=True) if use]
+    found |= {(a, 5, "weak", b) for (a, b), use in zip(weak, usable, strict=True) if use}
     for rank, parts, (low, high) in ((3, logins, near[1]), (4, places, near[2])):
-        found += [(a, rank, KINDS[rank], b) for a, b in _covered(parts, low[usable], high[usable])]
-    return found
+        found |= {(a, rank, KINDS[rank], b) for a, b in _covered(parts, low[usable], high[usable])}
+    return sorted(found)
 
 
 def _spans(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
