@@ -30,7 +30,7 @@ RUN = 4
 SHARED = 85
 #: How much larger the largest sets of a band are than its smallest.
 BAND = 1.5
-#: Parts that make tiles.  Sets of up to about 150 runs have no more parts, so no link between them can be missed;
+#: Parts that make tiles.  Sets of up to 110 runs have no more parts, so no link of theirs can be missed;
 #: of larger ones that are just alike, 1 pair in 60,000 agrees in none of these parts.
 TILES = 24
 #: Comparisons with heads go on while one in so many finds a link.
@@ -168,13 +168,14 @@ def _open_pairs(classed: DataFrame, sets: DataFrame, shared: int) -> DataFrame:
     """All pairs (a, b) that share a tile but no class, except those whose sizes or bit counts prove them unlike.
 
     Members of a large tile are dealt to blocks, and each two blocks meet under
-    a key of their own, so that no task gets a whole tile.
+    a key of their own, so that no task gets a whole tile.  Pairs that share
+    several tiles come out of the first one only.
     """
-    traits = sets.groupBy("set_key", "band").agg(F.first("size").alias("size"), F.first("bits").alias("bits"))
+    traits = sets.groupBy("set_key", "band").agg(*[F.first(c).alias(c) for c in ("size", "bits", "tiles")])
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     dealt = classed.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int")).join(traits, ["set_key", "band"])
     dealt = saved(dealt, "open-members")
-    end = lambda x: [F.col("set_key").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("root", "size", "bits"))]
+    end = lambda x: [F.col("set_key").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("root", "size", "bits", "tiles"))]
     a = dealt.select("tile", F.col("block").alias("i"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"), *end("a"))
     b = dealt.select("tile", F.explode(F.sequence(F.lit(0), "block")).alias("i"), F.col("block").alias("j"), *end("b"))
     # A bit that only one document has stands for a run, or more, that the other lacks.
@@ -185,6 +186,7 @@ def _open_pairs(classed: DataFrame, sets: DataFrame, shared: int) -> DataFrame:
         & (F.col("a_root") != F.col("b_root"))
         & _alike(F.least("a_size", "b_size"), F.col("a_size"), F.col("b_size"), shared)
         & _alike(most, F.col("a_size"), F.col("b_size"), shared)
+        & (F.col("tile") == F.array_min(F.array_intersect("a_tiles", "b_tiles")))
     )
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
