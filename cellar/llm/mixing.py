@@ -19,6 +19,8 @@ from cellar.llm.text import filled, saved
 REPEATS = 3
 #: Parts that the queue of each source is cut into, to be summed side by side; a power of two.
 PARTS = 4096
+#: Lots that the rows of one document are dealt to; those of a lot are taken together.
+LOTS = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -49,20 +51,25 @@ def fair_targets(sources: DataFrame, repeats: int = REPEATS) -> DataFrame:
     )
 
 
-def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, repeats: int = REPEATS, seed: int = 7) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, repeats: int = REPEATS, seed: int = 7, lots: int = LOTS) -> DataFrame:
     """How often the mix takes each document: (doc_id, source, size, rows, source_size, target, copies).
 
     ``docs`` needs doc_id, source and ``size`` in tokens; ``weights`` has a
     ``weight`` for each source.  The mix holds ``share`` of all tokens.  A null
     source is a source of its own.  Documents that agree in all three columns
-    are one row of the result, with their number in ``rows``, and are taken
-    together.  Documents without tokens cost nothing and are taken once.  Runs
-    over the same rows agree: the shuffled order comes from a hash.
+    are dealt to ``lots`` of equal size, each a row of the result, with its
+    number of documents in ``rows``.  Up to ``lots`` such documents are thus
+    taken one by one.  Documents without tokens cost nothing and are taken once.
+    Runs over the same rows agree: the shuffled order comes from a hash.
     """
-    turn = F.xxhash64("doc_id", "tokens", F.lit(seed))
+    turn = F.xxhash64("doc_id", F.coalesce("source", F.lit("")), F.col("source").isNull(), "tokens", "lot", F.lit(seed))
+    each_lot = F.explode(F.sequence(F.lit(1), F.least("alike", F.lit(lots)).cast("int")))
     queue = (
         docs.groupBy("doc_id", "source", F.coalesce("size", F.lit(0)).alias("tokens"))
-        .agg(F.count("*").alias("rows"))
+        .agg(F.count("*").alias("alike"))
+        .select("doc_id", "source", "tokens", "alike", each_lot.alias("lot"))
+        # The first lots hold one more where the documents don't divide evenly.
+        .withColumn("rows", F.floor((F.col("alike") + F.least("alike", F.lit(lots)) - F.col("lot")) / F.least("alike", F.lit(lots))))
         .select("doc_id", "source", "rows", (F.col("tokens") * F.col("rows")).alias("size"), turn.alias("turn"))
         .withColumn("part", F.shiftright("turn", 64 - PARTS.bit_length() + 1).cast("int"))
     )
@@ -143,10 +150,13 @@ def cycled_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as a mix by :func:`cycled_weights` takes it.
 
-    Texts are measured in words.
+    Texts are measured in words.  Documents that agree in identifier, source and
+    text are taken together.
     """
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
-    mixed = mix(rows, cycled_weights(docs)).where("copies > 0").select(F.struct("doc_id", "source", "size").alias("taken"), "copies")
+    # A null text differs from an empty one only in the column itself; neither has words.
+    name = F.struct("doc_id", F.xxhash64(filled(F.col("text"))).alias("mark"))
+    rows = docs.select(F.struct("*").alias("row"), name.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    mixed = mix(rows, cycled_weights(docs), lots=1).where("copies > 0").select(F.struct("doc_id", "source", "size").alias("taken"), "copies")
     same = F.struct("doc_id", "source", "size").eqNullSafe(F.col("taken"))
     return rows.join(mixed, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
