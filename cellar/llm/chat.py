@@ -122,7 +122,8 @@ def turns_as_replies(turns: DataFrame) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and read them back: sizes and digests that show whether anything was lost."""
-    formatted = format_conversations(turns_as_replies(turns))
+    # Written once, as following the replies reads the identifiers many times but the texts only at the end.
+    formatted = format_conversations(saved(turns_as_replies(turns), "numbered-turns"))
     told = F.array_join(F.transform(read_turns(F.col("formatted")), lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     learnt = formatted.select("*", told.alias("told"), masked_text(F.col("formatted"), F.col("mask")).alias("learnt"))
     return learnt.select(
