@@ -36,29 +36,30 @@ def with_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     )
 
 
-def slot_totals(slotted: DataFrame) -> dict[int, tuple[int, int]]:
-    """Bytes and rows of each slot in use: as many entries as there are slots, at most."""
+def slot_totals(slotted: DataFrame, slots: int = SLOTS) -> dict[int, tuple[int, int]]:
+    """Bytes and rows of every slot, those not in use included."""
     totals = slotted.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    return {r["virtual_slot"]: (r["bytes"], r["rows"]) for r in totals.collect()}
+    return dict.fromkeys(range(slots), (0, 0)) | {r["virtual_slot"]: (r["bytes"], r["rows"]) for r in totals.collect()}
 
 
 def level_slots(sizes: dict[int, int], shards: int, current: dict[int, int] | None = None) -> dict[int, int]:
     """A shard for each slot; with a ``current`` map, an edit of it.
 
     Slots without a valid shard go, largest first, to the shard with the fewest
-    bytes.  Then the fullest shard gives slots to the emptiest for as long as
+    bytes, and of such shards to the one with the fewest slots.  Then the fullest shard gives slots to the emptiest for as long as
     that narrows the gap between the two.
     """
     placed = {s: k for s, k in (current or {}).items() if s in sizes and k < shards}
-    load = [0] * shards
+    load, slots = [0] * shards, [0] * shards
     for slot, shard in placed.items():
         load[shard] += sizes[slot]
-    heap = [(b, k) for k, b in enumerate(load)]
+        slots[shard] += 1
+    heap = [(b, n, k) for k, (b, n) in enumerate(zip(load, slots, strict=True))]
     heapq.heapify(heap)
     for slot in sorted(sizes.keys() - placed.keys(), key=lambda s: (-sizes[s], s)):
-        size, shard = heapq.heappop(heap)
+        size, held_slots, shard = heapq.heappop(heap)
         placed[slot] = shard
-        heapq.heappush(heap, (size + sizes[slot], shard))
+        heapq.heappush(heap, (size + sizes[slot], held_slots + 1, shard))
     load = [0] * shards
     held: list[set[int]] = [set() for _ in range(shards)]
     for slot, shard in placed.items():
@@ -101,18 +102,25 @@ def rebalance(spark: SparkSession, path: str, version: int, shards: int, sizes:
     return read_map(spark, path, version + 1)
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
+def shard_documents(
+    docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS, map_path: str | None = None, version: int | None = None
+) -> DataFrame:
     """Documents with ``virtual_slot`` and ``shard``, after storing version 1 of a map at ``map_path``.
 
+    With ``version``, that version of the map there places the documents, and
+    ``shards`` is not used: so later documents join earlier ones, also after
+    :func:`rebalance`.  ``slots`` must be those that the map was made with.
     Input columns of those two names are replaced.  An empty table gives an
     empty result.  The map has one row per slot, so it is broadcast.
     """
     spark = docs.sparkSession
     path = map_path or new_work_path(spark, "slot-map")
     slotted = with_slots(docs, slots)
-    sizes = {s: b for s, (b, _) in slot_totals(slotted).items()}
-    store_map(spark, path, 1, level_slots(sizes, shards), sizes)
-    where = read_map(spark, path, 1).select(F.col("slot").alias("virtual_slot"), "shard")
+    if version is None:
+        version = 1
+        sizes = {s: b for s, (b, _) in slot_totals(slotted, slots).items()}
+        store_map(spark, path, version, level_slots(sizes, shards), sizes)
+    where = read_map(spark, path, version).select(F.col("slot").alias("virtual_slot"), "shard")
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("virtual_slot", "shard")]
     return slotted.join(F.broadcast(where), "virtual_slot").select(*kept, "virtual_slot", "shard")
 
