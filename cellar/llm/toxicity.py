@@ -121,13 +121,18 @@ def fit(
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS, terms=IDENTITY_TERMS, fairness: float = 1.0) -> tuple[np.ndarray, float]:
     """Fit the model on ``most`` labelled documents at most, picked by a hash of doc_id.
 
-    ``labels`` has doc_id and ``toxic`` (0 or 1).  Rows without a label or a
-    document are left out.
+    ``labels`` has doc_id and ``toxic`` (0 or 1).  Left out are rows without an
+    identifier, a label or a document, and identifiers with both labels.  Of
+    several documents with one identifier each counts, within ``most``.
     """
-    picked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
-    picked = picked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    words = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", word_array(F.col("text")).alias("words"))
-    rows = words.select("toxic", features(F.col("words")).alias("own"), features(swapped(F.col("words"), terms)).alias("twin")).toArrow()
+    toxic = F.col("toxic").cast("int")
+    picked = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.min(toxic).alias("toxic"), F.max(toxic).alias("highest"))
+    picked = picked.where("toxic = highest").drop("highest").join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    words = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
+        "toxic", word_array(F.col("text")).alias("words"), F.xxhash64("doc_id", "text").alias("turn")
+    )
+    seen = words.select("turn", "toxic", features(F.col("words")).alias("own"), features(swapped(F.col("words"), terms)).alias("twin"))
+    rows = seen.orderBy("turn").limit(most).toArrow()
     lists, twins = (
         [None if x is None else np.asarray(x, np.int64) for x in (v.values.to_numpy() if v.is_valid else None for v in rows[name])]
         for name in ("own", "twin")
@@ -149,6 +154,23 @@ def toxicity_score(text: Column, model: tuple[np.ndarray, float]) -> Column:
     return score(let(word_array(text), features))
 
 
+def swap_effect(text: Column, model: tuple[np.ndarray, float], terms=IDENTITY_TERMS) -> Column:
+    """Score with the identity terms of a text swapped, less its own score; 0 for texts that name no group."""
+    weights, bias = model[0].astype(np.float32), model[1]
+
+    @F.pandas_udf("double")
+    def change(own: pd.Series, twin: pd.Series) -> pd.Series:
+        def one(a: np.ndarray, b: np.ndarray | None) -> float:
+            before, after = (1 / (1 + np.exp(-np.clip(weights[x].sum() + bias, -30, 30))) for x in (a, a if b is None else b))
+            return float(after - before)
+
+        return pd.Series([one(a, b) for a, b in zip(own, twin, strict=True)], dtype="float64")
+
+    twin = let(word_array(text), lambda words: features(swapped(words, terms)))
+    own = F.when(twin.isNotNull(), let(word_array(text), features)).otherwise(F.array().cast("array<int>"))
+    return change(own, twin)
+
+
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = TOXIC_FROM) -> DataFrame:
     """The documents, all columns, that score below ``limit``."""
     score = toxicity_score(F.col("text"), train(docs, labels))
@@ -156,10 +178,16 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = TOXIC_FROM) ->
 
 
 def scored_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score all documents; a third of the labels, picked by a checksum of doc_id, is held out of training."""
+    """Score all documents; a third of the labels, picked by a checksum of doc_id, is held out of training.
+
+    ``swap_effect`` says how far the score moves when the groups that a text
+    names are swapped for others.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out)
-    return docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), train(docs, labels)).alias("score")).withColumn(
-        "predicted", (F.col("score") >= TOXIC_FROM).cast("int")
+    model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out))
+    text = F.col("text")
+    scored = docs.select(
+        "doc_id", held_out.alias("held_out"), toxicity_score(text, model).alias("score"), swap_effect(text, model).alias("swap_effect")
     )
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "swap_effect")
