@@ -140,35 +140,45 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS, terms=
     return fit(lists, rows["toxic"].to_numpy().astype(float), twins, fairness)
 
 
+def _scores(lists: pd.Series, model: tuple[np.ndarray, float]) -> np.ndarray:
+    """Scores of feature lists."""
+    weights, bias = model
+    flat = np.concatenate([*lists, np.zeros(0, np.int32)]).astype(np.int64)
+    total = np.bincount(np.repeat(np.arange(len(lists)), lists.map(len).to_numpy()), weights=weights[flat], minlength=len(lists))
+    return 1 / (1 + np.exp(-np.clip(total + bias, -30, 30)))
+
+
 def toxicity_score(text: Column, model: tuple[np.ndarray, float]) -> Column:
     """Score from 0 to 1 of a whole text; a text without words gets the base rate."""
-    weights, bias = model[0].astype(np.float32), model[1]
+    light = model[0].astype(np.float32), model[1]
 
     @F.pandas_udf("double")
     def score(lists: pd.Series) -> pd.Series:
-        lengths = lists.map(len).to_numpy()
-        flat = np.concatenate([*lists, np.zeros(0, np.int32)]).astype(np.int64)
-        total = np.bincount(np.repeat(np.arange(len(lists)), lengths), weights=weights[flat], minlength=len(lists))
-        return pd.Series(1 / (1 + np.exp(-np.clip(total + bias, -30, 30))))
+        return pd.Series(_scores(lists, light))
 
     return score(let(word_array(text), features))
 
 
-def swap_effect(text: Column, model: tuple[np.ndarray, float], terms=IDENTITY_TERMS) -> Column:
-    """Score with the identity terms of a text swapped, less its own score; 0 for texts that name no group."""
-    weights, bias = model[0].astype(np.float32), model[1]
+def score_and_swap(text: Column, model: tuple[np.ndarray, float], terms=IDENTITY_TERMS) -> Column:
+    """(score, swap_effect) of a whole text.
 
-    @F.pandas_udf("double")
-    def change(own: pd.Series, twin: pd.Series) -> pd.Series:
-        def one(a: np.ndarray, b: np.ndarray | None) -> float:
-            before, after = (1 / (1 + np.exp(-np.clip(weights[x].sum() + bias, -30, 30))) for x in (a, a if b is None else b))
-            return float(after - before)
+    ``swap_effect`` is the score with the identity terms swapped, less the
+    score as it is: 0 for texts that name no group.
+    """
+    light = model[0].astype(np.float32), model[1]
+
+    @F.pandas_udf("score double, swap_effect double")
+    def both(seen: pd.DataFrame) -> pd.DataFrame:
+        score, effect = _scores(seen["own"], light), np.zeros(len(seen))
+        named = seen["twin"].notna().to_numpy()
+        effect[named] = _scores(seen["twin"][named], light) - score[named]
+        return pd.DataFrame({"score": score, "swap_effect": effect})
 
-        return pd.Series([one(a, b) for a, b in zip(own, twin, strict=True)], dtype="float64")
+    def seen(words: Column) -> Column:
+        twin = let(swapped(words, terms), lambda other: F.when(other.isNotNull(), features(other)))
+        return F.struct(features(words).alias("own"), twin.alias("twin"))
 
-    twin = let(word_array(text), lambda words: features(swapped(words, terms)))
-    own = F.when(twin.isNotNull(), let(word_array(text), features)).otherwise(F.array().cast("array<int>"))
-    return change(own, twin)
+    return both(let(word_array(text), seen))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = TOXIC_FROM) -> DataFrame:
@@ -186,8 +196,6 @@ def scored_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out))
-    text = F.col("text")
-    scored = docs.select(
-        "doc_id", held_out.alias("held_out"), toxicity_score(text, model).alias("score"), swap_effect(text, model).alias("swap_effect")
-    )
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "swap_effect")
+    scored = docs.select("doc_id", held_out.alias("held_out"), score_and_swap(F.col("text"), model).alias("found"))
+    predicted = (F.col("found.score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", "held_out", "found.score", predicted.alias("predicted"), "found.swap_effect")
