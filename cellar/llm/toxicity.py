@@ -144,7 +144,8 @@ def _scores(lists: pd.Series, model: tuple[np.ndarray, float]) -> np.ndarray:
     """Scores of feature lists."""
     weights, bias = model
     flat = np.concatenate([*lists, np.zeros(0, np.int32)]).astype(np.int64)
-    total = np.bincount(np.repeat(np.arange(len(lists)), lists.map(len).to_numpy()), weights=weights[flat], minlength=len(lists))
+    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+    total = np.bincount(np.repeat(np.arange(len(lists)), lengths), weights=weights[flat], minlength=len(lists))
     return 1 / (1 + np.exp(-np.clip(total + bias, -30, 30)))
 
 
